@@ -13,7 +13,7 @@ per-rule counts come back.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Iterable, Sequence
+from typing import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ class Rule:
     """A named predicate with an action taken on the rows that violate it."""
 
     name: str
-    predicate: str | Column
+    predicate: str | Column | Callable[[], Column]
     action: str = "warn"
 
     def __post_init__(self):
@@ -42,8 +42,16 @@ class Rule:
             raise ValueError(f"unknown action {self.action!r}; expected one of {ACTIONS}")
 
     def passes(self) -> Column:
-        """Boolean column, never NULL: true only when the predicate is true."""
-        p = F.expr(self.predicate) if isinstance(self.predicate, str) else self.predicate
+        """Boolean column, never NULL: true only when the predicate is true.
+
+        The predicate is SQL text, a Column, or a function returning a Column
+        (so that rules can be defined before a Spark session exists).
+        """
+        p = self.predicate
+        if isinstance(p, str):
+            p = F.expr(p)
+        elif not isinstance(p, Column):
+            p = p()
         return F.coalesce(p, F.lit(False))
 
 

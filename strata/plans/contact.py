@@ -45,11 +45,11 @@ ORDER = "source_seq"
 
 BRONZE_RULES = (
     Rule("valid_customer_id", "customer_id IS NOT NULL", "drop"),
-    Rule("valid_email_format", matches_whole("email", EMAIL_PATTERN), "drop"),
+    Rule("valid_email_format", lambda: matches_whole("email", EMAIL_PATTERN), "drop"),
 )
 SILVER_RULES = (
     Rule("valid_phone", "LENGTH(phone) >= 10", "drop"),
-    Rule("valid_status", F.col("status").isin(*VALID_STATUSES), "drop"),
+    Rule("valid_status", lambda: F.col("status").isin(*VALID_STATUSES), "drop"),
 )
 
 BRONZE = "bronze_customer"

@@ -29,11 +29,11 @@ from strata.sinks.store import TableStore
 SALES_WARNINGS = (
     Rule("has_customer_name", "customer_name IS NOT NULL", "warn"),
     Rule("positive_sales", "sales_amount >= 0", "warn"),
-    Rule("valid_email_format", matches_whole(F.trim("email"), EMAIL_PATTERN), "warn"),
-    Rule("valid_country_code", F.upper(F.trim("country")).isin(*VALID_COUNTRIES), "warn"),
+    Rule("valid_email_format", lambda: matches_whole(F.trim("email"), EMAIL_PATTERN), "warn"),
+    Rule("valid_country_code", lambda: F.upper(F.trim("country")).isin(*VALID_COUNTRIES), "warn"),
 )
 POSITIVE_SALES = SALES_WARNINGS[1]
-EMAIL_MUST_PASS = Rule("valid_email_format", matches_whole(F.trim("email"), EMAIL_PATTERN), "fail")
+EMAIL_MUST_PASS = Rule("valid_email_format", lambda: matches_whole(F.trim("email"), EMAIL_PATTERN), "fail")
 
 FAIL_REPORT_SCHEMA = T.StructType([
     T.StructField("rule", T.StringType(), False),
