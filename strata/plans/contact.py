@@ -250,10 +250,10 @@ class ContactFlow:
         staged = {t: self.store.stage(t, df) for t, df in gold.items()}
         for t, v, new in ((BRONZE, bv, bnew), (SILVER, sv, snew), (QUARANTINE, qv, qnew)):
             if new:
-                self.store.publish(t, v)
+                staged[t] = v
             run.versions[t], run.published[t] = v, True
+        self.store.publish_all(staged, "full refresh" if full_refresh else "")
         for t, v in staged.items():
-            self.store.publish(t, v)
             run.versions[t], run.published[t] = v, True
         return run
 

@@ -182,9 +182,12 @@ class SalesFlow:
         self.clock = clock
         self.today = today
 
-    def _record(self, report: RunReport, table: str, metrics) -> None:
-        report.metrics[table] = metrics
-        rows = [(table, *m) for m in metrics]
+    def _record(self, report: RunReport, metrics: dict[str, list]) -> None:
+        """Keep this run's per-rule counts in the report and in the store's rule log."""
+        report.metrics.update(metrics)
+        rows = [(table, *m) for table, ms in metrics.items() for m in ms]
+        if not rows:
+            return
         df = self.spark.createDataFrame(rows, "table string, rule string, action string, "
                                               "passed bigint, failed bigint")
         df.withColumn("recorded_at", F.current_timestamp()).coalesce(1) \
@@ -195,51 +198,58 @@ class SalesFlow:
         report = RunReport(published={t: False for t in LAYERS})
         st = self.store
 
+        metrics = {}
         if BRONZE in want:
             src = read_source(self.spark, self.source)
             kept, obs = apply_rules(audit(src, self.clock, self.today), BRONZE_RULES, "sales_bronze")
-            st.write(BRONZE, kept, partition_by=["load_date"])
+            st.publish(BRONZE, st.stage(BRONZE, kept, partition_by=["load_date"]))
             report.published[BRONZE] = True
-            self._record(report, BRONZE, observed_metrics(obs, BRONZE_RULES))
+            metrics[BRONZE] = observed_metrics(obs, BRONZE_RULES)
         bronze_df = st.read(BRONZE)
         if bronze_df is None:
+            self._record(report, metrics)
             return report
 
         if REJECTS in want:
-            st.write(REJECTS, rejects(bronze_df))
+            st.publish(REJECTS, st.stage(REJECTS, rejects(bronze_df)))
             report.published[REJECTS] = True
 
         gold = {DIM1, DIM2, COUNTRY, VIEW} & want
         if SILVER in want:
             kept, obs = apply_rules(silver_candidates(bronze_df), SILVER_RULES, "sales_silver")
             version = st.stage(SILVER, kept)
-            metrics = observed_metrics(obs, SILVER_RULES)
-            self._record(report, SILVER, metrics)
+            metrics[SILVER] = observed_metrics(obs, SILVER_RULES)
             try:
-                raise_on_failure(SILVER, metrics)
+                raise_on_failure(SILVER, metrics[SILVER])
             except ExpectationFailed as e:
                 report.failure = e
+                self._record(report, metrics)
                 return report
             st.publish(SILVER, version)
             report.published[SILVER] = True
+        self._record(report, metrics)
         silver_df = st.read(SILVER)
         if silver_df is None or not gold:
             return report
 
+        # Gold layers are staged first and published together.
+        staged = {}
         if DIM1 in gold:
-            st.write(DIM1, dim_type1(silver_df, st.read(DIM1), self.clock))
-            report.published[DIM1] = True
+            staged[DIM1] = st.stage(DIM1, dim_type1(silver_df, st.read(DIM1), self.clock))
         if DIM2 in gold:
             log, history = dim_type2(silver_df, st.read(DIM2_LOG), st.read(DIM2))
-            st.write(DIM2_LOG, log)
-            st.write(DIM2, history)
-            report.published[DIM2] = True
+            staged[DIM2_LOG] = st.stage(DIM2_LOG, log)
+            staged[DIM2] = st.stage(DIM2, history)
         if COUNTRY in gold:
-            st.write(COUNTRY, gold_country_sales(silver_df))
-            report.published[COUNTRY] = True
+            staged[COUNTRY] = st.stage(COUNTRY, gold_country_sales(silver_df))
         if VIEW in gold:
-            st.write(VIEW, materialized_view(self.spark, st.read(COUNTRY)))
-            report.published[VIEW] = True
+            country = (self.spark.read.parquet(st.path(COUNTRY, staged[COUNTRY])) if COUNTRY in staged
+                       else st.read(COUNTRY))
+            staged[VIEW] = st.stage(VIEW, materialized_view(self.spark, country))
+        st.publish_all(staged)
+        for t in staged:
+            if t in report.published:
+                report.published[t] = True
         return report
 
     def layer_counts(self) -> DataFrame:

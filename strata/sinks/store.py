@@ -81,11 +81,23 @@ class TableStore:
         return base + 1
 
     def publish(self, table: str, version: int, note: str = "") -> None:
-        row = (table, version, self.path(table, version),
-               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)
-        (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
+        self.publish_all({table: version}, note)
+
+    def publish_all(self, versions: dict[str, int], note: str = "") -> None:
+        """Publish several staged versions with one log entry file.
+
+        The entries land in a single file, so readers see either all of the
+        new versions or none of them.
+        """
+        if not versions:
+            return
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(t, v, self.path(t, v), now, note) for t, v in versions.items()]
+        (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.root}/_published"))
-        self._load()[table] = (version, self.path(table, version))
+        current = self._load()
+        for t, v in versions.items():
+            current[t] = (v, self.path(t, v))
 
     # -- data --------------------------------------------------------------
     def read(self, table: str) -> DataFrame | None:
