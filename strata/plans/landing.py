@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.sources.landed_csv import evolved_schema, parse
+from strata.session import run_folder
+from strata.sinks.store import TableStore
+from strata.sources.landed_csv import evolved_schema, merge_schema, parse
+from strata.sources.tables import split_table_path, stream_table
+from strata.streaming.runs import run_batches
 
 LANDING = "landing_files"
 
@@ -21,3 +26,57 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def csv_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """The ingested table's columns with type, position and the file that introduced them."""
     return evolved_schema(landed_files(spark, folder))
+
+
+class CsvIngest:
+    """Ingest each newly landed CSV file once, growing the table's schema.
+
+    Files arrive as rows ``(file_path, landed_at, content)`` on a stream.
+    For every micro-batch the stored column list is extended with the
+    batch's new header columns (a type conflict fails the batch), the
+    records are parsed by header name, stamped with audit columns and
+    written under the batch id. The column list is kept as a versioned
+    table next to the data.
+    """
+
+    def __init__(self, spark, store, table: str = "bronze_sales_files"):
+        self.spark = spark
+        self.store = store
+        self.table = table
+        self.schema_table = f"{table}_columns"
+
+    def columns(self) -> list[tuple[str, str]]:
+        stored = self.store.read(self.schema_table)
+        if stored is None:
+            return []
+        return [(r.column_name, r.data_type) for r in stored.orderBy("position").collect()]
+
+    def handle(self, batch, batch_id: int) -> None:
+        incoming = [(r.column_name, r.data_type)
+                    for r in evolved_schema(batch).orderBy("position").collect()]
+        merged = merge_schema(self.columns(), incoming)
+        rows = parse(batch, merged).withColumn("ingestion_timestamp", F.current_timestamp())
+        rows.write.mode("overwrite").parquet(f"{self.path()}/batch_id={batch_id}")
+        cols = self.spark.createDataFrame(
+            [(n, t, i + 1) for i, (n, t) in enumerate(merged)],
+            "column_name string, data_type string, position int")
+        self.store.write(self.schema_table, cols)
+
+    def path(self) -> str:
+        return f"{self.store.root}/{self.table}"
+
+    def run(self, stream) -> None:
+        run_batches(stream, self.handle, self.store.checkpoint(self.table, 1))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.option("mergeSchema", True).parquet(self.path())
+
+
+def csv_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed files into the bronze file table and read it back."""
+    src, glob = split_table_path(f"{folder.rstrip('/')}/{LANDING}.parquet")
+    store = TableStore.create(spark, run_folder(spark, "csv"))
+    schema = spark.read.parquet(f"{src}/{glob}").schema
+    ingest = CsvIngest(spark, store)
+    ingest.run(stream_table(spark, src, schema, glob))
+    return ingest.read()
