@@ -44,7 +44,7 @@ def _range_bucket(df: DataFrame, column: str, buckets: int, sample_rows: int) ->
     step = len(sample) / buckets
     bounds = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})
     arr = F.array(*[F.lit(b) for b in bounds])
-    return F.coalesce(F.size(F.filter(arr, lambda b: b <= F.col(column))), F.lit(0))
+    return F.coalesce(F.size(F.filter(arr, lambda b: b < F.col(column))), F.lit(0))
 
 
 def z_value(df: DataFrame, columns: Sequence[str], bits: int = 8, sample_rows: int = 20_000) -> Column:
