@@ -139,19 +139,26 @@ class ContactFlow:
         self.clock = clock
         self.max_files = max_files_per_trigger
         self._runs = 0
+        self._schemas: dict[str, T.StructType] = {}
 
     # -- schemas ---------------------------------------------------------------------
     def _source_schema(self) -> T.StructType:
-        path = f"{self.source}/{self.glob}" if self.glob and "*" not in self.glob else self.source
-        return self.spark.read.parquet(path).schema
+        if self._schemas.get("source") is None:
+            path = f"{self.source}/{self.glob}" if self.glob and "*" not in self.glob else self.source
+            self._schemas["source"] = self.spark.read.parquet(path).schema
+        return self._schemas["source"]
 
     def _bronze_schema(self) -> T.StructType:
-        empty = self.spark.createDataFrame([], self._source_schema())
-        return add_table_audit(empty, SOURCE, self.clock).schema
+        if self._schemas.get("bronze") is None:
+            empty = self.spark.createDataFrame([], self._source_schema())
+            self._schemas["bronze"] = add_table_audit(empty, SOURCE, self.clock).schema
+        return self._schemas["bronze"]
 
     def _silver_schema(self) -> T.StructType:
-        empty = self.spark.createDataFrame([], self._bronze_schema())
-        return silver(silver_candidates(empty), self.clock).schema
+        if self._schemas.get("silver") is None:
+            empty = self.spark.createDataFrame([], self._bronze_schema())
+            self._schemas["silver"] = silver(silver_candidates(empty), self.clock).schema
+        return self._schemas["silver"]
 
     # -- layers ----------------------------------------------------------------------
     def _bronze_stream(self, version: int, run_number: int) -> None:
