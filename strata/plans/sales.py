@@ -22,6 +22,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.cleanse import add_file_audit, cleanse_sales, validity_flags
 from strata.operators.dedup import latest_per_key
@@ -29,6 +30,7 @@ from strata.operators.quality import (
     ExpectationFailed,
     Rule,
     apply_rules,
+    null_counts as count_nulls,
     observed_metrics,
     raise_on_failure,
     rejects_with_reason,
@@ -343,3 +345,30 @@ def selected_refresh(spark: SparkSession, folder: str) -> DataFrame:
     refreshed = {t: t in {BRONZE, REJECTS} and report.published[t] for t in LAYERS}
     return _flags(spark, refreshed, "refreshed").join(flow.layer_counts(), "layer") \
         .select("layer", "refreshed", "row_count")
+
+
+# The sales record as the bronze layer expects it: eight nullable columns.
+SALES_RECORD = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("customer_name", T.StringType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("address", T.StringType()),
+    T.StructField("sales_amount", T.DoubleType()),
+    T.StructField("quantity", T.IntegerType()),
+])
+
+
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs per column of the sales table, from one aggregate."""
+    return count_nulls(spark.read.parquet(source_path(folder)))
+
+
+def schema_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Each required sales column with the type found in the table and whether it conforms."""
+    found = {f.name: f.dataType.simpleString() for f in spark.read.parquet(source_path(folder)).schema}
+    rows = [(f.name, f.dataType.simpleString(), found.get(f.name),
+             found.get(f.name) == f.dataType.simpleString()) for f in SALES_RECORD.fields]
+    return spark.createDataFrame(
+        rows, "column_name string, expected_type string, found_type string, conforms boolean")

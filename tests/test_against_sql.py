@@ -20,6 +20,7 @@ JOBS = {
     "sales_daily_run": sales.sales_daily_run,
     "selected_refresh": sales.selected_refresh,
     "csv_schema_evolution": landing.csv_schema_evolution,
+    "null_counts": sales.null_counts,
 }
 
 

@@ -99,3 +99,14 @@ def test_empty_input_keeps_schema_and_zero_counts(spark):
     kept, obs = apply_rules(df, rules)
     assert kept.collect() == [] and kept.columns == ["k"]
     assert observed_metrics(obs, rules) == [("has_k", "drop", 0, 0)]
+
+
+def test_sales_schema_contract(spark):
+    import os
+
+    from strata.plans import sales
+    from tests.conftest import data_dir
+
+    got = {r.column_name: r.conforms for r in
+           sales.schema_contract(spark, os.path.join(data_dir(), "sf0.001")).collect()}
+    assert got == {f.name: True for f in sales.SALES_RECORD.fields}
