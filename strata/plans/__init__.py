@@ -11,7 +11,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """Plain SQL stating what the job ``name`` returns, for cross-checking in other engines.
 
     The SQL reads tables registered under their own names.
@@ -19,5 +19,5 @@ def reference_sql(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "mv_country_sales")

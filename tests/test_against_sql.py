@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import contact, landing, reference_sql, reference_sql_names, rules, sales
+from strata.plans import contact, landing, result_sql, result_sql_names, rules, sales
 from tests.conftest import data_dir, duck, rows
 
 JOBS = {
@@ -25,13 +25,13 @@ JOBS = {
 
 
 def test_every_sql_file_has_a_job():
-    assert set(reference_sql_names()) == set(JOBS)
+    assert set(result_sql_names()) == set(JOBS)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_sql(spark, name, scale):
     folder = os.path.join(data_dir(), scale)
-    expected = sorted(duck(folder).sql(reference_sql(name)).fetchall(), key=repr)
+    expected = sorted(duck(folder).sql(result_sql(name)).fetchall(), key=repr)
     got = rows(JOBS[name](spark, folder))
     assert got == expected
