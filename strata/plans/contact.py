@@ -225,37 +225,43 @@ class ContactFlow:
 
     def run_bronze(self, full_refresh: bool = False) -> ContactRun:
         """Process newly appended source rows into bronze only."""
-        self._runs += 1
-        run = ContactRun(self._runs)
-        v, new = self._version(BRONZE, full_refresh, None)
-        self._bronze_stream(v, run.run_number)
-        if new:
-            self.store.publish(BRONZE, v)
-        run.versions[BRONZE], run.published[BRONZE] = v, True
-        return run
+        return self.run(full_refresh, layers=(BRONZE,))
 
-    def run(self, full_refresh: bool = False) -> ContactRun:
-        """One run of all six layers; ``full_refresh`` rebuilds them from the whole source.
+    def run(self, full_refresh: bool = False, layers: tuple[str, ...] = LAYERS) -> ContactRun:
+        """One run of the contact layers; ``full_refresh`` rebuilds them from the whole source.
 
-        A full refresh starts new checkpoints and new dedup state and writes
-        every table as a new version, published only once all are complete.
+        ``layers`` limits the run to some tables and what they depend on
+        (bronze always runs). A full refresh starts new checkpoints and new
+        dedup state and writes every table as a new version, published only
+        once all are complete.
         """
+        want = set(layers) | {BRONZE}
+        if want & set(GOLD):
+            want.add(SILVER)
         self._runs += 1
         run = ContactRun(self._runs)
+        streams = {}
         bv, bnew = self._version(BRONZE, full_refresh, None)
-        sv, snew = self._version(SILVER, full_refresh, None)
-        qv, qnew = self._version(QUARANTINE, full_refresh, None)
         self._bronze_stream(bv, run.run_number)
-        self._silver_stream(bv, sv, run.run_number)
-        self._quarantine_stream(bv, qv)
-        silver_df = self.spark.read.parquet(self.store.path(SILVER, sv)).drop("batch_id")
-        gold = {
-            CURRENT: current_table(silver_df, self.clock),
-            HISTORY: history_table(silver_df),
-            BY_STATE: state_report(silver_df),
-        }
-        staged = {t: self.store.stage(t, df) for t, df in gold.items()}
-        for t, v, new in ((BRONZE, bv, bnew), (SILVER, sv, snew), (QUARANTINE, qv, qnew)):
+        streams[BRONZE] = (bv, bnew)
+        if SILVER in want:
+            sv, snew = self._version(SILVER, full_refresh, None)
+            self._silver_stream(bv, sv, run.run_number)
+            streams[SILVER] = (sv, snew)
+        if QUARANTINE in want:
+            qv, qnew = self._version(QUARANTINE, full_refresh, None)
+            self._quarantine_stream(bv, qv)
+            streams[QUARANTINE] = (qv, qnew)
+        staged = {}
+        if want & set(GOLD):
+            silver_df = self.spark.read.parquet(self.store.path(SILVER, streams[SILVER][0])).drop("batch_id")
+            gold = {
+                CURRENT: lambda: current_table(silver_df, self.clock),
+                HISTORY: lambda: history_table(silver_df),
+                BY_STATE: lambda: state_report(silver_df),
+            }
+            staged = {t: self.store.stage(t, make()) for t, make in gold.items() if t in want}
+        for t, (v, new) in streams.items():
             if new:
                 staged[t] = v
             run.versions[t], run.published[t] = v, True
@@ -312,11 +318,9 @@ def contact_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _layer(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Run only ``name`` and the tables it depends on, then read it back."""
     flow = new_flow(spark, folder, "contact")
-    if name == BRONZE:
-        flow.run_bronze()
-    else:
-        flow.run()
+    flow.run(layers=(name,))
     return flow.table(name)
 
 

@@ -29,27 +29,37 @@ def clustered(df: DataFrame, columns: Sequence[str], partitions: int | None = No
     return out.sortWithinPartitions(*cols)
 
 
-def _range_bucket(df: DataFrame, column: str, buckets: int, sample_rows: int) -> Column:
-    """Bucket number 0..buckets-1 of ``column`` from sampled range bounds.
+def _below(column: str):
+    """Predicate ``bound < column`` for ``filter`` over an array of bounds."""
+    return lambda bound: bound < F.col(column)
 
-    The bounds come from a sample of at most ``sample_rows`` values, so the
-    driver holds a bounded list whatever the table size. NULLs go to bucket 0.
+
+def _range_buckets(df: DataFrame, columns: Sequence[str], buckets: int, sample_rows: int) -> list[Column]:
+    """Bucket number 0..buckets-1 of each column, from sampled range bounds.
+
+    One count and one sample of all columns together give the bounds; the
+    sample holds at most about ``sample_rows`` rows, so the driver keeps a
+    bounded list whatever the table size. NULLs go to bucket 0.
     """
     total = df.count()
     fraction = min(1.0, sample_rows / total) if total else 1.0
-    sample = sorted(r[0] for r in df.select(column).sample(fraction=fraction, seed=17)
-                    .filter(F.col(column).isNotNull()).collect())
-    if not sample:
-        return F.lit(0)
-    step = len(sample) / buckets
-    bounds = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.coalesce(F.size(F.filter(arr, lambda b: b < F.col(column))), F.lit(0))
+    sample = df.select(*columns).sample(fraction=fraction, seed=17).collect()
+    out = []
+    for i, column in enumerate(columns):
+        values = sorted(r[i] for r in sample if r[i] is not None)
+        if not values:
+            out.append(F.lit(0))
+            continue
+        step = len(values) / buckets
+        bounds = sorted({values[int(k * step)] for k in range(1, buckets) if int(k * step) < len(values)})
+        arr = F.array(*[F.lit(b) for b in bounds])
+        out.append(F.coalesce(F.size(F.filter(arr, _below(column))), F.lit(0)))
+    return out
 
 
 def z_value(df: DataFrame, columns: Sequence[str], bits: int = 8, sample_rows: int = 20_000) -> Column:
     """Interleave the bits of each column's range bucket into one sort key."""
-    buckets = [_range_bucket(df, c, 1 << bits, sample_rows).cast("long") for c in columns]
+    buckets = [b.cast("long") for b in _range_buckets(df, columns, 1 << bits, sample_rows)]
     z = F.lit(0).cast("long")
     n = len(columns)
     for bit in range(bits):
