@@ -180,16 +180,9 @@ def quarantine(df: DataFrame, bad: Column, clock: Column | None = None,
     return df.filter(bad).withColumn(column, clock)
 
 
-def rejects_with_reason(df: DataFrame, reasons: Sequence[tuple[str, Column]],
-                        other: str = "Other", complete: bool = False,
-                        column: str = "rejection_reason") -> DataFrame:
-    """Keep rows with a failed validity flag, labelled with the first failing reason.
-
-    ``reasons`` is an ordered list of ``(label, valid_flag)``. By default a
-    NULL flag is neither a pass nor a fail, as in SQL three-valued logic: a
-    row whose only problem is a NULL flag is not rejected. With
-    ``complete=True`` a NULL flag counts as failed.
-    """
+def reject_flags(reasons: Sequence[tuple[str, Column]], other: str = "Other",
+                 complete: bool = False) -> tuple[Column, Column]:
+    """``(reason, is_rejected)`` columns for :func:`rejects_with_reason`."""
     if complete:
         bad = [(label, ~F.coalesce(flag, F.lit(False))) for label, flag in reasons]
     else:
@@ -201,6 +194,20 @@ def rejects_with_reason(df: DataFrame, reasons: Sequence[tuple[str, Column]],
     any_bad = bad[0][1]
     for _, b in bad[1:]:
         any_bad = any_bad | b
+    return reason, any_bad
+
+
+def rejects_with_reason(df: DataFrame, reasons: Sequence[tuple[str, Column]],
+                        other: str = "Other", complete: bool = False,
+                        column: str = "rejection_reason") -> DataFrame:
+    """Keep rows with a failed validity flag, labelled with the first failing reason.
+
+    ``reasons`` is an ordered list of ``(label, valid_flag)``. By default a
+    NULL flag is neither a pass nor a fail, as in SQL three-valued logic: a
+    row whose only problem is a NULL flag is not rejected. With
+    ``complete=True`` a NULL flag counts as failed.
+    """
+    reason, any_bad = reject_flags(reasons, other, complete)
     return df.withColumn(column, reason).filter(any_bad)
 
 

@@ -33,6 +33,7 @@ from strata.operators.quality import (
     null_counts as count_nulls,
     observed_metrics,
     raise_on_failure,
+    reject_flags,
     rejects_with_reason,
     rule_counts,
 )
@@ -107,11 +108,12 @@ def rejects(bronze_df: DataFrame, complete: bool = False) -> DataFrame:
     country is not rejected (its flag is NULL, not false); ``complete=True``
     rejects it as an invalid email.
     """
-    return rejects_with_reason(
-        flagged(bronze_df, trim_name=False),
-        [("Invalid email", F.col("email_valid")), ("Invalid country", F.col("country_valid"))],
-        complete=complete,
-    )
+    return rejects_with_reason(flagged(bronze_df, trim_name=False), reject_reasons(), complete=complete)
+
+
+def reject_reasons() -> list[tuple[str, Column]]:
+    """Reject reasons in order of precedence, each with the flag that must hold."""
+    return [("Invalid email", F.col("email_valid")), ("Invalid country", F.col("country_valid"))]
 
 
 def silver_candidates(bronze_df: DataFrame) -> DataFrame:
@@ -294,17 +296,35 @@ def sales_silver_rule_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count per sales layer: source, bronze, rejects, silver candidates, silver."""
+    """Row count per sales layer: source, bronze, rejects, silver candidates, silver.
+
+    Two passes: one aggregate over the source counts the source, bronze and
+    reject rows together; one over the latest row per customer counts the
+    candidates and those that survive the drop rule.
+    """
     src = read_source(spark, source_path(folder))
-    b = bronze(src)
-    cands = silver_candidates(b)
-    return layer_counts({
-        "source": src,
-        "bronze": b,
-        "rejects": rejects(b),
-        "silver_candidates": cands,
-        "silver": silver(cands),
-    })
+    in_bronze = F.lit(True)
+    for r in BRONZE_RULES:
+        in_bronze = in_bronze & r.passes()
+    _, rejected = reject_flags(reject_reasons())
+    per_row = flagged(audit(src), trim_name=False)
+    first = per_row.agg(
+        F.count(F.lit(1)).alias("source"),
+        F.count_if(in_bronze).alias("bronze"),
+        F.count_if(in_bronze & rejected).alias("rejects"))
+    kept = F.lit(True)
+    for r in SILVER_RULES:
+        if r.action == "drop":
+            kept = kept & r.passes()
+    second = silver_candidates(bronze(src)).agg(
+        F.count(F.lit(1)).alias("silver_candidates"), F.count_if(kept).alias("silver"))
+
+    def as_rows(df: DataFrame, names: list[str]) -> DataFrame:
+        return df.select(F.inline(F.array(*[
+            F.struct(F.lit(n).alias("layer"), F.col(n).cast("bigint").alias("row_count")) for n in names])))
+
+    return as_rows(first, ["source", "bronze", "rejects"]).unionByName(
+        as_rows(second, ["silver_candidates", "silver"]))
 
 
 def sales_dim_type1(spark: SparkSession, folder: str) -> DataFrame:
