@@ -136,9 +136,9 @@ def apply_scd2(new_changes: DataFrame, keys: Sequence[str], sequence: str, track
     if history is None:
         return new_log, build_scd2(new_log, keys, sequence, tracked, tiebreak, bucket_seconds)
     touched = new_changes.select(*keys).distinct()
-    rebuilt = build_scd2(new_log.join(touched, list(keys), "left_semi"), keys, sequence, tracked,
-                         tiebreak, bucket_seconds)
-    kept = history.join(touched, list(keys), "left_anti")
+    rebuilt = build_scd2(new_log.join(touched, list(keys), "left_semi").select(*new_log.columns),
+                         keys, sequence, tracked, tiebreak, bucket_seconds)
+    kept = history.join(touched, list(keys), "left_anti").select(*history.columns)
     return new_log, kept.unionByName(rebuilt)
 
 

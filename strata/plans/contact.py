@@ -73,8 +73,19 @@ METRICS_SCHEMA = T.StructType([
 ])
 
 
-def bad_for_silver() -> Column:
-    """Quarantine condition: no phone, no status, or a status outside the list."""
+def bad_for_silver(complete: bool = False) -> Column:
+    """Quarantine condition: no phone, no status, or a status outside the list.
+
+    A short but present phone is not quarantined by default, so such a row
+    is in neither silver nor the quarantine. With ``complete=True`` the
+    condition is exactly "violates a silver rule", which makes the
+    quarantine the complement of silver's rule filter.
+    """
+    if complete:
+        ok = F.lit(True)
+        for r in SILVER_RULES:
+            ok = ok & r.passes()
+        return ~ok
     return F.col("phone").isNull() | F.col("status").isNull() | ~F.col("status").isin(*VALID_STATUSES)
 
 
@@ -131,8 +142,10 @@ class ContactFlow:
     """
 
     def __init__(self, spark: SparkSession, store: TableStore, source: str, glob: str | None = None,
-                 clock: Column | None = None, max_files_per_trigger: int | None = None):
+                 clock: Column | None = None, max_files_per_trigger: int | None = None,
+                 complete_quarantine: bool = False):
         self.spark = spark
+        self.complete_quarantine = complete_quarantine
         self.store = store
         self.source = source
         self.glob = glob
@@ -203,7 +216,7 @@ class ContactFlow:
         st = self.store
         clock = F.current_timestamp() if self.clock is None else self.clock
         stream = self.spark.readStream.schema(self._bronze_schema()).parquet(st.path(BRONZE, bronze_version))
-        run_append(quarantine(stream, bad_for_silver(), clock),
+        run_append(quarantine(stream, bad_for_silver(self.complete_quarantine), clock),
                    st.path(QUARANTINE, version), st.checkpoint(QUARANTINE, version))
 
     def _write_metrics(self, path: str, batch_id: int, run_number: int, obs, rules) -> None:

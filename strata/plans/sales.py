@@ -197,7 +197,14 @@ class SalesFlow:
         df.withColumn("recorded_at", F.current_timestamp()).coalesce(1) \
           .write.mode("append").json(f"{self.store.root}/_rule_metrics")
 
-    def run(self, select: set[str] | None = None) -> RunReport:
+    def run(self, select: set[str] | None = None, full_refresh: bool = False) -> RunReport:
+        """One run over the selected layers (all by default).
+
+        Dimensions normally apply this run's silver rows onto their previous
+        versions. With ``full_refresh`` they are rebuilt from the retained
+        change log plus this run's rows instead, so a history damaged by a
+        bad earlier version is recomputed from its inputs.
+        """
         want = set(LAYERS) if select is None else set(select)
         report = RunReport(published={t: False for t in LAYERS})
         st = self.store
@@ -238,10 +245,16 @@ class SalesFlow:
 
         # Gold layers are staged first and published together.
         staged = {}
+        prev_log = st.read(DIM2_LOG)
         if DIM1 in gold:
-            staged[DIM1] = st.stage(DIM1, dim_type1(silver_df, st.read(DIM1), self.clock))
+            if full_refresh and prev_log is not None:
+                changes = prev_log.select(*silver_df.columns).unionByName(silver_df)
+                staged[DIM1] = st.stage(DIM1, dim_type1(changes, None, self.clock))
+            else:
+                staged[DIM1] = st.stage(DIM1, dim_type1(silver_df, st.read(DIM1), self.clock))
         if DIM2 in gold:
-            log, history = dim_type2(silver_df, st.read(DIM2_LOG), st.read(DIM2))
+            prev_history = None if full_refresh else st.read(DIM2)
+            log, history = dim_type2(silver_df, prev_log, prev_history)
             staged[DIM2_LOG] = st.stage(DIM2_LOG, log)
             staged[DIM2] = st.stage(DIM2, history)
         if COUNTRY in gold:

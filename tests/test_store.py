@@ -48,3 +48,46 @@ def test_sales_run_publishes_when_emails_are_clean(spark, tmp_path):
     flow.run()
     counts2 = {r.layer: r.row_count for r in flow.layer_counts().collect()}
     assert counts2 == counts
+
+
+def test_sales_full_refresh_rebuilds_dimensions(spark, tmp_path):
+    folder = os.path.join(data_dir(), "sf0.001")
+    src = spark.read.parquet(source_path(folder))
+    clean = src.filter(F.col("email").rlike(r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}$")
+                       & ~F.col("email").contains("\n"))
+    clean.write.parquet(str(tmp_path / "sales_records.parquet"))
+    store = TableStore.create(spark, run_folder(spark, "test-sales"))
+    flow = SalesFlow(spark, store, source_path(str(tmp_path)))
+    flow.run()
+    flow.run()
+    # Audit columns are restamped by every run, so only business columns are compared.
+    audit = ("last_updated_at", "ingestion_timestamp", "source_file_name", "load_date")
+
+    def business(t):
+        df = store.read(t)
+        cols = sorted(c for c in df.columns if c not in audit)
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    incremental = {t: business(t) for t in ("gold_customer_dim_type1", "gold_customer_dim_type2")}
+    report = flow.run(full_refresh=True)
+    assert report.failure is None
+    for t, rows in incremental.items():
+        assert business(t) == rows
+
+
+def test_contact_quarantine_complete_is_silver_complement(spark):
+    from strata.plans import contact
+
+    folder = os.path.join(data_dir(), "sf0.001")
+    src, glob = contact.source_location(folder)
+    store = TableStore.create(spark, run_folder(spark, "test-contact"))
+    flow = contact.ContactFlow(spark, store, src, glob, complete_quarantine=True)
+    flow.run()
+    bronze = flow.table(contact.BRONZE)
+    firsts = contact.silver_candidates(bronze)
+    silver_ids = {r.source_seq for r in flow.table(contact.SILVER).select("source_seq").collect()}
+    quarantined = {r.source_seq for r in flow.table(contact.QUARANTINE).select("source_seq").collect()}
+    first_ids = {r.source_seq for r in firsts.select("source_seq").collect()}
+    # Every first-seen row is either in silver or quarantined, never both.
+    assert silver_ids <= first_ids and not (silver_ids & quarantined)
+    assert first_ids - silver_ids <= quarantined
