@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
+from strata.operators.joins import broadcast_if_small
 
 START = "effective_start_date"
 END = "effective_end_date"
@@ -135,7 +136,9 @@ def apply_scd2(new_changes: DataFrame, keys: Sequence[str], sequence: str, track
     new_log = new_changes if log is None else log.unionByName(new_changes, allowMissingColumns=True)
     if history is None:
         return new_log, build_scd2(new_log, keys, sequence, tracked, tiebreak, bucket_seconds)
-    touched = new_changes.select(*keys).distinct()
+    # The batch's row count bounds the number of touched keys; small sets are
+    # broadcast so the log and history are filtered without a shuffle.
+    touched = broadcast_if_small(new_changes.select(*keys).distinct(), rows=new_changes.count())
     rebuilt = build_scd2(new_log.join(touched, list(keys), "left_semi").select(*new_log.columns),
                          keys, sequence, tracked, tiebreak, bucket_seconds)
     kept = history.join(touched, list(keys), "left_anti").select(*history.columns)

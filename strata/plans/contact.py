@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from strata.functions.cleanse import CONTACT_COLUMNS, add_table_audit, cleanse_contact, matches_whole
 from strata.functions.patterns import EMAIL_PATTERN, VALID_STATUSES
 from strata.operators.dedup import first_seen_per_key
+from strata.operators.joins import seen_before
 from strata.operators.quality import Rule, apply_rules, observed_metrics, observed_totals, quarantine
 from strata.operators.reports import customers_by_state, row_count
 from strata.operators.scd import current_dimension, open_history_rows
@@ -198,8 +199,11 @@ class ContactFlow:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             firsts = silver_candidates(batch)  # projects away bronze's batch_id
-            seen = (self.spark.read.schema(state_schema).parquet(state)
-                    .filter(F.col("batch_id") < batch_id).select(KEY))
+            state_keys = (self.spark.read.schema(state_schema).parquet(state)
+                          .filter(F.col("batch_id") < batch_id).select(KEY))
+            # The batch's row count bounds its key count, so the keys can be
+            # broadcast to filter the (much larger) state where it lies.
+            seen = seen_before(firsts, state_keys, [KEY], rows=batch.count())
             fresh = firsts.join(seen, [KEY], "left_anti")
             fresh.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
             firsts_now = self.spark.read.parquet(f"{state}/batch_id={batch_id}")
