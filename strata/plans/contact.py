@@ -31,13 +31,13 @@ from pyspark.sql import types as T
 from strata.functions.cleanse import CONTACT_COLUMNS, add_table_audit, cleanse_contact, matches_whole
 from strata.functions.patterns import EMAIL_PATTERN, VALID_STATUSES
 from strata.operators.dedup import first_seen_per_key
-from strata.operators.joins import seen_before
 from strata.operators.quality import Rule, apply_rules, observed_metrics, observed_totals, quarantine
 from strata.operators.reports import customers_by_state, row_count
 from strata.operators.scd import current_dimension, open_history_rows
 from strata.session import run_folder
 from strata.sinks.store import TableStore
 from strata.sources.tables import split_table_path, stream_table
+from strata.streaming.dedup import first_seen_in_batch, init_state
 from strata.streaming.runs import run_append, run_batches
 
 SOURCE = "contact_source"
@@ -193,27 +193,18 @@ class ContactFlow:
         out = st.path(SILVER, version)
         state = st.aux("silver_first_seen", version)
         metrics_path = st.aux("silver_metrics", version)
-        state_schema = T.StructType([*self._silver_schema().fields[:-1],
-                                     T.StructField("batch_id", T.LongType(), True)])
         stream = self.spark.readStream.schema(self._bronze_schema()).parquet(st.path(BRONZE, bronze_version))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            firsts = silver_candidates(batch)  # projects away bronze's batch_id
-            state_keys = (self.spark.read.schema(state_schema).parquet(state)
-                          .filter(F.col("batch_id") < batch_id).select(KEY))
-            # The batch's row count bounds its key count, so the keys can be
-            # broadcast to filter the (much larger) state where it lies.
-            seen = seen_before(firsts, state_keys, [KEY], rows=batch.count())
-            fresh = firsts.join(seen, [KEY], "left_anti")
-            fresh.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
-            firsts_now = self.spark.read.parquet(f"{state}/batch_id={batch_id}")
+            cleansed = cleanse_contact(batch, keep=("ingestion_timestamp", ORDER))
+            firsts_now = first_seen_in_batch(cleansed, batch_id, [KEY], [ORDER], state)
             clock = F.current_timestamp() if self.clock is None else self.clock
-            stamped = firsts_now.drop("batch_id").withColumn("processed_timestamp", clock)
+            stamped = firsts_now.withColumn("processed_timestamp", clock)
             kept, obs = apply_rules(stamped, SILVER_RULES, f"contact_silver_{batch_id}")
             kept.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
             self._write_metrics(metrics_path, batch_id, run_number, obs, SILVER_RULES)
 
-        self.spark.createDataFrame([], state_schema).write.mode("append").parquet(state)
+        init_state(self.spark, state, T.StructType(self._silver_schema().fields[:-1]))
         run_batches(stream, handle, st.checkpoint(SILVER, version))
 
     def _quarantine_stream(self, bronze_version: int, version: int) -> None:
