@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.cleanse import CONTACT_COLUMNS, add_table_audit, cleanse_contact, matches_whole
 from strata.functions.patterns import EMAIL_PATTERN, VALID_STATUSES
@@ -38,7 +39,7 @@ from strata.session import run_folder
 from strata.sinks.store import TableStore
 from strata.sources.tables import split_table_path, stream_table
 from strata.streaming.dedup import first_seen_in_batch, init_state
-from strata.streaming.runs import run_append, run_batches
+from strata.streaming.runs import await_all, run_batches, start_append, start_batches, together
 
 SOURCE = "contact_source"
 KEY = "customer_id"
@@ -188,7 +189,7 @@ class ContactFlow:
 
         run_batches(stream, handle, st.checkpoint(BRONZE, version))
 
-    def _silver_stream(self, bronze_version: int, version: int, run_number: int) -> None:
+    def _silver_stream(self, bronze_version: int, version: int, run_number: int) -> StreamingQuery:
         st = self.store
         out = st.path(SILVER, version)
         state = st.aux("silver_first_seen", version)
@@ -205,14 +206,14 @@ class ContactFlow:
             self._write_metrics(metrics_path, batch_id, run_number, obs, SILVER_RULES)
 
         init_state(self.spark, state, T.StructType(self._silver_schema().fields[:-1]))
-        run_batches(stream, handle, st.checkpoint(SILVER, version))
+        return start_batches(stream, handle, st.checkpoint(SILVER, version))
 
-    def _quarantine_stream(self, bronze_version: int, version: int) -> None:
+    def _quarantine_stream(self, bronze_version: int, version: int) -> StreamingQuery:
         st = self.store
         clock = F.current_timestamp() if self.clock is None else self.clock
         stream = self.spark.readStream.schema(self._bronze_schema()).parquet(st.path(BRONZE, bronze_version))
-        run_append(quarantine(stream, bad_for_silver(self.complete_quarantine), clock),
-                   st.path(QUARANTINE, version), st.checkpoint(QUARANTINE, version))
+        return start_append(quarantine(stream, bad_for_silver(self.complete_quarantine), clock),
+                            st.path(QUARANTINE, version), st.checkpoint(QUARANTINE, version))
 
     def _write_metrics(self, path: str, batch_id: int, run_number: int, obs, rules) -> None:
         rows_read, rows_kept = observed_totals(obs)
@@ -252,14 +253,17 @@ class ContactFlow:
         bv, bnew = self._version(BRONZE, full_refresh, None)
         self._bronze_stream(bv, run.run_number)
         streams[BRONZE] = (bv, bnew)
+        # Silver and the quarantine both read bronze only, so they run side by side.
+        started = []
         if SILVER in want:
             sv, snew = self._version(SILVER, full_refresh, None)
-            self._silver_stream(bv, sv, run.run_number)
+            started.append(self._silver_stream(bv, sv, run.run_number))
             streams[SILVER] = (sv, snew)
         if QUARANTINE in want:
             qv, qnew = self._version(QUARANTINE, full_refresh, None)
-            self._quarantine_stream(bv, qv)
+            started.append(self._quarantine_stream(bv, qv))
             streams[QUARANTINE] = (qv, qnew)
+        await_all(*started)
         staged = {}
         if want & set(GOLD):
             silver_df = self.spark.read.parquet(self.store.path(SILVER, streams[SILVER][0])).drop("batch_id")
@@ -268,7 +272,9 @@ class ContactFlow:
                 HISTORY: lambda: history_table(silver_df),
                 BY_STATE: lambda: state_report(silver_df),
             }
-            staged = {t: self.store.stage(t, make()) for t, make in gold.items() if t in want}
+            names = [t for t in gold if t in want]
+            versions = together(*[lambda t=t: self.store.stage(t, gold[t]()) for t in names])
+            staged = dict(zip(names, versions))
         for t, (v, new) in streams.items():
             if new:
                 staged[t] = v

@@ -40,6 +40,7 @@ from strata.operators.quality import (
 from strata.operators.reports import countries_by_sales, country_sales, layer_counts, row_count
 from strata.operators.scd import apply_scd1, apply_scd2
 from strata.session import run_folder
+from strata.streaming.runs import together
 from strata.sinks.store import TableStore
 from strata.sources.tables import scan_table
 
@@ -221,48 +222,64 @@ class SalesFlow:
             self._record(report, metrics)
             return report
 
-        if REJECTS in want:
-            st.publish(REJECTS, st.stage(REJECTS, rejects(bronze_df)))
-            report.published[REJECTS] = True
-
         gold = {DIM1, DIM2, COUNTRY, VIEW} & want
-        if SILVER in want:
+
+        # Rejects and silver both read the stored bronze, so they run side by side.
+        def do_rejects() -> None:
+            if REJECTS in want:
+                st.publish(REJECTS, st.stage(REJECTS, rejects(bronze_df)))
+                report.published[REJECTS] = True
+
+        def do_silver() -> int | None:
+            if SILVER not in want:
+                return None
             kept, obs = apply_rules(silver_candidates(bronze_df), SILVER_RULES, "sales_silver")
             version = st.stage(SILVER, kept)
             metrics[SILVER] = observed_metrics(obs, SILVER_RULES)
+            return version
+
+        _, silver_version = together(do_rejects, do_silver)
+        if silver_version is not None:
             try:
                 raise_on_failure(SILVER, metrics[SILVER])
             except ExpectationFailed as e:
                 report.failure = e
                 self._record(report, metrics)
                 return report
-            st.publish(SILVER, version)
+            st.publish(SILVER, silver_version)
             report.published[SILVER] = True
         self._record(report, metrics)
         silver_df = st.read(SILVER)
         if silver_df is None or not gold:
             return report
 
-        # Gold layers are staged first and published together.
-        staged = {}
+        # Gold layers are staged side by side and published together.
         prev_log = st.read(DIM2_LOG)
-        if DIM1 in gold:
+
+        def do_dim1() -> dict[str, int]:
             if full_refresh and prev_log is not None:
                 changes = prev_log.select(*silver_df.columns).unionByName(silver_df)
-                staged[DIM1] = st.stage(DIM1, dim_type1(changes, None, self.clock))
-            else:
-                staged[DIM1] = st.stage(DIM1, dim_type1(silver_df, st.read(DIM1), self.clock))
-        if DIM2 in gold:
+                return {DIM1: st.stage(DIM1, dim_type1(changes, None, self.clock))}
+            return {DIM1: st.stage(DIM1, dim_type1(silver_df, st.read(DIM1), self.clock))}
+
+        def do_dim2() -> dict[str, int]:
             prev_history = None if full_refresh else st.read(DIM2)
             log, history = dim_type2(silver_df, prev_log, prev_history)
-            staged[DIM2_LOG] = st.stage(DIM2_LOG, log)
-            staged[DIM2] = st.stage(DIM2, history)
-        if COUNTRY in gold:
-            staged[COUNTRY] = st.stage(COUNTRY, gold_country_sales(silver_df))
-        if VIEW in gold:
-            country = (self.spark.read.parquet(st.path(COUNTRY, staged[COUNTRY])) if COUNTRY in staged
-                       else st.read(COUNTRY))
-            staged[VIEW] = st.stage(VIEW, materialized_view(self.spark, country))
+            return {DIM2_LOG: st.stage(DIM2_LOG, log), DIM2: st.stage(DIM2, history)}
+
+        def do_country() -> dict[str, int]:
+            out = {}
+            if COUNTRY in gold:
+                out[COUNTRY] = st.stage(COUNTRY, gold_country_sales(silver_df))
+            if VIEW in gold:
+                country = (self.spark.read.parquet(st.path(COUNTRY, out[COUNTRY])) if COUNTRY in out
+                           else st.read(COUNTRY))
+                out[VIEW] = st.stage(VIEW, materialized_view(self.spark, country))
+            return out
+
+        steps = [step for step, needed in ((do_dim1, DIM1 in gold), (do_dim2, DIM2 in gold),
+                                           (do_country, bool(gold & {COUNTRY, VIEW}))) if needed]
+        staged = {t: v for part in together(*steps) for t, v in part.items()}
         st.publish_all(staged)
         for t in staged:
             if t in report.published:

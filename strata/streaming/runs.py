@@ -8,9 +8,51 @@ folder starts the stream from the beginning.
 
 from __future__ import annotations
 
-from typing import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable, TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+T = TypeVar("T")
+
+
+def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+                  name: str | None = None) -> StreamingQuery:
+    """Start a triggered ``foreachBatch`` run; see :func:`run_batches`."""
+    w = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if name:
+        w = w.queryName(name)
+    return w.trigger(availableNow=True).start()
+
+
+def start_append(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                 name: str | None = None) -> StreamingQuery:
+    """Start a triggered append to a file table; see :func:`run_append`."""
+    w = (stream.writeStream.format(fmt).outputMode("append")
+         .option("path", path).option("checkpointLocation", checkpoint))
+    if name:
+        w = w.queryName(name)
+    return w.trigger(availableNow=True).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until every query has caught up and stopped; re-raise the first failure."""
+    for q in queries:
+        q.awaitTermination()
+
+
+def together(*steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at the same time and return their results in order.
+
+    Each step submits its own Spark jobs; Spark schedules them side by side.
+    The first failure is re-raised after all steps have finished.
+    """
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -20,11 +62,7 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     ``handle`` must be idempotent per ``batch_id``: a batch that failed
     before its commit is replayed with the same id after a restart.
     """
-    w = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    q = w.trigger(availableNow=True).start()
-    q.awaitTermination()
+    await_all(start_batches(stream, handle, checkpoint, name))
 
 
 def run_append(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
@@ -34,9 +72,4 @@ def run_append(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parque
     The file sink records committed files in its own log, so readers of
     ``path`` never see files from an unfinished micro-batch.
     """
-    w = (stream.writeStream.format(fmt).outputMode("append")
-         .option("path", path).option("checkpointLocation", checkpoint))
-    if name:
-        w = w.queryName(name)
-    q = w.trigger(availableNow=True).start()
-    q.awaitTermination()
+    await_all(start_append(stream, path, checkpoint, fmt, name))
