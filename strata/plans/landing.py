@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.session import run_folder
 from strata.sinks.store import TableStore
-from strata.sources.landed_csv import evolved_schema, merge_schema, parse
+from strata.sources.landed_csv import SALES_TYPES, evolved_schema, merge_schema, parse
 from strata.sources.tables import split_table_path, stream_table
 from strata.streaming.runs import run_batches
 
@@ -39,10 +39,11 @@ class CsvIngest:
     table next to the data.
     """
 
-    def __init__(self, spark, store, table: str = "bronze_sales_files"):
+    def __init__(self, spark, store, table: str = "bronze_sales_files", types=SALES_TYPES):
         self.spark = spark
         self.store = store
         self.table = table
+        self.types = types
         self.schema_table = f"{table}_columns"
 
     def columns(self) -> list[tuple[str, str]]:
@@ -53,9 +54,9 @@ class CsvIngest:
 
     def handle(self, batch, batch_id: int) -> None:
         incoming = [(r.column_name, r.data_type)
-                    for r in evolved_schema(batch).orderBy("position").collect()]
+                    for r in evolved_schema(batch, self.types).orderBy("position").collect()]
         merged = merge_schema(self.columns(), incoming)
-        rows = parse(batch, merged).withColumn("ingestion_timestamp", F.current_timestamp())
+        rows = parse(batch, merged, self.types).withColumn("ingestion_timestamp", F.current_timestamp())
         rows.write.mode("overwrite").parquet(f"{self.path()}/batch_id={batch_id}")
         cols = self.spark.createDataFrame(
             [(n, t, i + 1) for i, (n, t) in enumerate(merged)],

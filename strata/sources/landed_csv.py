@@ -50,6 +50,23 @@ def read_landed_folder(spark: SparkSession, folder: str, glob: str = "*.csv") ->
                     F.col("value").alias("content")))
 
 
+def stream_landed_folder(spark: SparkSession, folder: str, glob: str = "*.csv",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream each CSV file that lands in ``folder`` once, as ``(file_path, landed_at, content)``.
+
+    Each file is read whole (``wholetext``); the stream's checkpoint
+    remembers which files were ingested, so a triggered run picks up only
+    new files.
+    """
+    r = spark.readStream.format("text").option("wholetext", True).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.load(folder).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("content"))
+
+
 def lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line: file_path, landed_at, header, line_number, line.
 

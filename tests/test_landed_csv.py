@@ -57,3 +57,44 @@ def test_merge_schema_adds_and_rejects_conflicts():
     assert merge_schema(stored, [("b", "INT"), ("c", "DOUBLE")]) == stored + [("c", "DOUBLE")]
     with pytest.raises(SchemaConflict):
         merge_schema(stored, [("b", "DOUBLE")])
+
+
+def test_csv_folder_stream_grows_schema_across_runs(spark, tmp_path):
+    from strata.plans.landing import CsvIngest
+    from strata.session import run_folder
+    from strata.sinks.store import TableStore
+    from strata.sources.landed_csv import stream_landed_folder
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up sales files for the test.
+    (folder / "a.csv").write_text("customer_id,sales_amount,quantity\nC1,1.5,2\nC2,,3\n")
+    ingest = CsvIngest(spark, TableStore.create(spark, run_folder(spark, "test-csv")))
+    ingest.run(stream_landed_folder(spark, str(folder)))
+    assert [c for c, _ in ingest.columns()] == ["customer_id", "sales_amount", "quantity"]
+    (folder / "b.csv").write_text("quantity,customer_id,segment,sales_amount\r\n4,C3,retail,2.25\r\n")
+    ingest.run(stream_landed_folder(spark, str(folder)))
+    assert [c for c, _ in ingest.columns()] == ["customer_id", "sales_amount", "quantity", "segment"]
+    got = {r.customer_id: (r.sales_amount, r.quantity, r.segment) for r in ingest.read().collect()}
+    assert got == {"C1": (1.5, 2, None), "C2": (None, 3, None), "C3": (2.25, 4, "retail")}
+    # A third run with no new file adds nothing.
+    ingest.run(stream_landed_folder(spark, str(folder)))
+    assert ingest.read().count() == 3
+
+
+def test_csv_ingest_fails_on_type_conflict(spark, tmp_path):
+    from strata.plans.landing import CsvIngest
+    from strata.session import run_folder
+    from strata.sinks.store import TableStore
+    from strata.sources.landed_csv import stream_landed_folder
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.csv").write_text("customer_id,quantity\nC1,2\n")
+    store = TableStore.create(spark, run_folder(spark, "test-csv"))
+    CsvIngest(spark, store).run(stream_landed_folder(spark, str(folder)))
+    (folder / "b.csv").write_text("customer_id,quantity\nC2,2.5\n")
+    with pytest.raises(Exception, match="quantity"):
+        CsvIngest(spark, store, types={"quantity": "DOUBLE"}).run(stream_landed_folder(spark, str(folder)))
+    # The stored column list is unchanged.
+    assert CsvIngest(spark, store).columns() == [("customer_id", "STRING"), ("quantity", "INT")]
