@@ -64,3 +64,17 @@ def test_csv_round_trip(spark):
     assert got.count() == src.count()
     assert _sorted(got.select("record_id", "sales_amount", "quantity")) == \
         _sorted(src.select("record_id", "sales_amount", "quantity"))
+
+
+def test_changes_between_table_versions(spark):
+    from strata.operators.change_feed import version_changes
+    from strata.session import run_folder
+    from strata.sinks.store import TableStore
+
+    store = TableStore.create(spark, run_folder(spark, "test-feed"))
+    v1 = store.write("dim", spark.createDataFrame([("a", "x", 1), ("b", "y", 1)], "k string, v string, stamp int"))
+    v2 = store.write("dim", spark.createDataFrame([("a", "x", 2), ("b", "z", 2), ("c", "w", 2)],
+                                                  "k string, v string, stamp int"))
+    feed = version_changes(store, "dim", ["k"], v1, v2, exclude=["stamp"])
+    got = sorted((r.k, r.v, r._change_type) for r in feed.collect())
+    assert got == [("b", "y", "update_preimage"), ("b", "z", "update_postimage"), ("c", "w", "insert")]
