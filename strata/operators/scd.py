@@ -30,6 +30,8 @@ from strata.operators.dedup import latest_per_key
 from strata.operators.joins import broadcast_if_small
 
 START = "effective_start_date"
+# Start of the sentinel row placed after every real version of a key.
+_FAR = "9999-12-31 00:00:00"
 END = "effective_end_date"
 CURRENT = "is_current"
 
@@ -97,22 +99,29 @@ def build_scd2(log: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequ
     starts = rows.filter(F.col("__prev").isNull() | _row_differs(tracked))
     versions = starts.select(
         *keys, F.col(sequence).alias(START), *tracked,
-        *[F.col(f"__prev.{c}").alias(f"__closing_{c}") for c in untracked])
-    # Next version of the same key: its start ends this one, and the row
-    # before it carries this version's latest untracked values.
-    versions = neighbour(versions, keys, START, [START, *[f"__closing_{c}" for c in untracked]],
+        *[F.col(f"__prev.{c}").alias(f"__closing_{c}") for c in untracked],
+        F.lit(False).alias("__last"))
+    # One sentinel per key after every real version: it carries the key's
+    # latest untracked values, which close the open version. Unioning it in
+    # (instead of joining the latest row back per key) keeps a key with many
+    # versions inside the bucketed path.
+    types = {f.name: f.dataType for f in one.schema.fields}
+    sentinel = latest_per_key(one, keys, [sequence]).select(
+        *keys, F.lit(_FAR).cast(types[sequence]).alias(START),
+        *[F.lit(None).cast(types[c]).alias(c) for c in tracked],
+        *[F.col(c).alias(f"__closing_{c}") for c in untracked],
+        F.lit(True).alias("__last"))
+    versions = neighbour(versions.unionByName(sentinel), keys, START,
+                         [START, "__last", *[f"__closing_{c}" for c in untracked]],
                          "__next", bucket_seconds, reverse=True)
-    latest = latest_per_key(one, keys, [sequence]).select(
-        *keys, *[F.col(c).alias(f"__last_{c}") for c in untracked])
-    versions = versions.join(latest, keys, "left")
-    is_open = F.col("__next").isNull()
-    out = versions.select(
+    # Every real version has a next row: the following version or the sentinel.
+    is_open = F.col("__next.__last")
+    out = versions.filter(~F.col("__last")).select(
         *keys,
         *tracked,
-        *[F.when(is_open, F.col(f"__last_{c}")).otherwise(F.col(f"__next.__closing_{c}")).alias(c)
-          for c in untracked],
+        *[F.col(f"__next.__closing_{c}").alias(c) for c in untracked],
         F.col(START),
-        F.col(f"__next.{START}").alias(END),
+        F.when(is_open, F.lit(None).cast(types[sequence])).otherwise(F.col(f"__next.{START}")).alias(END),
         is_open.alias(CURRENT),
     )
     return out.select(*[c for c in cols if c != sequence], START, END, CURRENT)

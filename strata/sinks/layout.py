@@ -18,6 +18,19 @@ def partitioned_write(df: DataFrame, path: str, columns: Sequence[str], mode: st
     df.write.mode(mode).partitionBy(*columns).parquet(path)
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """Deterministic hash of the whole row, used as a last range-partitioning column.
+
+    Range partitioning cannot split one value of the clustering columns; a
+    value holding a large share of the rows would become one huge task and
+    file. With the row hash appended, the range bounds can fall inside such
+    a value, spreading it over several partitions, while every file stays
+    sorted by the clustering columns. A retried task hashes the same rows
+    the same way.
+    """
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
 def clustered(df: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Range-partition on ``columns`` and sort within each partition.
 
@@ -25,8 +38,10 @@ def clustered(df: DataFrame, columns: Sequence[str], partitions: int | None = No
     clustering columns. Spark samples the data to pick the range bounds.
     """
     cols = [F.col(c) for c in columns]
-    out = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    return out.sortWithinPartitions(*cols)
+    keyed = df.withColumn("__h", _row_hash(df))
+    by = [*cols, F.col("__h")]
+    out = keyed.repartitionByRange(partitions, *by) if partitions else keyed.repartitionByRange(*by)
+    return out.sortWithinPartitions(*cols).drop("__h")
 
 
 def _below(column: str):
@@ -72,9 +87,10 @@ def zordered(df: DataFrame, columns: Sequence[str], partitions: int | None = Non
              bits: int = 8) -> DataFrame:
     """Co-locate rows that are close on all ``columns`` at once (z-order)."""
     z = z_value(df, columns, bits)
-    keyed = df.withColumn("__z", z)
-    out = keyed.repartitionByRange(partitions, "__z") if partitions else keyed.repartitionByRange("__z")
-    return out.sortWithinPartitions("__z").drop("__z")
+    keyed = df.withColumns({"__z": z, "__h": _row_hash(df)})
+    by = ["__z", "__h"]
+    out = keyed.repartitionByRange(partitions, *by) if partitions else keyed.repartitionByRange(*by)
+    return out.sortWithinPartitions("__z").drop("__z", "__h")
 
 
 def sized(df: DataFrame) -> DataFrame:

@@ -64,3 +64,14 @@ def test_clustered_files_cover_separate_key_ranges(spark):
     assert len(ranges) == 4
     for a, b in zip(ranges, ranges[1:]):
         assert a.hi <= b.lo
+
+
+def test_clustering_spreads_a_hot_key(spark):
+    # One key holds half of the rows.
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("HOT")).otherwise(F.format_string("K%05d", F.col("id"))).alias("k"),
+        F.col("id"))
+    parts = layout.clustered(df, ["k"], partitions=8)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.3 * 20000
+    assert parts.count() == 20000
