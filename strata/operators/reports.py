@@ -24,7 +24,7 @@ def country_sales(df: DataFrame, country: str = "country", key: str = "customer_
     return df.groupBy(country).agg(
         F.count(key).alias("total_customers"),
         exact.cast("double").alias("total_sales"),
-        (exact / F.count(a)).cast("double").alias("average_sales"),
+        (exact.cast("double") / F.count(a)).alias("average_sales"),
         F.min(a).alias("minimum_sales"),
         F.max(a).alias("maximum_sales"),
     )

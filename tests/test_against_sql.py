@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import contact, landing, result_sql, result_sql_names, rules, sales
+from strata.plans import contact, history, landing, result_sql, result_sql_names, rules, sales
 from tests.conftest import data_dir, duck, rows
 
 JOBS = {
@@ -24,8 +24,42 @@ JOBS = {
 }
 
 
+# Jobs whose output also holds run-time stamps: compared on the columns the SQL states.
+PARTIAL = {
+    "sales_rejects": (sales.sales_rejects, ["record_id", "rejection_reason"]),
+    "sales_silver_table": (sales.sales_silver_table, ["record_id", "customer_id", "email_valid", "country_valid"]),
+    "contact_bronze_stream": (contact.contact_bronze_stream, ["source_seq"]),
+    "contact_silver_stream": (contact.contact_silver_stream,
+                              ["source_seq", "customer_id", "first_name", "last_name", "email", "phone", "status"]),
+    "contact_quarantine_stream": (contact.contact_quarantine_stream, ["source_seq"]),
+    "contact_state_report": (contact.contact_state_report,
+                             ["state", "status", "customer_count", "unique_customers"]),
+    "scd1_apply": (history.customer_current,
+                   ["customer_id", "customer_name", "email", "country", "city", "record_id"]),
+}
+
+
 def test_every_sql_file_has_a_job():
-    assert set(result_sql_names()) == set(JOBS)
+    assert set(result_sql_names()) == set(JOBS) | set(PARTIAL) | {"sales_country_sales"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(PARTIAL))
+def test_matches_sql_on_stated_columns(spark, name, scale):
+    folder = os.path.join(data_dir(), scale)
+    job, cols = PARTIAL[name]
+    expected = sorted(duck(folder).sql(result_sql(name)).fetchall(), key=repr)
+    assert rows(job(spark, folder).select(*cols)) == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_country_sales_within_float_tolerance(spark, scale):
+    folder = os.path.join(data_dir(), scale)
+    expected = {r[0]: r[1:] for r in duck(folder).sql(result_sql("sales_country_sales")).fetchall()}
+    got = {r[0]: tuple(r[1:]) for r in sales.sales_country_sales(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for country, values in got.items():
+        assert values == pytest.approx(expected[country], rel=1e-9, abs=1e-9)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
