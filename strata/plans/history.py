@@ -51,3 +51,28 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
 def customer_current(spark: SparkSession, folder: str) -> DataFrame:
     """Type 1 state of every customer: its latest change wins."""
     return apply_scd1(sales_changes(spark, folder), [sales.KEY], list(sales.SEQUENCE))
+
+
+SNAPSHOT_TRACKED = ("customer_name", "email", "country", "city", "segment")
+
+
+def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of the customer master as seen in its quarterly exports.
+
+    A version opens at the export where a customer first appears or where an
+    attribute differs from the previous export; it closes at the export where
+    the attributes change or the customer is missing (deleted). A customer
+    who reappears after a deletion opens a new version. ``updated_at`` takes
+    the latest value within a version.
+    """
+    snaps = snapshots(spark, folder)
+    seq = F.col("snapshot_date").cast("timestamp")
+    present = snaps.select("customer_id", seq.alias("export_at"), *SNAPSHOT_TRACKED, "updated_at",
+                           F.lit(False).alias("deleted"))
+    deletes = (snapshot_change_feed(spark, folder).filter(F.col("_change_type") == "delete")
+               .select("customer_id", F.col("to_date").cast("timestamp").alias("export_at"),
+                       *[F.lit(None).cast("string").alias(c) for c in SNAPSHOT_TRACKED],
+                       F.lit(None).cast("timestamp").alias("updated_at"), F.lit(True).alias("deleted")))
+    history = build_scd2(present.unionByName(deletes), ["customer_id"], "export_at",
+                         [*SNAPSHOT_TRACKED, "deleted"])
+    return history.filter(~F.col("deleted")).drop("deleted")

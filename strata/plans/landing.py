@@ -81,3 +81,21 @@ def csv_incremental(spark: SparkSession, folder: str) -> DataFrame:
     ingest = CsvIngest(spark, store)
     ingest.run(stream_table(spark, src, schema, glob))
     return ingest.read()
+
+
+def landing_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files whose content repeats an earlier file, with the original's path.
+
+    Files are compared by a SHA-256 of their content. The first file to land
+    (by time, then path) is the original; every later copy is a resend.
+    The original per content is found with an aggregate (combined on each
+    task before the shuffle), then joined back by hash.
+    """
+    files = landed_files(spark, folder).select(
+        "file_path", "landed_at", F.sha2("content", 256).alias("content_sha256"))
+    originals = files.groupBy("content_sha256").agg(
+        F.min_by("file_path", F.struct("landed_at", "file_path")).alias("original_path"),
+        F.count(F.lit(1)).alias("copies"))
+    return (files.join(originals.filter(F.col("copies") > 1), "content_sha256")
+            .filter(F.col("file_path") != F.col("original_path"))
+            .select("file_path", "landed_at", "original_path", "content_sha256"))

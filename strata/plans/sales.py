@@ -422,3 +422,14 @@ def schema_contract(spark: SparkSession, folder: str) -> DataFrame:
              found.get(f.name) == f.dataType.simpleString()) for f in SALES_RECORD.fields]
     return spark.createDataFrame(
         rows, "column_name string, expected_type string, found_type string, conforms boolean")
+
+
+def late_arrivals(spark: SparkSession, folder: str, late_days: int = 30) -> DataFrame:
+    """Per delivery month: rows delivered, rows delivered more than ``late_days`` after their
+    change, and the longest delay in days."""
+    src = spark.read.parquet(source_path(folder))
+    delay_days = (F.unix_micros("extracted_at") - F.unix_micros("updated_at")) / F.lit(86_400_000_000)
+    return (src.groupBy(F.date_trunc("month", "extracted_at").cast("date").alias("delivery_month"))
+            .agg(F.count(F.lit(1)).alias("rows_delivered"),
+                 F.count_if(delay_days > late_days).alias("rows_late"),
+                 F.max(F.floor(delay_days)).cast("bigint").alias("max_delay_days")))

@@ -21,6 +21,8 @@ JOBS = {
     "selected_refresh": sales.selected_refresh,
     "csv_schema_evolution": landing.csv_schema_evolution,
     "null_counts": sales.null_counts,
+    "landing_resends": landing.landing_resends,
+    "late_arrivals": sales.late_arrivals,
 }
 
 

@@ -78,3 +78,34 @@ def test_changes_between_table_versions(spark):
     feed = version_changes(store, "dim", ["k"], v1, v2, exclude=["stamp"])
     got = sorted((r.k, r.v, r._change_type) for r in feed.collect())
     assert got == [("b", "y", "update_preimage"), ("b", "z", "update_postimage"), ("c", "w", "insert")]
+
+
+def test_snapshot_history_matches_brute_force(spark):
+    import datetime as dt
+
+    folder = os.path.join(data_dir(), "odd")
+    snaps = history.snapshots(spark, folder).collect()
+    dates = sorted({r.snapshot_date for r in snaps})
+    state = {}
+    for r in snaps:
+        state[(r.customer_id, r.snapshot_date)] = (tuple(getattr(r, c) for c in history.SNAPSHOT_TRACKED),
+                                                   r.updated_at)
+    expected = []
+    for key in {r.customer_id for r in snaps}:
+        open_v = None
+        for d in dates:
+            cur = state.get((key, d))
+            at = dt.datetime.combine(d, dt.time())
+            if open_v and (cur is None or cur[0] != open_v["attrs"]):
+                expected.append((key, *open_v["attrs"], open_v["updated_at"], open_v["start"], at, False))
+                open_v = None
+            if cur is not None and open_v is None:
+                open_v = {"attrs": cur[0], "start": at, "updated_at": cur[1]}
+            elif cur is not None:
+                open_v["updated_at"] = cur[1]
+        if open_v:
+            expected.append((key, *open_v["attrs"], open_v["updated_at"], open_v["start"], None, True))
+    cols = ["customer_id", *history.SNAPSHOT_TRACKED, "updated_at", "effective_start_date",
+            "effective_end_date", "is_current"]
+    got = history.snapshot_history(spark, folder).select(*cols)
+    assert _sorted(got) == sorted(expected, key=repr)
