@@ -24,3 +24,13 @@ def test_first_seen_across_batches_and_replay(spark):
     # Replaying batch 0 after batch 1 gives the same rows again.
     assert _keys(first_seen_in_batch(b0, 0, ["k"], ["seq"], state)) == first0
     assert _keys(first_seen_in_batch(b1, 1, ["k"], ["seq"], state)) == [("c", 4)]
+
+
+def test_scale_settings_grow_with_input():
+    from strata.session import scale_settings
+
+    small = scale_settings(10 * 1024 ** 2, cores=8)
+    big = scale_settings(100 * 1024 ** 4, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
