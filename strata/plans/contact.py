@@ -94,6 +94,7 @@ def bad_for_silver(complete: bool = False) -> Column:
 # -- batch forms, for reports and checks ----------------------------------------------
 
 def bronze(source: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Audited source rows that have a key and a well-formed raw email."""
     out = add_table_audit(source, SOURCE, clock)
     for r in BRONZE_RULES:
         out = out.filter(r.passes())
@@ -107,6 +108,7 @@ def silver_candidates(bronze_df: DataFrame) -> DataFrame:
 
 
 def silver(candidates: DataFrame, clock: Column | None = None) -> DataFrame:
+    """First-seen rows stamped with the processing time, minus phone and status violations."""
     clock = F.current_timestamp() if clock is None else clock
     out = candidates.withColumn("processed_timestamp", clock)
     for r in SILVER_RULES:
@@ -115,14 +117,17 @@ def silver(candidates: DataFrame, clock: Column | None = None) -> DataFrame:
 
 
 def current_table(silver_df: DataFrame, clock: Column | None = None) -> DataFrame:
+    """The contact attributes of each silver customer with the refresh time."""
     return current_dimension(silver_df, CONTACT_COLUMNS, clock, "last_updated")
 
 
 def history_table(silver_df: DataFrame) -> DataFrame:
+    """Each customer's newest silver row as an open version starting at its processing time."""
     return open_history_rows(silver_df, [KEY], "processed_timestamp", CONTACT_COLUMNS)
 
 
 def state_report(silver_df: DataFrame) -> DataFrame:
+    """Customers per state and status, NULL groups first."""
     return customers_by_state(silver_df)
 
 
@@ -147,12 +152,12 @@ class ContactFlow:
                  clock: Column | None = None, max_files_per_trigger: int | None = None,
                  complete_quarantine: bool = False):
         self.spark = spark
-        self.complete_quarantine = complete_quarantine
         self.store = store
         self.source = source
         self.glob = glob
         self.clock = clock
         self.max_files = max_files_per_trigger
+        self.complete_quarantine = complete_quarantine
         self._runs = 0
         self._schemas: dict[str, T.StructType] = {}
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ LANDING = "landing_files"
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed-files table: one row per file with its path, landing time and text."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{LANDING}.parquet")
 
 
@@ -39,7 +42,8 @@ class CsvIngest:
     table next to the data.
     """
 
-    def __init__(self, spark, store, table: str = "bronze_sales_files", types=SALES_TYPES):
+    def __init__(self, spark: SparkSession, store: TableStore, table: str = "bronze_sales_files",
+                 types: Mapping[str, str] = SALES_TYPES):
         self.spark = spark
         self.store = store
         self.table = table
@@ -52,7 +56,7 @@ class CsvIngest:
             return []
         return [(r.column_name, r.data_type) for r in stored.orderBy("position").collect()]
 
-    def handle(self, batch, batch_id: int) -> None:
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         incoming = [(r.column_name, r.data_type)
                     for r in evolved_schema(batch, self.types).orderBy("position").collect()]
         merged = merge_schema(self.columns(), incoming)
