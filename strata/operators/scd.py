@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
 from strata.operators.joins import broadcast_if_small
+from strata.session import run_folder
 
 START = "effective_start_date"
 # Start of the sentinel row placed after every real version of a key.
@@ -78,8 +79,24 @@ def neighbour(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[str
             .drop("__near", "__edge_row", "__carry", b)
 
 
+def _stored(df: DataFrame, store: bool) -> DataFrame:
+    """Write ``df`` as a table in the session's shared folder and read it back.
+
+    The history reads the reduced changes and the version rows in several
+    branches, and Spark would recompute (re-read and re-shuffle) them for
+    each branch. Storing them once cuts that lineage; on small inputs the
+    extra write can cost more than it saves, so it can be turned off.
+    """
+    if not store:
+        return df
+    path = run_folder(df.sparkSession, "history-stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_scd2(log: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequence[str],
-               tiebreak: Sequence[str] = (), bucket_seconds: int = 86_400) -> DataFrame:
+               tiebreak: Sequence[str] = (), bucket_seconds: int = 86_400,
+               store_intermediates: bool = True) -> DataFrame:
     """Full type 2 history of every key in ``log``.
 
     ``log`` holds change rows: the keys, the ``sequence`` timestamp, tracked
@@ -91,16 +108,16 @@ def build_scd2(log: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequ
     tracked = list(tracked)
     cols = [c for c in log.columns]
     untracked = [c for c in cols if c not in keys and c not in tracked and c != sequence]
-    one = latest_per_key(log, [*keys, sequence], list(tiebreak) or [sequence])
+    one = _stored(latest_per_key(log, [*keys, sequence], list(tiebreak) or [sequence]), store_intermediates)
 
     # Previous change of each row: tracked values and the untracked values
     # of that row, which are the closing values of the version before.
     rows = neighbour(one, keys, sequence, [*tracked, *untracked], "__prev", bucket_seconds)
     starts = rows.filter(F.col("__prev").isNull() | _row_differs(tracked))
-    versions = starts.select(
+    versions = _stored(starts.select(
         *keys, F.col(sequence).alias(START), *tracked,
         *[F.col(f"__prev.{c}").alias(f"__closing_{c}") for c in untracked],
-        F.lit(False).alias("__last"))
+        F.lit(False).alias("__last")), store_intermediates)
     # One sentinel per key after every real version: it carries the key's
     # latest untracked values, which close the open version. Unioning it in
     # (instead of joining the latest row back per key) keeps a key with many
