@@ -157,9 +157,16 @@ def gold_country_sales(silver_df: DataFrame) -> DataFrame:
 
 
 def materialized_view(spark: SparkSession, gold: DataFrame) -> DataFrame:
-    """The stored view's query over ``gold_country_sales``."""
+    """The stored view's query over ``gold_country_sales``.
+
+    The input is registered as a temporary view only while the SQL is
+    resolved, so it never shadows a catalog table of the same name.
+    """
     gold.createOrReplaceTempView(COUNTRY)
-    return spark.sql(VIEW_SQL)
+    try:
+        return spark.sql(VIEW_SQL)
+    finally:
+        spark.catalog.dropTempView(COUNTRY)
 
 
 @dataclass
