@@ -436,7 +436,10 @@ def late_arrivals(spark: SparkSession, folder: str, late_days: int = 30) -> Data
     change, and the longest delay in days."""
     src = spark.read.parquet(source_path(folder))
     delay_days = (F.unix_micros("extracted_at") - F.unix_micros("updated_at")) / F.lit(86_400_000_000)
-    return (src.groupBy(F.date_trunc("month", "extracted_at").cast("date").alias("delivery_month"))
+    # Months are calendar months in UTC, whatever the session's time zone.
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    utc_wall = F.to_utc_timestamp(F.col("extracted_at"), session_tz)
+    return (src.groupBy(F.date_trunc("month", utc_wall).cast("date").alias("delivery_month"))
             .agg(F.count(F.lit(1)).alias("rows_delivered"),
                  F.count_if(delay_days > late_days).alias("rows_late"),
                  F.max(F.floor(delay_days)).cast("bigint").alias("max_delay_days")))
