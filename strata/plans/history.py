@@ -76,3 +76,18 @@ def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     history = build_scd2(present.unionByName(deletes), ["customer_id"], "export_at",
                          [*SNAPSHOT_TRACKED, "deleted"])
     return history.filter(~F.col("deleted")).drop("deleted")
+
+
+def orphan_sales_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with bronze sales rows who never appear in any master export.
+
+    Sales rows are first aggregated per customer (combined on each task, so
+    a customer holding a large share of the rows is reduced before the
+    shuffle); the anti-join then sees one row per customer on each side.
+    """
+    per_customer = sales.sales_bronze_load(spark, folder).groupBy(sales.KEY).agg(
+        F.count(F.lit(1)).alias("sales_rows"),
+        F.min("updated_at").alias("first_change"),
+        F.max("updated_at").alias("last_change"))
+    known = snapshots(spark, folder).select(sales.KEY).distinct()
+    return per_customer.join(known, sales.KEY, "left_anti")

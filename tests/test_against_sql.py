@@ -23,6 +23,7 @@ JOBS = {
     "null_counts": sales.null_counts,
     "landing_resends": landing.landing_resends,
     "late_arrivals": sales.late_arrivals,
+    "orphan_sales_customers": history.orphan_sales_customers,
 }
 
 
