@@ -37,7 +37,7 @@ from strata.operators.quality import (
     rejects_with_reason,
     rule_counts,
 )
-from strata.operators.reports import countries_by_sales, country_sales, layer_counts, row_count
+from strata.operators.reports import countries_by_sales, country_sales, row_count
 from strata.operators.scd import apply_scd1, apply_scd2
 from strata.session import run_folder
 from strata.streaming.runs import together
