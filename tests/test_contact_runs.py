@@ -29,3 +29,33 @@ def test_two_triggered_runs_equal_one_run(spark):
     # A run with nothing new changes nothing.
     flow.run()
     assert _counts(flow) == {r.layer: r.row_count for r in whole.collect()}
+
+
+def test_rule_totals_over_micro_batches_and_restarts(spark):
+    from strata.operators.quality import rule_counts
+
+    folder = os.path.join(data_dir(), "sf0.01")
+    source = spark.read.parquet(f"{folder}/contact_source.parquet")
+    root = run_folder(spark, "test-contact")
+    landing = f"{root}/landing"
+    store = TableStore.create(spark, f"{root}/tables")
+    cuts = ["2024-06-01", "2024-12-01", "2025-06-01"]
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = source
+        if lo:
+            part = part.filter(F.col("appended_at") >= F.lit(lo).cast("timestamp"))
+        if hi:
+            part = part.filter(F.col("appended_at") < F.lit(hi).cast("timestamp"))
+        part.coalesce(1).write.mode("append").parquet(landing)
+        if hi == cuts[1]:
+            # First process: one file per micro-batch over what has landed so far.
+            contact.ContactFlow(spark, store, landing, max_files_per_trigger=1).run_bronze()
+    # A restarted process picks up the remaining files from the same checkpoint.
+    flow = contact.ContactFlow(spark, store, landing, max_files_per_trigger=1)
+    flow.run_bronze()
+    metrics = flow.bronze_metrics()
+    assert metrics.select("batch_id").distinct().count() == 4
+    got = {r.rule: (r.passed, r.failed) for r in contact.totals_by_rule(metrics).collect()}
+    expected = {r.rule: (r.passed, r.failed) for r in rule_counts(source, contact.BRONZE_RULES).collect()}
+    assert got == expected
