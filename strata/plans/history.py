@@ -26,6 +26,7 @@ def snapshot_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     full outer join keyed by (to_date, customer_id).
     """
     snaps = snapshots(spark, folder)
+    # One row per export date, so ordering them in a single task is cheap.
     dates = snaps.select("snapshot_date").distinct()
     pairs = (dates.withColumn("from_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
              .filter(F.col("from_date").isNotNull())

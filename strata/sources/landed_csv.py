@@ -99,6 +99,7 @@ def evolved_schema(files: DataFrame, types: Mapping[str, str] = SALES_TYPES) ->
     data_type = F.lit("STRING")
     for name, t in types.items():
         data_type = F.when(F.col("column_name") == name, F.lit(t.upper())).otherwise(data_type)
+    # One row per distinct column name, so numbering them in a single task is cheap.
     order = Window.orderBy("f.landed_at", "f.file_path", "f.header_position")
     return first.select(
         "column_name",
