@@ -42,6 +42,7 @@ from strata.operators.scd import apply_scd1, apply_scd2
 from strata.session import run_folder
 from strata.streaming.runs import together
 from strata.sinks.store import TableStore
+from strata.sinks.views import refresh_view, view_query
 from strata.sources.tables import scan_table
 
 SOURCE = "sales_records"
@@ -157,16 +158,8 @@ def gold_country_sales(silver_df: DataFrame) -> DataFrame:
 
 
 def materialized_view(spark: SparkSession, gold: DataFrame) -> DataFrame:
-    """The stored view's query over ``gold_country_sales``.
-
-    The input is registered as a temporary view only while the SQL is
-    resolved, so it never shadows a catalog table of the same name.
-    """
-    gold.createOrReplaceTempView(COUNTRY)
-    try:
-        return spark.sql(VIEW_SQL)
-    finally:
-        spark.catalog.dropTempView(COUNTRY)
+    """The stored view's query over ``gold_country_sales``."""
+    return view_query(spark, VIEW_SQL, {COUNTRY: gold})
 
 
 @dataclass
@@ -281,7 +274,7 @@ class SalesFlow:
             if VIEW in gold:
                 country = (self.spark.read.parquet(st.path(COUNTRY, out[COUNTRY])) if COUNTRY in out
                            else st.read(COUNTRY))
-                out[VIEW] = st.stage(VIEW, materialized_view(self.spark, country))
+                out[VIEW] = refresh_view(st, VIEW, VIEW_SQL, {COUNTRY: country}, publish=False)
             return out
 
         steps = [step for step, needed in ((do_dim1, DIM1 in gold), (do_dim2, DIM2 in gold),

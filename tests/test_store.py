@@ -91,3 +91,18 @@ def test_contact_quarantine_complete_is_silver_complement(spark):
     # Every first-seen row is either in silver or quarantined, never both.
     assert silver_ids <= first_ids and not (silver_ids & quarantined)
     assert first_ids - silver_ids <= quarantined
+
+
+def test_refresh_view_publishes_new_versions(spark):
+    from strata.sinks.views import refresh_view
+
+    store = TableStore.create(spark, run_folder(spark, "test-view"))
+    base = spark.createDataFrame([("US", 1.0), ("GB", 3.0)], "country string, total double")
+    sql = "SELECT country, total FROM totals WHERE total > 2"
+    v1 = refresh_view(store, "big_totals", sql, {"totals": base})
+    assert [r.country for r in store.read("big_totals").collect()] == ["GB"]
+    more = base.unionByName(spark.createDataFrame([("FR", 5.0)], "country string, total double"))
+    v2 = refresh_view(store, "big_totals", sql, {"totals": more})
+    assert v2 == v1 + 1
+    assert sorted(r.country for r in store.read("big_totals").collect()) == ["FR", "GB"]
+    assert "totals" not in [t.name for t in spark.catalog.listTables()]
