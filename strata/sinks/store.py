@@ -100,9 +100,16 @@ class TableStore:
             current[t] = (v, self.path(t, v))
 
     # -- data --------------------------------------------------------------
-    def read(self, table: str) -> DataFrame | None:
+    def read(self, table: str, version: int | None = None) -> DataFrame | None:
+        """The published version of ``table`` (or an earlier one by number); None if never published."""
         cur = self.current(table)
-        return None if cur is None else self.spark.read.parquet(cur[1])
+        if cur is None:
+            return None
+        if version is None:
+            return self.spark.read.parquet(cur[1])
+        if version > cur[0]:
+            raise LookupError(f"{table} version {version} is not published (current is {cur[0]})")
+        return self.spark.read.parquet(self.path(table, version))
 
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
               max_records_per_file: int | None = None) -> int:

@@ -22,6 +22,11 @@ def test_failed_write_keeps_previous_version(spark):
     assert [r.email for r in store.read("t").collect()] == ["a@b.co"]
     # A fresh reader of the same root agrees.
     assert TableStore(spark, store.root).current("t")[0] == 1
+    # The rejected attempt was staged as version 2 but can never be read.
+    import pytest
+    with pytest.raises(LookupError):
+        store.read("t", version=2)
+    assert store.read("t", version=1).count() == 1
 
 
 def test_sales_run_blocks_silver_and_gold(spark):
