@@ -36,6 +36,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[str, tuple[int, str]] | None = None
+        self._published: dict[str, set[int]] = {}
         self._staged: dict[str, int] = {}
 
     @classmethod
@@ -63,11 +64,13 @@ class TableStore:
         if self._current is None:
             try:
                 rows = (self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_published")
-                        .groupBy("table").agg({"version": "max"}).collect())
-                versions = {r[0]: r[1] for r in rows}
+                        .select("table", "version").distinct().collect())
             except AnalysisException:
-                versions = {}
-            self._current = {t: (v, self.path(t, v)) for t, v in versions.items()}
+                rows = []
+            self._published = {}
+            for t, v in rows:
+                self._published.setdefault(t, set()).add(v)
+            self._current = {t: (max(vs), self.path(t, max(vs))) for t, vs in self._published.items()}
         return self._current
 
     def current(self, table: str) -> tuple[int, str] | None:
@@ -98,6 +101,7 @@ class TableStore:
         current = self._load()
         for t, v in versions.items():
             current[t] = (v, self.path(t, v))
+            self._published.setdefault(t, set()).add(v)
 
     # -- data --------------------------------------------------------------
     def read(self, table: str, version: int | None = None) -> DataFrame | None:
@@ -107,8 +111,8 @@ class TableStore:
             return None
         if version is None:
             return self.spark.read.parquet(cur[1])
-        if version > cur[0]:
-            raise LookupError(f"{table} version {version} is not published (current is {cur[0]})")
+        if version not in self._published.get(table, set()):
+            raise LookupError(f"{table} version {version} was never published")
         return self.spark.read.parquet(self.path(table, version))
 
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
