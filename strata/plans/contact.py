@@ -10,8 +10,9 @@ Layers, in dependency order:
   are discarded, whatever they contain.
 * ``silver_customer_quarantine``: bronze rows with no phone, no status or
   an unknown status.
-* ``gold_customer_current``, ``gold_customer_history`` and
-  ``gold_customer_by_state``: refreshed from silver after each run.
+* ``gold_customer_current`` and ``gold_customer_history``: silver's new
+  rows appended after each run (silver holds one row per customer, so no
+  earlier row changes); ``gold_customer_by_state``: recomputed from silver.
 
 Bronze, silver and the quarantine are streaming tables: each run processes
 the rows appended since the last run and stops (``availableNow``). Bronze
@@ -126,6 +127,21 @@ def history_table(silver_df: DataFrame) -> DataFrame:
     return open_history_rows(silver_df, [KEY], "processed_timestamp", CONTACT_COLUMNS)
 
 
+def history_rows(silver_rows: DataFrame) -> DataFrame:
+    """Open history versions for silver rows that are already one per customer.
+
+    Silver keeps only the first row ever seen of each customer, so every
+    silver row is its customer's newest; this projection equals
+    :func:`history_table` and works on a stream of new silver rows.
+    """
+    return silver_rows.select(
+        *CONTACT_COLUMNS,
+        F.col("processed_timestamp").alias("effective_start_date"),
+        F.lit(None).cast("timestamp").alias("effective_end_date"),
+        F.lit(True).alias("is_current"),
+    )
+
+
 def state_report(silver_df: DataFrame) -> DataFrame:
     """Customers per state and status, NULL groups first."""
     return customers_by_state(silver_df)
@@ -220,6 +236,14 @@ class ContactFlow:
         return start_append(quarantine(stream, bad_for_silver(self.complete_quarantine), clock),
                             st.path(QUARANTINE, version), st.checkpoint(QUARANTINE, version))
 
+    def _gold_stream(self, silver_version: int, table: str, version: int, project) -> None:
+        """Append the projection of silver's new rows to ``table``."""
+        st = self.store
+        schema = T.StructType([*self._silver_schema().fields, T.StructField("batch_id", T.IntegerType())])
+        stream = self.spark.readStream.schema(schema).parquet(st.path(SILVER, silver_version))
+        await_all(start_append(project(stream.drop("batch_id")), st.path(table, version),
+                               st.checkpoint(table, version)))
+
     def _write_metrics(self, path: str, batch_id: int, run_number: int, obs, rules) -> None:
         rows_read, rows_kept = observed_totals(obs)
         rows = [(run_number, r, a, p, f, rows_read, rows_kept) for r, a, p, f in observed_metrics(obs, rules)]
@@ -271,15 +295,20 @@ class ContactFlow:
         await_all(*started)
         staged = {}
         if want & set(GOLD):
-            silver_df = self.spark.read.parquet(self.store.path(SILVER, streams[SILVER][0])).drop("batch_id")
-            gold = {
-                CURRENT: lambda: current_table(silver_df, self.clock),
-                HISTORY: lambda: history_table(silver_df),
-                BY_STATE: lambda: state_report(silver_df),
-            }
-            names = [t for t in gold if t in want]
-            versions = together(*[lambda t=t: self.store.stage(t, gold[t]()) for t in names])
-            staged = dict(zip(names, versions))
+            sv = streams[SILVER][0]
+            # Silver is append-only with one row per customer, so the current and
+            # history tables are fed incrementally from its new files; the state
+            # report is an aggregate and is recomputed.
+            steps = []
+            for t, project in ((CURRENT, lambda df: current_table(df, self.clock)), (HISTORY, history_rows)):
+                if t in want:
+                    v, new = self._version(t, full_refresh, None)
+                    streams[t] = (v, new)
+                    steps.append(lambda t=t, v=v, project=project: self._gold_stream(sv, t, v, project))
+            if BY_STATE in want:
+                silver_df = self.spark.read.parquet(self.store.path(SILVER, sv)).drop("batch_id")
+                steps.append(lambda: staged.update({BY_STATE: self.store.stage(BY_STATE, state_report(silver_df))}))
+            together(*steps)
         for t, (v, new) in streams.items():
             if new:
                 staged[t] = v
