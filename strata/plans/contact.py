@@ -10,9 +10,10 @@ Layers, in dependency order:
   are discarded, whatever they contain.
 * ``silver_customer_quarantine``: bronze rows with no phone, no status or
   an unknown status.
-* ``gold_customer_current`` and ``gold_customer_history``: silver's new
-  rows appended after each run (silver holds one row per customer, so no
-  earlier row changes); ``gold_customer_by_state``: recomputed from silver.
+* ``gold_customer_current`` and ``gold_customer_history``: each micro-batch's
+  new silver rows appended in the same batch (silver holds one row per
+  customer, so no earlier row changes); ``gold_customer_by_state``:
+  recomputed from silver after the streams.
 
 Bronze, silver and the quarantine are streaming tables: each run processes
 the rows appended since the last run and stops (``availableNow``). Bronze
@@ -40,7 +41,7 @@ from strata.session import run_folder
 from strata.sinks.store import TableStore
 from strata.sources.tables import split_table_path, stream_table
 from strata.streaming.dedup import first_seen_in_batch, init_state
-from strata.streaming.runs import await_all, run_batches, start_append, start_batches, together
+from strata.streaming.runs import await_all, run_batches, start_append, start_batches
 
 SOURCE = "contact_source"
 KEY = "customer_id"
@@ -210,8 +211,16 @@ class ContactFlow:
 
         run_batches(stream, handle, st.checkpoint(BRONZE, version))
 
-    def _silver_stream(self, bronze_version: int, version: int, run_number: int) -> StreamingQuery:
+    def _silver_stream(self, bronze_version: int, version: int, run_number: int,
+                       gold: dict | None = None) -> StreamingQuery:
+        """Start the silver stream; ``gold`` maps table -> (version, projection).
+
+        Each micro-batch's silver rows are written first, then read back and
+        projected into the gold tables under the same batch id, so a replayed
+        batch rewrites exactly its own files everywhere.
+        """
         st = self.store
+        gold = gold or {}
         out = st.path(SILVER, version)
         state = st.aux("silver_first_seen", version)
         metrics_path = st.aux("silver_metrics", version)
@@ -225,6 +234,9 @@ class ContactFlow:
             kept, obs = apply_rules(stamped, SILVER_RULES, f"contact_silver_{batch_id}")
             kept.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
             self._write_metrics(metrics_path, batch_id, run_number, obs, SILVER_RULES)
+            written = self.spark.read.parquet(f"{out}/batch_id={batch_id}")
+            for table, (gv, project) in gold.items():
+                project(written).write.mode("overwrite").parquet(f"{st.path(table, gv)}/batch_id={batch_id}")
 
         init_state(self.spark, state, T.StructType(self._silver_schema().fields[:-1]))
         return start_batches(stream, handle, st.checkpoint(SILVER, version))
@@ -236,14 +248,6 @@ class ContactFlow:
         return start_append(quarantine(stream, bad_for_silver(self.complete_quarantine), clock),
                             st.path(QUARANTINE, version), st.checkpoint(QUARANTINE, version))
 
-    def _gold_stream(self, silver_version: int, table: str, version: int, project) -> None:
-        """Append the projection of silver's new rows to ``table``."""
-        st = self.store
-        schema = T.StructType([*self._silver_schema().fields, T.StructField("batch_id", T.IntegerType())])
-        stream = self.spark.readStream.schema(schema).parquet(st.path(SILVER, silver_version))
-        await_all(start_append(project(stream.drop("batch_id")), st.path(table, version),
-                               st.checkpoint(table, version)))
-
     def _write_metrics(self, path: str, batch_id: int, run_number: int, obs, rules) -> None:
         rows_read, rows_kept = observed_totals(obs)
         rows = [(run_number, r, a, p, f, rows_read, rows_kept) for r, a, p, f in observed_metrics(obs, rules)]
@@ -282,11 +286,18 @@ class ContactFlow:
         bv, bnew = self._version(BRONZE, full_refresh, None)
         self._bronze_stream(bv, run.run_number)
         streams[BRONZE] = (bv, bnew)
-        # Silver and the quarantine both read bronze only, so they run side by side.
+        # Silver (with the gold tables it feeds) and the quarantine both read
+        # bronze only, so they run side by side.
+        feeds = {}
+        for t, project in ((CURRENT, lambda df: current_table(df, self.clock)), (HISTORY, history_rows)):
+            if t in want:
+                v, new = self._version(t, full_refresh, None)
+                streams[t] = (v, new)
+                feeds[t] = (v, project)
         started = []
         if SILVER in want:
             sv, snew = self._version(SILVER, full_refresh, None)
-            started.append(self._silver_stream(bv, sv, run.run_number))
+            started.append(self._silver_stream(bv, sv, run.run_number, feeds))
             streams[SILVER] = (sv, snew)
         if QUARANTINE in want:
             qv, qnew = self._version(QUARANTINE, full_refresh, None)
@@ -294,21 +305,10 @@ class ContactFlow:
             streams[QUARANTINE] = (qv, qnew)
         await_all(*started)
         staged = {}
-        if want & set(GOLD):
-            sv = streams[SILVER][0]
-            # Silver is append-only with one row per customer, so the current and
-            # history tables are fed incrementally from its new files; the state
-            # report is an aggregate and is recomputed.
-            steps = []
-            for t, project in ((CURRENT, lambda df: current_table(df, self.clock)), (HISTORY, history_rows)):
-                if t in want:
-                    v, new = self._version(t, full_refresh, None)
-                    streams[t] = (v, new)
-                    steps.append(lambda t=t, v=v, project=project: self._gold_stream(sv, t, v, project))
-            if BY_STATE in want:
-                silver_df = self.spark.read.parquet(self.store.path(SILVER, sv)).drop("batch_id")
-                steps.append(lambda: staged.update({BY_STATE: self.store.stage(BY_STATE, state_report(silver_df))}))
-            together(*steps)
+        if BY_STATE in want:
+            # An aggregate over all of silver, so it is recomputed.
+            silver_df = self.spark.read.parquet(self.store.path(SILVER, streams[SILVER][0])).drop("batch_id")
+            staged[BY_STATE] = self.store.stage(BY_STATE, state_report(silver_df))
         for t, (v, new) in streams.items():
             if new:
                 staged[t] = v
