@@ -286,6 +286,13 @@ class SalesFlow:
                 report.published[t] = True
         return report
 
+    def rule_history(self) -> DataFrame:
+        """Per-rule counts recorded by every run against this store, oldest first."""
+        schema = ("table string, rule string, action string, passed bigint, failed bigint, "
+                  "recorded_at timestamp")
+        return (self.spark.read.schema(schema).json(f"{self.store.root}/_rule_metrics")
+                .orderBy("recorded_at", "table", "rule"))
+
     def layer_counts(self) -> DataFrame:
         """``(layer, row_count)`` of each layer's published version; 0 if none."""
         parts = []

@@ -111,3 +111,18 @@ def test_refresh_view_publishes_new_versions(spark):
     assert v2 == v1 + 1
     assert sorted(r.country for r in store.read("big_totals").collect()) == ["FR", "GB"]
     assert "totals" not in [t.name for t in spark.catalog.listTables()]
+
+
+def test_rule_counts_are_recorded_per_run(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    store = TableStore.create(spark, run_folder(spark, "test-sales"))
+    flow = SalesFlow(spark, store, source_path(folder))
+    flow.run()
+    flow.run(select={"bronze_customer"})
+    hist = flow.rule_history().collect()
+    bronze = [r for r in hist if r.table == "bronze_customer"]
+    silver = [r for r in hist if r.table == "silver_customer"]
+    assert len(bronze) == 4 and len(silver) == 4
+    total = spark.read.parquet(source_path(folder)).count()
+    assert all(r.passed + r.failed == total for r in bronze)
+    assert any(r.rule == "valid_email_format" and r.failed > 0 for r in silver)
