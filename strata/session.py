@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+    """The folder that every machine of the cluster can read and write.
 
-    When the setting is unset (a local session), a fresh temporary folder is
-    created and set, so that later calls in the same session agree.
+    It is the one named by ``spark.checkpoint.dir``, or else the one given to
+    ``SparkContext.setCheckpointDir``. Without either there is no folder that
+    executors and driver are known to share, so the call fails.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = tempfile.mkdtemp(prefix="strata-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder that the whole cluster shares before starting the session")
     return folder.rstrip("/")
 
 
