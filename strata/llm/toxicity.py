@@ -23,6 +23,8 @@ from strata.operators.joins import broadcast_if_small
 
 #: The model is fitted on at most about this many labelled texts and text bytes, picked by the hash of the text.
 TRAINING_TEXTS, TRAINING_BYTES = 20_000, 64_000_000
+#: Text bytes whose words are held at once while fitting.
+FIT_BYTES = 2_000_000
 #: Words are also seen by their first bytes, which gives inflected forms of one stem something in common.
 STEMS = (3, 4, 5, 6, 8)
 #: A document is called toxic from this score on.
@@ -93,34 +95,34 @@ def read_bags(texts: pa.Array, feature: np.ndarray) -> Bags:
 
 def choose_features(texts: list[pa.Array], toxic: np.ndarray) -> np.ndarray:
     """Words and stems that are common in toxic texts and rare in others."""
-    per_text, at = [], 0
+    bad, at = [], 0
     for part in texts:
-        hashes, text, _, _ = _features(part)
-        hashes, text = hashes.reshape(-1), np.tile(text, len(STEMS) + 1)
-        pair = hashes * np.uint64(0x9E3779B97F4A7C15) + text.astype(np.uint64)
-        once = np.unique(pair, return_index=True)[1]
-        once = once[hashes[once] != 0]
-        bad = toxic[at + text[once]]
-        per_text.append([np.unique(hashes[once][bad == kind], return_counts=True) for kind in (True, False)])
+        bad.append(_per_text(part.filter(pa.array(toxic[at:at + len(part)]))))
         at += len(part)
-    feature, counts = _summed([x[0] for x in per_text])
+    feature, where = np.unique(np.concatenate([x[0] for x in bad]), return_inverse=True)
+    counts = np.bincount(where, np.concatenate([x[1] for x in bad]), len(feature))
     feature, counts = feature[counts >= LEAST_TEXTS], counts[counts >= LEAST_TEXTS]
-    others = np.zeros(len(feature))
-    for names, n in (x[1] for x in per_text):
-        at, which = _among(names, feature)
-        others[which] += n[at]
+    others, at = np.zeros(len(feature)), 0
+    for part in texts:
+        names, n = _per_text(part.filter(pa.array(~toxic[at:at + len(part)])))
+        found, which = _among(names, feature)
+        others[which] += n[found]
+        at += len(part)
     lift = counts / max(1, toxic.sum()) / ((others + 0.5) / max(1, (~toxic).sum()))
     return feature[lift >= LEAST_LIFT]
 
 
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    names, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    return names, np.bincount(where, np.concatenate([p[1] for p in parts]), len(names))
+def _per_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every word and stem in ``texts``, and how many texts have it."""
+    hashes, text, _, _ = _features(texts)
+    hashes, text = hashes.reshape(-1), np.tile(text, len(STEMS) + 1)
+    once = np.unique(hashes * np.uint64(0x9E3779B97F4A7C15) + text.astype(np.uint64), return_index=True)[1]
+    return np.unique(hashes[once][hashes[once] != 0], return_counts=True)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 400, rate: float = 0.05, shrink: float = 2e-6) -> Model:
+def fit(texts: pa.ChunkedArray, toxic: np.ndarray, steps: int = 400, rate: float = 0.05, shrink: float = 2e-6) -> Model:
     """Train the sentence model from document labels by gradient descent (Adam) on the noisy-or likelihood."""
-    parts = [b.column(0) for b in by_size(pa.RecordBatch.from_arrays([texts], ["text"]))]
+    parts = [part.column(0) for chunk in texts.chunks for part in by_size(pa.RecordBatch.from_arrays([chunk], ["text"]), FIT_BYTES)]
     if not toxic.any() or toxic.all():
         return Model(np.zeros(0, np.uint64), np.zeros(0), 30.0 if len(toxic) and toxic.all() else -30.0)
     feature = choose_features(parts, toxic)
@@ -179,10 +181,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
             .join(broadcast_if_small(known), "doc_id").withColumn("pick", F.pmod(F.xxhash64("text"), F.lit(1_000_000))))
     n, size = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     part = min(1.0, TRAINING_TEXTS / max(1, n), TRAINING_BYTES / max(1, size or 0))
-    picked = rows.where(F.col("pick") < part * 1_000_000).groupBy("text").agg((F.avg("toxic") >= 0.5).alias("toxic")).toArrow()
-    picked = picked.sort_by("text").combine_chunks()
-    texts = picked.column("text").combine_chunks() if picked.num_rows else pa.array([], pa.string())
-    return fit(texts if isinstance(texts, pa.Array) else texts.chunk(0), picked.column("toxic").to_numpy().astype(bool))
+    picked = (rows.where(F.col("pick") < part * 1_000_000).groupBy("text").agg((F.avg("toxic") >= 0.5).alias("toxic"))
+              .orderBy("text").toArrow())
+    return fit(picked.column("text"), picked.column("toxic").to_numpy().astype(bool))
 
 
 def score(docs: DataFrame, model: Model, keep: list[str], text: str = "text") -> DataFrame:

@@ -24,7 +24,7 @@ def corpus(n, seed=1):
 
 def test_held_out_texts_are_told_apart_and_the_sentence_is_found():
     train, test = corpus(1500), corpus(500, seed=2)
-    model = x.fit(pa.array([t for _, t in train]), np.array([i % 5 == 0 for i, _ in train]))
+    model = x.fit(pa.chunked_array([[t for _, t in train]]), np.array([i % 5 == 0 for i, _ in train]))
     score, sentences = (a.to_pylist() for a in x.score_texts(pa.array([t for _, t in test]), model))
     right = sum((s >= x.TOXIC_FROM) == (i % 5 == 0) for (i, _), s in zip(test, score, strict=True))
     assert right >= 490
