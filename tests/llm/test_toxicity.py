@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import toxicity as x
 
@@ -45,7 +46,7 @@ def test_spark_scores_equal_local_scores_and_odd_rows_score_zero(spark):
     assert [got[t] for _, t in rows[:300]] == pytest.approx(local)
     kept = x.drop_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.where("text is null or text = ''").count() == 2
-    assert kept.where(docs.text.contains(STEM)).count() < 10
+    assert kept.where(F.col("text").contains(STEM)).count() < 10
 
 
 def test_without_labels_nothing_is_toxic(spark):
