@@ -15,12 +15,14 @@ reached at once, and a memory-mapped file gives it without copying.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,9 @@ SEQUENCE, SEQUENCES_IN_BATCH = 2048, 256
 END_ID = 0
 #: Text bytes that are encoded at once.
 ENCODE_BYTES = 1_000_000
+#: Pieces whose ids are remembered at most.
+MOST_PIECES = 1_000_000
+_WIDE_SPACE, _INNER_SPACE = re.compile(r"\s "), re.compile(r"(?<=\S) ")
 _STARTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("at", pa.int32())]))
 
 
@@ -60,12 +65,62 @@ class TokenFile:
         return tuple(batch.column(c)[k % self._in_batch].values for c in ("tokens", "mask"))
 
 
+class Encoder:
+    """Encodes texts with a definition for the tokenizers library, closing each with an end id.
+
+    Byte-level tokenizers cut a text before every space that follows a
+    character other than white space, and encode the pieces by themselves. For
+    them, each different piece is encoded once and its ids are looked up from
+    then on. Others get whole texts.
+    """
+
+    def __init__(self, definition: str, end_id: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is just text
+        self.type = pa.uint16() if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else pa.uint32()
+        parts = json.loads(definition)
+        cutter = parts.get("pre_tokenizer") or {}
+        self.by_piece = (parts["model"]["type"] == "BPE" and not parts.get("normalizer") and cutter.get("type") == "ByteLevel"
+                         and not cutter.get("add_prefix_space") and cutter.get("use_regex", True))
+        self.end = np.array([end_id], self.type.to_pandas_dtype())
+        self._forget()
+
+    def _forget(self) -> None:
+        """Pieces by number, their ids one after another, and where each begins. Piece 0 is the end id."""
+        self.number: dict[str | tuple[str], int] = {}
+        self.ids, self.begins = self.end, np.array([0, 1])
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.array([len(x) for x in found], np.int64)
+        return np.fromiter(chain.from_iterable(found), self.end.dtype, sizes.sum()), sizes
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        if not self.by_piece:
+            ids, sizes = self._encode(texts)
+            return np.insert(ids, np.cumsum(sizes), self.end[0]), sizes + 1
+        cut = [_INNER_SPACE.split(t) if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
+        for pieces in cut:
+            pieces[0] = (pieces[0],)  # the only one without a space before it
+        new = list({p for pieces in cut for p in pieces} - self.number.keys())
+        if len(self.number) + len(new) > MOST_PIECES:
+            self._forget()
+            new = list({p for pieces in cut for p in pieces})
+        ids, sizes = self._encode([p[0] if isinstance(p, tuple) else " " + p for p in new])
+        self.number.update(zip(new, range(len(self.begins) - 1, len(self.begins) - 1 + len(new))))
+        self.ids, self.begins = np.append(self.ids, ids), np.append(self.begins, self.begins[-1] + np.cumsum(sizes))
+        which = np.fromiter(chain.from_iterable(chain(map(self.number.__getitem__, pieces), (0,)) for pieces in cut), np.int64)
+        size = self.begins[which + 1] - self.begins[which]
+        ends = np.cumsum(size)
+        of_text = np.diff(np.append(0, ends[np.cumsum([len(pieces) + 1 for pieces in cut]) - 1])) if cut else ends
+        return self.ids[np.arange(ends[-1] if cut else 0) + np.repeat(self.begins[which] - ends + size, size)], of_text
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # a special token's name in a text is just text
-    return tokenizer
+def _encoder(definition: str, end_id: int) -> Encoder:
+    return Encoder(definition, end_id)
 
 
 class _Writer:
@@ -79,8 +134,8 @@ class _Writer:
         self.file = pa.ipc.new_file(self.sink, self.schema)
         self.ids, self.starts, self.waiting, self.written = [], deque(), 0, 0
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        self.starts.append((doc_id, self.waiting))
+    def add(self, doc_ids: list[int | None], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.starts.extend(zip(doc_ids, (self.waiting + np.cumsum(sizes) - sizes).tolist(), strict=True))
         self.ids.append(ids)
         self.waiting += len(ids)
         if self.waiting >= self.length * SEQUENCES_IN_BATCH:
@@ -125,18 +180,14 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, length: int = SEQ
     with open(tokenizer, encoding="utf-8") as f:
         definition = f.read()
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    id_type = pa.uint16() if max(_tokenizer(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else pa.uint32()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _tokenizer(shared.value).encode_batch_fast, np.array([end_id], id_type.to_pandas_dtype())
-        writer = None
+        encoder, writer = _encoder(shared.value, end_id), None
         for batch in batches:
             for part in by_size(batch, ENCODE_BYTES):
                 if writer is None:
-                    writer = _Writer(uri := new_file(folder, ".arrow"), id_type, length)
-                found = encode(part.column(1).to_pylist(), add_special_tokens=False)
-                for doc_id, text in zip(part.column(0).to_pylist(), found, strict=True):
-                    writer.add(doc_id, np.append(np.array(text.ids, end.dtype), end))
+                    writer = _Writer(uri := new_file(folder, ".arrow"), encoder.type, length)
+                writer.add(part.column(0).to_pylist(), *encoder(part.column(1).to_pylist()))
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()), "uri": [uri], "ids": [writer.written]})

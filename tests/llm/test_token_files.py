@@ -47,3 +47,19 @@ def test_round_trip(spark, monkeypatch):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert t.documents_as_tokens(docs, TOKENIZER).count() == 0
+
+
+def test_pieces_encode_like_whole_texts(monkeypatch):
+    monkeypatch.setattr(t, "MOST_PIECES", 300)
+    with open(TOKENIZER, encoding="utf-8") as f:
+        pieces, whole = t.Encoder(f.read(), 0), None
+        f.seek(0)
+        whole = t.Encoder(f.read(), 0)
+    whole.by_piece = False
+    rnd = random.Random(8)
+    parts = [" ", " ", " ", "  ", "\n", "\t", "\u3000", "\x1c", "\x85", "the", "don't", "'s", "it's", "42", "é", "日本", "...", "!", "<|endoftext|>", "\r\n"]
+    for _ in range(40):
+        texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 40))) for _ in range(60)]
+        a, b = pieces(texts), whole(texts)
+        assert a[0].tolist() == b[0].tolist() and a[1].tolist() == b[1].tolist()
+    assert pieces.by_piece
