@@ -40,7 +40,7 @@ SEQUENCE, SEQUENCES_IN_BATCH = 2048, 256
 END_ID = 0
 #: Text bytes that are encoded at once.
 ENCODE_BYTES = 1_000_000
-#: Pieces whose ids are remembered at most.
+#: The ids of more pieces than this are forgotten before the next texts.
 MOST_PIECES = 1_000_000
 _WIDE_SPACE, _INNER_SPACE = re.compile(r"\s "), re.compile(r"(?<=\S) ")
 _STARTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("at", pa.int32())]))
@@ -65,6 +65,18 @@ class TokenFile:
         return tuple(batch.column(c)[k % self._in_batch].values for c in ("tokens", "mask"))
 
 
+class _Numbers(dict):
+    """Gives each new key the next number and notes it in ``new``."""
+
+    def __init__(self) -> None:
+        self.new: list[str | tuple[str]] = []
+
+    def __missing__(self, key: str | tuple[str]) -> int:
+        self.new.append(key)
+        self[key] = number = len(self) + 1
+        return number
+
+
 class Encoder:
     """Encodes texts with a definition for the tokenizers library, closing each with an end id.
 
@@ -88,7 +100,7 @@ class Encoder:
 
     def _forget(self) -> None:
         """Pieces by number, their ids one after another, and where each begins. Piece 0 is the end id."""
-        self.number: dict[str | tuple[str], int] = {}
+        self.number = _Numbers()
         self.ids, self.begins = self.end, np.array([0, 1])
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,14 +116,12 @@ class Encoder:
         cut = [_INNER_SPACE.split(t) if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
         for pieces in cut:
             pieces[0] = (pieces[0],)  # the only one without a space before it
-        new = list({p for pieces in cut for p in pieces} - self.number.keys())
-        if len(self.number) + len(new) > MOST_PIECES:
+        if len(self.number) > MOST_PIECES:
             self._forget()
-            new = list({p for pieces in cut for p in pieces})
-        ids, sizes = self._encode([p[0] if isinstance(p, tuple) else " " + p for p in new])
-        self.number.update(zip(new, range(len(self.begins) - 1, len(self.begins) - 1 + len(new))))
-        self.ids, self.begins = np.append(self.ids, ids), np.append(self.begins, self.begins[-1] + np.cumsum(sizes))
         which = np.fromiter(chain.from_iterable(chain(map(self.number.__getitem__, pieces), (0,)) for pieces in cut), np.int64)
+        ids, sizes = self._encode([p[0] if isinstance(p, tuple) else " " + p for p in self.number.new])
+        self.number.new.clear()
+        self.ids, self.begins = np.append(self.ids, ids), np.append(self.begins, self.begins[-1] + np.cumsum(sizes))
         size = self.begins[which + 1] - self.begins[which]
         ends = np.cumsum(size)
         of_text = np.diff(np.append(0, ends[np.cumsum([len(pieces) + 1 for pieces in cut]) - 1])) if cut else ends
