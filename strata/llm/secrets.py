@@ -112,6 +112,7 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_secrets(docs, f"{Scratch(spark, 'secrets').folder}/ledger", ["doc_id"])
     base = [r.name for r in (ASSIGN, ACCESS, HEX)]
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["past"])), ",")
+    n = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        "doc_id", *map(n, base),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

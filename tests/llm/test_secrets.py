@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -43,3 +44,14 @@ def test_places_agree_with_python_and_texts_are_scanned_once(spark):
     assert spark.read.parquet(ledger).count() == after.count()
     newer = s.find_secrets(docs, ledger, ["doc_id"], (s.HEX._replace(version=2),))
     assert {x.kind for r in newer.collect() for x in r.spans} == {"hex"}
+
+
+def test_report_of_a_first_run(spark, tmp_path):
+    docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in s.secret_scan(spark, str(tmp_path)).collect()}
+    for i, t in enumerate(texts()):
+        found = by_hand(t)
+        listed = ",".join(f"{k}:{a}:{b}" for k, a, b in found)
+        assert [got[i][f"n_{k}"] for k in ("assign", "access", "hex")] == [sum(f[0] == k for f in found) for k in ("assign", "access", "hex")]
+        assert got[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and got[i].spans == listed
