@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
 from strata.operators.joins import broadcast_if_small
-from strata.session import run_folder
+from strata.sinks.scratch import Scratch
 
 START = "effective_start_date"
 # Start of the sentinel row placed after every real version of a key.
@@ -89,9 +89,7 @@ def _stored(df: DataFrame, store: bool) -> DataFrame:
     """
     if not store:
         return df
-    path = run_folder(df.sparkSession, "history-stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return Scratch(df.sparkSession, "history-stage").save(df, "rows")
 
 
 def build_scd2(log: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequence[str],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.change_feed import feed_rows
+from strata.operators.joins import broadcast_if_small
 from strata.operators.scd import apply_scd1, build_scd2
 from strata.plans import sales
 
@@ -31,6 +32,7 @@ def snapshot_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     pairs = (dates.withColumn("from_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
              .filter(F.col("from_date").isNotNull())
              .select(F.col("snapshot_date").alias("to_date"), "from_date"))
+    pairs = broadcast_if_small(pairs)  # else all exports would meet in as many tasks as there are dates
     old = snaps.join(pairs, snaps.snapshot_date == pairs.from_date).select("to_date", *SNAPSHOT_COLUMNS)
     new = snaps.join(pairs, snaps.snapshot_date == pairs.to_date).select("to_date", *SNAPSHOT_COLUMNS)
     return feed_rows(old, new, ["customer_id"], join_keys=["to_date", "customer_id"])

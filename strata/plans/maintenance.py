@@ -58,8 +58,7 @@ def csv_write(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run_folder(spark, 'layout')}/sales_csv"
     src = spark.read.parquet(sales.source_path(folder))
     layout.csv_write(src, out)
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-            .schema(src.schema).csv(out))
+    return layout.csv_read(spark, out, src.schema)
 
 
 def schema_merge_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,5 +78,5 @@ def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run_folder(spark, 'layout')}/gold_country_sales"
     return layout.materialize_table(
         spark, sales.sales_country_sales(spark, folder), "gold_country_sales", out,
-        comment="Gold layer - country-level sales aggregation",
+        comment="Customers and their sales amounts by country, one row each",
         properties={"quality": "gold"})

@@ -11,6 +11,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def partitioned_write(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> None:
@@ -114,9 +115,21 @@ def compact(spark: SparkSession, source: str, target: str, max_records_per_file:
     return spark.read.parquet(target)
 
 
+_CSV = {"header": True, "escape": '"', "nullValue": "\\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def csv_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with a header line; quotes inside fields are doubled."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """CSV with a header line that :func:`csv_read` reads back without any change.
+
+    Quotes inside fields are doubled, spaces and microseconds are kept, and
+    NULL is written as ``\\N``, which tells it from an empty string.
+    """
+    df.write.mode(mode).options(**_CSV, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
+def csv_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what :func:`csv_write` wrote."""
+    return spark.read.options(**_CSV, multiLine=True).schema(schema).csv(path)
 
 
 def schema_merge_append(df: DataFrame, path: str) -> None:
@@ -131,13 +144,23 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
 
 def materialize_table(spark: SparkSession, df: DataFrame, name: str, path: str, comment: str = "",
                       properties: dict[str, str] | None = None) -> DataFrame:
-    """Store ``df`` at ``path`` and register it as table ``name`` with a comment and properties."""
-    df.write.mode("overwrite").parquet(path)
-    props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
+    """Store ``df`` at the new ``path`` and register it as table ``name`` with a comment and properties.
+
+    An earlier table of this function with that name is replaced once the new
+    data is complete, and its files stay. Any other table is left alone: the
+    call fails.
+    """
+    if spark.catalog.tableExists(name):
+        made = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        if made.get("made_by") != "strata":
+            raise ValueError(f"table {name} exists and was not made by this function")
+    df.write.parquet(path)
+    quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    props = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in ({"made_by": "strata"} | (properties or {})).items())
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} USING parquet LOCATION '{path}'"
-        + (f" COMMENT '{comment}'" if comment else "")
-        + (f" TBLPROPERTIES ({props})" if props else "")
+        + (f" COMMENT {quoted(comment)}" if comment else "")
+        + f" TBLPROPERTIES ({props})"
     )
     return spark.table(name)

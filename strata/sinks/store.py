@@ -28,6 +28,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("note", T.StringType(), True),
 ])
 
+BEGUN_SCHEMA = T.StructType([T.StructField("version", T.IntegerType())])
+
 
 class TableStore:
     """Versioned Parquet tables with an append-only publish log."""
@@ -65,7 +67,9 @@ class TableStore:
             try:
                 rows = (self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_published")
                         .select("table", "version").distinct().collect())
-            except AnalysisException:
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._published = {}
             for t, v in rows:
@@ -79,10 +83,21 @@ class TableStore:
 
     def next_version(self, table: str) -> int:
         cur = self.current(table)
-        base = max(cur[0] if cur else 0, self._staged.get(table, 0))
+        base = max(cur[0] if cur else 0, self._staged.get(table, 0), self._begun(table))
         self._staged[table] = base + 1
+        self.spark.createDataFrame([(base + 1,)], BEGUN_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_begun/{table}")
         return base + 1
 
+    def _begun(self, table: str) -> int:
+        """The highest version number ever given out, so that nothing an interrupted run left is used again."""
+        try:
+            begun = self.spark.read.schema(BEGUN_SCHEMA).json(f"{self.root}/_begun/{table}")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0
+        return begun.agg({"version": "max"}).first()[0] or 0
+
     def publish(self, table: str, version: int, note: str = "") -> None:
         self.publish_all({table: version}, note)
 

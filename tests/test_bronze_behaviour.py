@@ -1,4 +1,4 @@
-"""Bronze behaviour on five hand-made sales rows (names and addresses are made up for the test)."""
+"""Bronze behaviour on hand-made sales rows: padded keys, empty strings, odd characters (names and addresses are made up for the test)."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +10,12 @@ from strata.session import run_folder
 from strata.sinks import layout
 
 ROWS = [
-    ("K100", "Ada Brook", "ada@example.com", "US", "Denver", "1 Elm Row", 120.5, 3),
-    ("K200", "Bo Chen", "bo@example.com", "GB", "Leeds", "2 Oak Lane", 75.25, 1),
-    ("K300", "Cy Dorn", "cy@example.com", "CA", "Halifax", "3 Pine Way", 980.0, 12),
-    (None, "No Key", "nokey@example.com", "US", "Austin", "4 Ash Court", 10.0, 2),
-    ("K500", "Di Evans", "di@example.com", None, "Perth", "5 Fir Road", 300.0, 4),
+    ("C7 ", "  Željka\tNovak", "z.novak@example.net", "de", "", "Ring 4, \"Hof\"", -2.75, 0),
+    ("C8", None, "", "FR", "Lyon ", None, None, 7),
+    ("C7", "Željka Novak", None, None, "Köln", "a\nb", 19.999, None),
+    (" ", "", "x|y@@example.net", "", None, "", 0.0, -1),
+    (None, "Œuvre", None, "ZZ", "Nice", "\\", 1e12, 2),
+    (None, None, None, None, None, None, None, None),
 ]
 
 
@@ -26,7 +27,7 @@ def records(spark):
 def test_csv_round_trip_keeps_rows_and_types(spark, records):
     path = f"{run_folder(spark, 'test-bronze')}/csv"
     layout.csv_write(records, path)
-    back = spark.read.option("header", True).schema(sales.SALES_RECORD).csv(path)
+    back = layout.csv_read(spark, path, sales.SALES_RECORD)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(ROWS, key=repr)
 
 
@@ -49,4 +50,4 @@ def test_audit_columns_and_rules(records):
 
 def test_null_detection(records):
     counts = {r.column_name: r.null_count for r in null_counts(records).collect()}
-    assert counts["customer_id"] == 1 and counts["country"] == 1 and counts["email"] == 0
+    assert counts["customer_id"] == 2 and counts["country"] == 2 and counts["email"] == 3

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from strata.operators.change_feed import CHANGE_TYPE, apply_feed, snapshot_diff
@@ -61,9 +63,34 @@ def test_csv_round_trip(spark):
     folder = os.path.join(data_dir(), "sf0.001")
     src = spark.read.parquet(f"{folder}/sales_records.parquet")
     got = maintenance.csv_write(spark, folder)
-    assert got.count() == src.count()
-    assert _sorted(got.select("record_id", "sales_amount", "quantity")) == \
-        _sorted(src.select("record_id", "sales_amount", "quantity"))
+    assert src.exceptAll(got).isEmpty() and got.exceptAll(src).isEmpty()
+
+
+def test_stored_table_replaces_only_its_own(spark):
+    from strata.session import run_folder
+    from strata.sinks.layout import materialize_table
+
+    folder = run_folder(spark, "test-table")
+    for k in (1, 2):
+        got = materialize_table(spark, spark.range(k), "own_table", f"{folder}/{k}", "it's \\ here", {"quality": "gold"})
+        assert got.count() == k
+    told = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES own_table").collect()}
+    assert told["quality"] == "gold" and spark.catalog.getTable("own_table").description == "it's \\ here"
+    spark.sql(f"CREATE TABLE not_ours USING parquet LOCATION '{folder}/1'")
+    with pytest.raises(ValueError, match="not made"):
+        materialize_table(spark, spark.range(1), "not_ours", f"{folder}/3")
+    assert spark.table("not_ours").count() == 1
+    spark.sql("DROP TABLE own_table")
+    spark.sql("DROP TABLE not_ours")
+
+
+def test_a_version_number_is_given_out_once(spark):
+    from strata.session import run_folder
+    from strata.sinks.store import TableStore
+
+    root = run_folder(spark, "test-numbers")
+    TableStore.create(spark, root).next_version("t")  # an interrupted run publishes nothing
+    assert TableStore(spark, root).next_version("t") == 2
 
 
 def test_changes_between_table_versions(spark):
