@@ -40,6 +40,8 @@ SEQUENCE, SEQUENCES_IN_BATCH = 2048, 256
 END_ID = 0
 #: Text bytes that are encoded at once.
 ENCODE_BYTES = 1_000_000
+#: New pieces that are encoded as one text.
+JOINED_PIECES = 5_000
 #: The ids of more pieces than this are forgotten before the next texts.
 MOST_PIECES = 1_000_000
 _WIDE_SPACE, _INNER_SPACE = re.compile(r"\s "), re.compile(r"(?<=\S) ")
@@ -96,18 +98,43 @@ class Encoder:
         self.by_piece = (parts["model"]["type"] == "BPE" and not parts.get("normalizer") and cutter.get("type") == "ByteLevel"
                          and not cutter.get("add_prefix_space") and cutter.get("use_regex", True))
         self.end = np.array([end_id], self.type.to_pandas_dtype())
+        self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # byte-level names have one character a byte
+        for name, k in self.tokenizer.get_vocab().items() if self.by_piece else ():
+            self.bytes[k] = len(name)
         self._forget()
 
     def _forget(self) -> None:
-        """Pieces by number, their ids one after another, and where each begins. Piece 0 is the end id."""
+        """Pieces by number, the ids of all, and where each piece's begin and how many it has. Piece 0 is the end id."""
         self.number = _Numbers()
-        self.ids, self.begins = self.end, np.array([0, 1])
+        self.ids, self.begins, self.sizes = self.end, np.array([0]), np.array([1])
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.array([len(x) for x in found], np.int64)
         return np.fromiter(chain.from_iterable(found), self.end.dtype, sizes.sum()), sizes
 
+    def _encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode``, for pieces that may follow each other in a text. The bytes behind each id tell where a piece ends."""
+        ids, _ = self._encode(["".join(pieces[k:k + JOINED_PIECES]) for k in range(0, len(pieces), JOINED_PIECES)])
+        reached, ends = np.cumsum(self.bytes[ids]), np.cumsum([len(p.encode()) for p in pieces])
+        last = np.searchsorted(reached, ends)
+        if last[-1] != len(ids) - 1 or (reached[last] != ends).any():
+            return self._encode(pieces)  # an id stands for other bytes than its name says
+        return ids, np.diff(last, prepend=-1)
+
+    def _learn(self) -> None:
+        """Encode the new pieces. All that begin with a space and end with none are joined, the rest encoded by themselves."""
+        new = [p[0] if isinstance(p, tuple) else " " + p for p in self.number.new]
+        self.number.new.clear()
+        joined = np.array([p[:1] == " " and not p[-1].isspace() for p in new], bool)
+        sizes, begins = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
+        for chosen, encode in ((np.flatnonzero(joined), self._encode_joined), (np.flatnonzero(~joined), self._encode)):
+            if len(chosen):
+                ids, sizes[chosen] = encode([new[k] for k in chosen])
+                begins[chosen] = len(self.ids) + np.cumsum(sizes[chosen]) - sizes[chosen]
+                self.ids = np.append(self.ids, ids)
+        self.begins, self.sizes = np.append(self.begins, begins), np.append(self.sizes, sizes)
+
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
         if not self.by_piece:
@@ -119,10 +146,8 @@ class Encoder:
         if len(self.number) > MOST_PIECES:
             self._forget()
         which = np.fromiter(chain.from_iterable(chain(map(self.number.__getitem__, pieces), (0,)) for pieces in cut), np.int64)
-        ids, sizes = self._encode([p[0] if isinstance(p, tuple) else " " + p for p in self.number.new])
-        self.number.new.clear()
-        self.ids, self.begins = np.append(self.ids, ids), np.append(self.begins, self.begins[-1] + np.cumsum(sizes))
-        size = self.begins[which + 1] - self.begins[which]
+        self._learn()
+        size = self.sizes[which]
         ends = np.cumsum(size)
         of_text = np.diff(np.append(0, ends[np.cumsum([len(pieces) + 1 for pieces in cut]) - 1])) if cut else ends
         return self.ids[np.arange(ends[-1] if cut else 0) + np.repeat(self.begins[which] - ends + size, size)], of_text
