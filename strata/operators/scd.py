@@ -21,6 +21,8 @@ table and an equi-join.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -155,8 +157,12 @@ def apply_scd2(new_changes: DataFrame, keys: Sequence[str], sequence: str, track
     """Apply a batch of changes; return ``(new_log, new_history)``.
 
     Only keys touched by the batch are rebuilt (from the whole retained log);
-    other keys keep their versions unchanged.
+    other keys keep their versions unchanged. Changes that the log already
+    holds are left out, so applying a batch again adds nothing.
     """
+    if log is not None:
+        same = reduce(and_, [new_changes[c].eqNullSafe(log[c]) for c in dict.fromkeys([*keys, sequence, *tiebreak, *tracked])])
+        new_changes = new_changes.join(log, same, "left_anti")
     new_log = new_changes if log is None else log.unionByName(new_changes, allowMissingColumns=True)
     if history is None:
         return new_log, build_scd2(new_log, keys, sequence, tracked, tiebreak, bucket_seconds)
@@ -169,6 +175,28 @@ def apply_scd2(new_changes: DataFrame, keys: Sequence[str], sequence: str, track
     return new_log, kept.unionByName(rebuilt)
 
 
+def apply_snapshot(snapshot: DataFrame, keys: Sequence[str], tracked: Sequence[str], at: Column,
+                   history: DataFrame | None = None) -> DataFrame:
+    """Type 2 history after comparing its open versions with ``snapshot``, one row per key, taken at time ``at``.
+
+    A version opens where the key is new or a tracked column differs, NULL
+    equalling NULL, and the open version before it closes. Keys missing from
+    the snapshot keep theirs. Applying the same snapshot again changes nothing.
+    """
+    first = snapshot.select(*keys, *tracked, at.alias(START), F.lit(None).cast("timestamp").alias(END), F.lit(True).alias(CURRENT))
+    if history is None:
+        return first
+    columns = first.columns
+    old = history.where(CURRENT).select(*keys, F.struct(*columns).alias("__old"))
+    both = old.join(first.select(*keys, F.struct(*columns).alias("__new")), list(keys), "full_outer")
+    same = reduce(and_, [F.col(f"__old.{c}").eqNullSafe(F.col(f"__new.{c}")) for c in tracked])
+    changed = F.col("__old").isNotNull() & F.col("__new").isNotNull() & ~same
+    closed = F.col("__old").withField(END, at).withField(CURRENT, F.lit(False))
+    versions = F.array(F.when(changed, closed).otherwise(F.col("__old")), F.when(F.col("__old").isNull() | changed, F.col("__new")))
+    current = both.select(F.explode(F.array_compact(versions)).alias("__v")).select("__v.*")
+    return history.where(~F.col(CURRENT)).select(*columns).unionByName(current)
+
+
 def open_history_rows(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """Each key's newest row as an open version: start set, end NULL, current true."""
     newest = latest_per_key(df, keys, [order])

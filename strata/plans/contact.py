@@ -10,10 +10,10 @@ Layers, in dependency order:
   are discarded, whatever they contain.
 * ``silver_customer_quarantine``: bronze rows with no phone, no status or
   an unknown status.
-* ``gold_customer_current`` and ``gold_customer_history``: each micro-batch's
-  new silver rows appended in the same batch (silver holds one row per
-  customer, so no earlier row changes); ``gold_customer_by_state``:
-  recomputed from silver after the streams.
+* ``gold_customer_current`` and ``gold_customer_history``: streamed from silver
+  with checkpoints of their own, so they catch up whichever runs left them out
+  (silver holds one row per customer, so no earlier row changes);
+  ``gold_customer_by_state``: recomputed from silver.
 
 Bronze, silver and the quarantine are streaming tables: each run processes
 the rows appended since the last run and stops (``availableNow``). Bronze
@@ -65,6 +65,8 @@ BY_STATE = "gold_customer_by_state"
 STREAMED = (BRONZE, SILVER, QUARANTINE)
 GOLD = (CURRENT, HISTORY, BY_STATE)
 LAYERS = STREAMED + GOLD
+# Runs and repairs are numbered by the store, so that numbers go on across processes.
+RUNS, REPAIRS = "contact_runs", "contact_repairs"
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("run_number", T.IntegerType(), False),
@@ -175,7 +177,6 @@ class ContactFlow:
         self.clock = clock
         self.max_files = max_files_per_trigger
         self.complete_quarantine = complete_quarantine
-        self._runs = 0
         self._schemas: dict[str, T.StructType] = {}
 
     # -- schemas ---------------------------------------------------------------------
@@ -211,16 +212,8 @@ class ContactFlow:
 
         run_batches(stream, handle, st.checkpoint(BRONZE, version))
 
-    def _silver_stream(self, bronze_version: int, version: int, run_number: int,
-                       gold: dict | None = None) -> StreamingQuery:
-        """Start the silver stream; ``gold`` maps table -> (version, projection).
-
-        Each micro-batch's silver rows are written first, then read back and
-        projected into the gold tables under the same batch id, so a replayed
-        batch rewrites exactly its own files everywhere.
-        """
+    def _silver_stream(self, bronze_version: int, version: int, run_number: int) -> StreamingQuery:
         st = self.store
-        gold = gold or {}
         out = st.path(SILVER, version)
         state = st.aux("silver_first_seen", version)
         metrics_path = st.aux("silver_metrics", version)
@@ -234,9 +227,6 @@ class ContactFlow:
             kept, obs = apply_rules(stamped, SILVER_RULES, f"contact_silver_{batch_id}")
             kept.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
             self._write_metrics(metrics_path, batch_id, run_number, obs, SILVER_RULES)
-            written = self.spark.read.parquet(f"{out}/batch_id={batch_id}")
-            for table, (gv, project) in gold.items():
-                project(written).write.mode("overwrite").parquet(f"{st.path(table, gv)}/batch_id={batch_id}")
 
         init_state(self.spark, state, T.StructType(self._silver_schema().fields[:-1]))
         return start_batches(stream, handle, st.checkpoint(SILVER, version))
@@ -248,6 +238,24 @@ class ContactFlow:
         return start_append(quarantine(stream, bad_for_silver(self.complete_quarantine), clock),
                             st.path(QUARANTINE, version), st.checkpoint(QUARANTINE, version))
 
+    def _gold(self, silver_version: int, want: set[str], refresh: bool) -> tuple[dict[str, tuple[int, bool]], dict[str, int]]:
+        """Bring the wanted gold tables up to date with silver.
+
+        Returns the streamed tables' versions, each with whether it is new, and the staged state report.
+        """
+        streams, started, staged = {}, [], {}
+        silver_path = self.store.path(SILVER, silver_version)
+        for t, project in ((CURRENT, lambda df: current_table(df, self.clock)), (HISTORY, history_rows)):
+            if t in want:
+                v, _ = streams[t] = self._version(t, refresh, None)
+                rows = self.spark.readStream.schema(self._silver_schema()).parquet(silver_path)
+                started.append(start_append(project(rows), self.store.path(t, v), self.store.checkpoint(t, v)))
+        if BY_STATE in want:
+            # An aggregate over all of silver, so it is recomputed.
+            staged[BY_STATE] = self.store.stage(BY_STATE, state_report(self.spark.read.parquet(silver_path)))
+        await_all(*started)
+        return streams, staged
+
     def _write_metrics(self, path: str, batch_id: int, run_number: int, obs, rules) -> None:
         rows_read, rows_kept = observed_totals(obs)
         rows = [(run_number, r, a, p, f, rows_read, rows_kept) for r, a, p, f in observed_metrics(obs, rules)]
@@ -275,29 +283,24 @@ class ContactFlow:
         ``layers`` limits the run to some tables and what they depend on
         (bronze always runs). A full refresh starts new checkpoints and new
         dedup state and writes every table as a new version, published only
-        once all are complete.
+        once all are complete. It includes every table published before, as
+        these would otherwise go on from rows that are no longer there.
         """
         want = set(layers) | {BRONZE}
+        if full_refresh:
+            want |= {t for t in LAYERS if self.store.current(t)}
         if want & set(GOLD):
             want.add(SILVER)
-        self._runs += 1
-        run = ContactRun(self._runs)
+        run = ContactRun(self.store.next_version(RUNS))
         streams = {}
         bv, bnew = self._version(BRONZE, full_refresh, None)
         self._bronze_stream(bv, run.run_number)
         streams[BRONZE] = (bv, bnew)
-        # Silver (with the gold tables it feeds) and the quarantine both read
-        # bronze only, so they run side by side.
-        feeds = {}
-        for t, project in ((CURRENT, lambda df: current_table(df, self.clock)), (HISTORY, history_rows)):
-            if t in want:
-                v, new = self._version(t, full_refresh, None)
-                streams[t] = (v, new)
-                feeds[t] = (v, project)
+        # Silver and the quarantine both read bronze only, so they run side by side.
         started = []
         if SILVER in want:
             sv, snew = self._version(SILVER, full_refresh, None)
-            started.append(self._silver_stream(bv, sv, run.run_number, feeds))
+            started.append(self._silver_stream(bv, sv, run.run_number))
             streams[SILVER] = (sv, snew)
         if QUARANTINE in want:
             qv, qnew = self._version(QUARANTINE, full_refresh, None)
@@ -305,10 +308,9 @@ class ContactFlow:
             streams[QUARANTINE] = (qv, qnew)
         await_all(*started)
         staged = {}
-        if BY_STATE in want:
-            # An aggregate over all of silver, so it is recomputed.
-            silver_df = self.spark.read.parquet(self.store.path(SILVER, streams[SILVER][0])).drop("batch_id")
-            staged[BY_STATE] = self.store.stage(BY_STATE, state_report(silver_df))
+        if want & set(GOLD):
+            gold, staged = self._gold(streams[SILVER][0], want, full_refresh)
+            streams |= gold
         for t, (v, new) in streams.items():
             if new:
                 staged[t] = v
@@ -318,12 +320,33 @@ class ContactFlow:
             run.versions[t], run.published[t] = v, True
         return run
 
+    def repair_gaps(self) -> DataFrame:
+        """Bring back customers whom silver lost because their first-seen row broke a silver rule.
+
+        Each gets the earliest of its bronze rows that passes all rules, if there
+        is one. The rows are added to silver and passed on to the published gold
+        tables. Returns the added rows; a second repair adds none.
+        """
+        passing = cleanse_contact(self.table(BRONZE), keep=("ingestion_timestamp", ORDER))
+        for r in SILVER_RULES:
+            passing = passing.filter(r.passes())
+        clock = F.current_timestamp() if self.clock is None else self.clock
+        found = (first_seen_per_key(passing, [KEY], [ORDER]).join(self.table(SILVER).select(KEY), KEY, "left_anti")
+                 .withColumn("processed_timestamp", clock))
+        version = self.store.current(SILVER)[0]
+        # Below zero, so that no batch of the silver stream has the same number.
+        path = f"{self.store.path(SILVER, version)}/batch_id={-self.store.next_version(REPAIRS)}"
+        found.write.parquet(path)
+        _, staged = self._gold(version, {t for t in GOLD if self.store.current(t)}, refresh=False)
+        self.store.publish_all(staged, "repair")
+        return self.spark.read.parquet(path)
+
     # -- reading ---------------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         df = self.store.read(name)
         if df is None:
             raise LookupError(f"{name} has not been published")
-        return df.drop("batch_id") if name != BRONZE else df
+        return df.drop("batch_id")
 
     def layer_counts(self) -> DataFrame:
         parts = [row_count(self.table(t), t) for t in LAYERS]
@@ -399,6 +422,13 @@ def contact_state_report(spark: SparkSession, folder: str) -> DataFrame:
     return _layer(spark, folder, BY_STATE)
 
 
+def contact_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that a repair after a daily run brings back into silver."""
+    flow = new_flow(spark, folder, "contact")
+    flow.run()
+    return flow.repair_gaps().drop(ORDER).withColumnRenamed(KEY, "client_id")
+
+
 def stream_rule_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rule totals over every micro-batch of the contact stream."""
     flow = new_flow(spark, folder, "contact")

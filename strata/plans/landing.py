@@ -60,13 +60,17 @@ class CsvIngest:
         incoming = [(r.column_name, r.data_type)
                     for r in evolved_schema(batch, self.types).orderBy("position").collect()]
         merged = merge_schema(self.columns(), incoming)
-        rows = parse(batch, merged, self.types).withColumn("ingestion_timestamp", F.current_timestamp())
-        rows.write.mode("overwrite").parquet(f"{self.path()}/batch_id={batch_id}")
+        self.write(batch, merged, batch_id)
         cols = self.spark.createDataFrame(
             [(n, t, i + 1) for i, (n, t) in enumerate(merged)],
             "column_name string, data_type string, position int")
         self.store.write(self.schema_table, cols)
 
+    def write(self, batch: DataFrame, columns: list[tuple[str, str]], batch_id: int) -> None:
+        """Store the records of a micro-batch's files; a replayed batch replaces its own rows."""
+        rows = parse(batch, columns, self.types).withColumn("ingestion_timestamp", F.current_timestamp())
+        rows.write.mode("overwrite").parquet(f"{self.path()}/batch_id={batch_id}")
+
     def path(self) -> str:
         return f"{self.store.root}/{self.table}"
 
@@ -74,7 +78,7 @@ class CsvIngest:
         run_batches(stream, self.handle, self.store.checkpoint(self.table, 1))
 
     def read(self) -> DataFrame:
-        return self.spark.read.option("mergeSchema", True).parquet(self.path())
+        return self.spark.read.option("mergeSchema", True).parquet(self.path()).drop("batch_id")
 
 
 def csv_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ from strata.operators.quality import (
     rule_counts,
 )
 from strata.operators.reports import countries_by_sales, country_sales, row_count
-from strata.operators.scd import apply_scd1, apply_scd2
+from strata.operators.scd import apply_scd1, apply_scd2, apply_snapshot
 from strata.session import run_folder
 from strata.streaming.runs import together
 from strata.sinks.store import TableStore
@@ -153,6 +153,16 @@ def dim_type2(silver_df: DataFrame, log: DataFrame | None = None,
                       tiebreak=list(SEQUENCE[1:]))
 
 
+def record_snapshot(store: TableStore, silver_df: DataFrame, at: Column, table: str = "gold_customer_versions") -> DataFrame:
+    """Apply one run's silver rows to the stored versions of each customer and publish the result.
+
+    Versions start and end at run times, unlike those of :func:`dim_type2`,
+    which follow the records' own change times.
+    """
+    store.write(table, apply_snapshot(silver_df, [KEY], list(TRACKED), at, store.read(table)))
+    return store.read(table)
+
+
 def gold_country_sales(silver_df: DataFrame) -> DataFrame:
     return country_sales(silver_df)
 

@@ -8,16 +8,16 @@ as a new nullable column (NULL for rows of older files). Column types come
 from hints (everything else is a string), so values such as ZIP codes keep
 their leading zeros; a type that conflicts with the stored schema fails.
 
-Parsing runs on the executors: each file's text is split into lines and each
-line parsed with ``from_csv``. Only the distinct header lines (one per schema
-variant) are brought to the driver to build the per-variant schemas.
+Parsing is one pass over the files, whatever their headers: each text is cut
+into records, where line breaks inside quotes don't count, and each record's
+fields are looked up by their place in the file's own header.
 """
 
 from __future__ import annotations
 
 from typing import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,9 +26,12 @@ SALES_TYPES = {"sales_amount": "DOUBLE", "quantity": "INT"}
 
 CORRUPT = "_corrupt_record"
 
-# RFC 4180 quoting: quotes inside a quoted field are doubled. Records whose
-# field count differs from the header are kept with their raw text.
-CSV_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "quote": '"', "escape": '"'}
+# RFC 4180 quoting: a quoted field may hold commas, line breaks and doubled
+# quotes. One whose quote stays open reaches to the end of the file.
+_PLAIN = r"(?:[^,\r\n]|\r(?!\n))*+"
+_QUOTED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_QUOTED}(?:"|\z){_PLAIN}|(?!"){_PLAIN})'
+_RECORD = rf"\r?\n({_FIELD}(?:,{_FIELD})*+)"
 
 SCHEMA_COLUMNS = T.StructType([
     T.StructField("column_name", T.StringType(), False),
@@ -67,23 +70,38 @@ def stream_landed_folder(spark: SparkSession, folder: str, glob: str = "*.csv",
         F.col("value").alias("content"))
 
 
-def lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty line: file_path, landed_at, header, line_number, line.
+def _split(record: Column) -> Column:
+    """The fields of a record as they are written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), F.lit(1))
+
+
+def _values(fields: Column) -> Column:
+    """Fields without their quotes."""
+    def plain(f: Column) -> Column:
+        inner = F.regexp_replace(f, f'^"({_QUOTED[1:]})"?', "$1")
+        return F.when(f.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+
+    return F.transform(fields, plain)
+
+
+def records(files: DataFrame) -> DataFrame:
+    """One row per non-empty record: file_path, landed_at, header (its names), line_number, line.
 
     CRLF and LF endings are both accepted; a missing final line break is fine.
-    Each line carries its file's header, so no join is needed later.
+    ``line_number`` counts the file's records, the header being 0.
     """
-    parts = F.split(F.regexp_replace("content", "\r\n", "\n"), "\n")
-    return (files.select("file_path", "landed_at", parts.alias("__lines"))
-            .select("file_path", "landed_at", F.element_at("__lines", 1).alias("header"),
-                    F.posexplode("__lines").alias("line_number", "line"))
+    found = F.regexp_extract_all(F.concat(F.lit("\n"), "content"), F.lit(_RECORD), F.lit(1))
+    return (files.select("file_path", "landed_at", found.alias("__records"))
+            .withColumn("header", _values(_split(F.element_at("__records", 1))))
+            .select("file_path", "landed_at", "header", F.posexplode("__records").alias("line_number", "line"))
             .filter((F.col("line_number") > 0) & (F.col("line") != "")))
 
 
 def header_columns(files: DataFrame) -> DataFrame:
     """One row per (file, header column): file_path, landed_at, column_name, header_position."""
-    first = F.regexp_extract("content", r"^([^\r\n]*)", 1)
-    return (files.select("file_path", "landed_at", F.posexplode(F.split(first, ",")).alias("header_position", "column_name")))
+    first = F.regexp_extract(F.concat(F.lit("\n"), "content"), _RECORD, 1)
+    return (files.select("file_path", "landed_at", F.posexplode(_values(_split(first))).alias("header_position", "column_name"))
+            .filter(F.col("column_name") != ""))
 
 
 def evolved_schema(files: DataFrame, types: Mapping[str, str] = SALES_TYPES) -> DataFrame:
@@ -133,36 +151,21 @@ def parse(files: DataFrame, columns: list[tuple[str, str]] | None = None,
 
     ``columns`` is the table's ``(column_name, data_type)`` list; by default
     it is derived from the files. Records with a different number of fields
-    than their header (for example a truncated last line) are kept, with
-    their raw text in ``_corrupt_record``. Values that do not fit a typed
+    than their header (for example a truncated last line), or with a quote that
+    stays open, are kept, with their raw text in ``_corrupt_record``. Empty fields are NULL. Values that do not fit a typed
     column become NULL. Output: the table's columns, then file_path,
     landed_at, line_number and ``_corrupt_record``.
     """
     if columns is None:
         columns = [(r.column_name, r.data_type) for r in
                    evolved_schema(files, types).orderBy("position").collect()]
-    recs = lines(files)
-    headers = [r.header for r in recs.select("header").distinct().collect()]
-    parts = []
-    for header in headers:
-        names = header.split(",")
-        schema = ", ".join(f"`{n}` STRING" for n in names) + f", `{CORRUPT}` STRING"
-        parsed = (recs.filter(F.col("header") == header)
-                  .select("file_path", "landed_at", "line_number",
-                          F.from_csv("line", schema, CSV_OPTIONS).alias("r")))
-        parts.append(parsed.select(
-            *[F.col(f"r.`{n}`").alias(n) for n in names],
-            "file_path", "landed_at", "line_number", F.col(f"r.`{CORRUPT}`").alias(CORRUPT)))
-    if not parts:
-        empty = T.StructType([T.StructField(n, T.StringType()) for n, _ in columns])
-        parts = [files.sparkSession.createDataFrame([], empty).select(
-            "*", F.lit(None).cast("string").alias("file_path"),
-            F.lit(None).cast("timestamp").alias("landed_at"),
-            F.lit(None).cast("int").alias("line_number"),
-            F.lit(None).cast("string").alias(CORRUPT))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(
-        *[(F.col(f"`{n}`").try_cast(t) if t != "STRING" else F.col(f"`{n}`")).alias(n) for n, t in columns],
-        "file_path", "landed_at", "line_number", CORRUPT)
+    split = records(files).withColumn("__fields", _split(F.col("line")))
+    whole = (F.size("__fields") == F.size("header")) & ~F.element_at("__fields", -1).rlike(rf"^{_QUOTED}\z")
+    parsed = split.select("*", _values(F.col("__fields")).alias("__values"), F.when(~whole, F.col("line")).alias(CORRUPT))
+
+    def value(name: str, data_type: str) -> Column:
+        place = F.array_position("header", name).cast("int") - 1  # -1, which gives NULL, if the file has no such column
+        text = F.nullif(F.get("__values", place), F.lit(""))
+        return (text if data_type == "STRING" else text.try_cast(data_type)).alias(name)
+
+    return parsed.select(*[value(n, t) for n, t in columns], "file_path", "landed_at", "line_number", CORRUPT)

@@ -59,3 +59,28 @@ def test_rule_totals_over_micro_batches_and_restarts(spark):
     got = {r.rule: (r.passed, r.failed) for r in contact.totals_by_rule(metrics).collect()}
     expected = {r.rule: (r.passed, r.failed) for r in rule_counts(source, contact.BRONZE_RULES).collect()}
     assert got == expected
+
+
+def test_gold_catches_up_and_gaps_are_repaired(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    flow = contact.new_flow(spark, folder, "test-contact")
+    flow.run(layers=(contact.SILVER,))
+    flow.run()
+
+    def keys(table):
+        return sorted(r.customer_id for r in flow.table(table).select("customer_id").collect())
+
+    assert keys(contact.CURRENT) == keys(contact.HISTORY) == keys(contact.SILVER) != []
+    before = set(keys(contact.SILVER))
+    added = {r.customer_id for r in flow.repair_gaps().collect()}
+    passing = flow.table(contact.BRONZE)
+    for rule in contact.SILVER_RULES:
+        passing = passing.where(rule.passes())
+    assert added and not added & before
+    assert set(keys(contact.SILVER)) == before | added == {r.customer_id for r in passing.collect()}
+    assert keys(contact.CURRENT) == keys(contact.HISTORY) == keys(contact.SILVER)
+    assert sum(r.customer_count for r in flow.table(contact.BY_STATE).collect()) == len(before | added)
+    assert flow.repair_gaps().count() == 0
+    # A refresh limited to silver also rebuilds the tables that were fed from its earlier rows.
+    flow.run(full_refresh=True, layers=(contact.SILVER,))
+    assert keys(contact.CURRENT) == keys(contact.HISTORY) == keys(contact.SILVER) == sorted(before)

@@ -114,3 +114,33 @@ def test_latest_and_first_per_key_with_null_key(spark):
         sorted([("a", 3), (None, 5), ("b", 4)], key=repr)
     assert sorted(map(tuple, first_seen_per_key(df, ["k"], ["s"]).collect()), key=repr) == \
         sorted([("a", 1), (None, 2), ("b", 4)], key=repr)
+
+
+def test_snapshots_build_versions(spark):
+    from pyspark.sql import functions as F
+
+    from strata.operators.scd import apply_snapshot
+
+    # Made-up snapshots for the test: a change to NULL, a missing key, a key that returns unchanged, a new key.
+    snapshots = [[("a", "x"), ("b", None)], [("a", None), ("c", "y")], [("a", None), ("b", None), ("c", "z")], [("a", None), ("b", None), ("c", "z")]]
+    history, want = None, {}
+    for day, rows in enumerate(snapshots, 1):
+        at = F.lit(f"2024-01-0{day} 00:00:00").cast("timestamp")
+        history = apply_snapshot(spark.createDataFrame(rows, "k string, city string"), ["k"], ["city"], at, history)
+        for k, city in rows:
+            versions = want.setdefault(k, [])
+            if not versions or versions[-1][0] != city:
+                if versions:
+                    versions[-1][2] = day
+                versions.append([city, day, None])
+    got = sorted((r.k, r.effective_start_date.day, r.city, r.effective_end_date and r.effective_end_date.day, r.is_current) for r in history.collect())
+    assert got == sorted((k, start, city, end, end is None) for k, vs in want.items() for city, start, end in vs)
+
+
+def test_same_changes_again_leave_the_log_as_it_is(spark):
+    batch = spark.createDataFrame([("a", "2024-01-01 00:00:00", 1, "x"), ("b", "2024-01-02 00:00:00", 2, None)], "k string, t string, seq int, city string").selectExpr(
+        "k", "CAST(t AS timestamp) AS t", "seq", "city")
+    log, history = apply_scd2(batch, ["k"], "t", ["city"], tiebreak=["seq"])
+    again, same = apply_scd2(batch, ["k"], "t", ["city"], log, history, tiebreak=["seq"])
+    assert again.count() == log.count() == 2
+    assert same.exceptAll(history).isEmpty() and history.exceptAll(same).isEmpty()

@@ -98,3 +98,43 @@ def test_csv_ingest_fails_on_type_conflict(spark, tmp_path):
         CsvIngest(spark, store, types={"quantity": "DOUBLE"}).run(stream_landed_folder(spark, str(folder)))
     # The stored column list is unchanged.
     assert CsvIngest(spark, store).columns() == [("customer_id", "STRING"), ("quantity", "INT")]
+
+
+def test_quoted_line_breaks_and_open_quotes(spark):
+    # Made-up files for the test: line breaks, commas and doubled quotes inside quotes, blank lines, an open quote at the end.
+    texts = ['a,b,c\n1,"x\ny, ""z""\r\n",3\n\n,,\r\n"",5" tall,"q"\n7,8\n', 'c,"a",d\r\n"line\r\n\r\nbreak",2,\r\n3,4,5,6\r\n', "a,b\n1,2\n3,\"open\n4,5\n", "a\n", ""]
+    files = spark.createDataFrame([(f"f{k}", dt.datetime(2024, 1, k + 1), t) for k, t in enumerate(texts)], "file_path string, landed_at timestamp, content string")
+    got = parse(files)
+    assert got.columns[:4] == ["a", "b", "c", "d"]
+    found = [(r.file_path, r.a, r.b, r.c, r.d) for r in got.where("_corrupt_record IS NULL").orderBy("file_path", "line_number").collect()]
+    want = []
+    for k, t in enumerate(texts):
+        header, *rest = [r for r in csv.reader(io.StringIO(t, newline="")) if r] or [[]]
+        for r in rest:
+            if len(r) == len(header) and not any("open" in x for x in r):
+                want.append((f"f{k}", *(dict(zip(header, r)).get(c) or None for c in "abcd")))
+    assert found == want and len(found) == 5
+    assert [r[0] for r in got.where("_corrupt_record IS NOT NULL").orderBy("file_path").select("_corrupt_record").collect()] == ["7,8", "3,4,5,6", '3,"open\n4,5\n']
+
+
+def test_landed_sales_reach_silver(spark, tmp_path):
+    from strata.plans.landed_sales import LandedSales
+    from strata.session import run_folder
+    from strata.sinks.store import TableStore
+    from strata.sources.landed_csv import stream_landed_folder
+
+    head = "customer_id,customer_name,email,country,city,address,sales_amount,quantity"
+    # Made-up sales files for the test.
+    (tmp_path / "a.csv").write_text(f"{head}\nK1,Old,o@example.org,de,,,5,1\nK1, New ,n@example.org, de ,,,6,1\nK2,B,b@example.org,,,,1,1\nK3,C,c@example.org,fr,,,x,1\nK4,D,d@example.org,fr,,,1,1.5\n,E,e@example.org,us,,,1,1\n")
+    flow = LandedSales(spark, TableStore.create(spark, run_folder(spark, "test-landed")), "bronze")
+    flow.run(stream_landed_folder(spark, str(tmp_path)))
+    silver, failure = flow.refresh_silver()
+    assert failure is None
+    assert [(r.customer_id, r.customer_name, r.country, r.sales_amount) for r in silver.collect()] == [("K1", "New", "DE", 6.0)]
+    assert sorted(r.customer_id for r in flow.damaged().collect()) == ["K3", "K4"]
+    assert {r.rule: (r.passed, r.failed) for r in flow.rule_counts().collect()} == {"valid_customer_id": (3, 1), "valid_country": (3, 1)}
+    (tmp_path / "b.csv").write_text(f"{head},phone\nK5,F,nobody,us,,,1,1,5550000000\n")
+    flow.run(stream_landed_folder(spark, str(tmp_path)))
+    silver, failure = flow.refresh_silver()
+    assert failure is not None and {r.customer_id for r in silver.collect()} == {"K1", "K5"}
+    assert flow.store.read("silver_customer").count() == 1 and flow.read().count() == 3
