@@ -20,6 +20,9 @@ the rows appended since the last run and stops (``availableNow``). Bronze
 and silver go through ``foreachBatch`` so that rule counts are recorded per
 micro-batch in the same pass as the write, and so that "first seen" is
 decided by the append sequence rather than by arrival order within a batch.
+
+Readers see what a run appended once all of its tables are complete. What an
+interrupted run left appears with the next complete one.
 """
 
 from __future__ import annotations
@@ -238,16 +241,16 @@ class ContactFlow:
         return start_append(quarantine(stream, bad_for_silver(self.complete_quarantine), clock),
                             st.path(QUARANTINE, version), st.checkpoint(QUARANTINE, version))
 
-    def _gold(self, silver_version: int, want: set[str], refresh: bool) -> tuple[dict[str, tuple[int, bool]], dict[str, int]]:
+    def _gold(self, silver_version: int, want: set[str], refresh: bool) -> tuple[dict[str, int], dict[str, int]]:
         """Bring the wanted gold tables up to date with silver.
 
-        Returns the streamed tables' versions, each with whether it is new, and the staged state report.
+        Returns the versions of the streamed tables, and the staged state report.
         """
         streams, started, staged = {}, [], {}
         silver_path = self.store.path(SILVER, silver_version)
         for t, project in ((CURRENT, lambda df: current_table(df, self.clock)), (HISTORY, history_rows)):
             if t in want:
-                v, _ = streams[t] = self._version(t, refresh, None)
+                v = streams[t] = self._version(t, refresh)
                 rows = self.spark.readStream.schema(self._silver_schema()).parquet(silver_path)
                 started.append(start_append(project(rows), self.store.path(t, v), self.store.checkpoint(t, v)))
         if BY_STATE in want:
@@ -263,15 +266,10 @@ class ContactFlow:
          .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
 
     # -- runs ------------------------------------------------------------------------
-    def _version(self, table: str, refresh: bool, schema: T.StructType | None) -> tuple[int, bool]:
+    def _version(self, table: str, refresh: bool) -> int:
+        """The version that streams go on appending to, or a new one."""
         cur = self.store.current(table)
-        if cur is not None and not refresh:
-            return cur[0], False
-        version = self.store.next_version(table)
-        if schema is not None:
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-                self.store.path(table, version))
-        return version, True
+        return self.store.next_version(table) if cur is None or refresh else cur[0]
 
     def run_bronze(self, full_refresh: bool = False) -> ContactRun:
         """Process newly appended source rows into bronze only."""
@@ -293,31 +291,24 @@ class ContactFlow:
             want.add(SILVER)
         run = ContactRun(self.store.next_version(RUNS))
         streams = {}
-        bv, bnew = self._version(BRONZE, full_refresh, None)
+        bv = streams[BRONZE] = self._version(BRONZE, full_refresh)
         self._bronze_stream(bv, run.run_number)
-        streams[BRONZE] = (bv, bnew)
         # Silver and the quarantine both read bronze only, so they run side by side.
         started = []
         if SILVER in want:
-            sv, snew = self._version(SILVER, full_refresh, None)
+            sv = streams[SILVER] = self._version(SILVER, full_refresh)
             started.append(self._silver_stream(bv, sv, run.run_number))
-            streams[SILVER] = (sv, snew)
         if QUARANTINE in want:
-            qv, qnew = self._version(QUARANTINE, full_refresh, None)
+            qv = streams[QUARANTINE] = self._version(QUARANTINE, full_refresh)
             started.append(self._quarantine_stream(bv, qv))
-            streams[QUARANTINE] = (qv, qnew)
         await_all(*started)
         staged = {}
         if want & set(GOLD):
-            gold, staged = self._gold(streams[SILVER][0], want, full_refresh)
+            gold, staged = self._gold(streams[SILVER], want, full_refresh)
             streams |= gold
-        for t, (v, new) in streams.items():
-            if new:
-                staged[t] = v
-            run.versions[t], run.published[t] = v, True
-        self.store.publish_all(staged, "full refresh" if full_refresh else "")
-        for t, v in staged.items():
-            run.versions[t], run.published[t] = v, True
+        self.store.publish_all(staged, "full refresh" if full_refresh else "", appended=streams)
+        run.versions = streams | staged
+        run.published = dict.fromkeys(run.versions, True)
         return run
 
     def repair_gaps(self) -> DataFrame:
@@ -331,14 +322,16 @@ class ContactFlow:
         for r in SILVER_RULES:
             passing = passing.filter(r.passes())
         clock = F.current_timestamp() if self.clock is None else self.clock
-        found = (first_seen_per_key(passing, [KEY], [ORDER]).join(self.table(SILVER).select(KEY), KEY, "left_anti")
-                 .withColumn("processed_timestamp", clock))
         version = self.store.current(SILVER)[0]
+        # All of silver, with what an interrupted run or repair has already added.
+        there = self.spark.read.parquet(self.store.path(SILVER, version)).select(KEY)
+        found = (first_seen_per_key(passing, [KEY], [ORDER]).join(there, KEY, "left_anti")
+                 .withColumn("processed_timestamp", clock))
         # Below zero, so that no batch of the silver stream has the same number.
         path = f"{self.store.path(SILVER, version)}/batch_id={-self.store.next_version(REPAIRS)}"
         found.write.parquet(path)
-        _, staged = self._gold(version, {t for t in GOLD if self.store.current(t)}, refresh=False)
-        self.store.publish_all(staged, "repair")
+        gold, staged = self._gold(version, {t for t in GOLD if self.store.current(t)}, refresh=False)
+        self.store.publish_all(staged, "repair", appended=gold | {SILVER: version})
         return self.spark.read.parquet(path)
 
     # -- reading ---------------------------------------------------------------------
@@ -346,7 +339,7 @@ class ContactFlow:
         df = self.store.read(name)
         if df is None:
             raise LookupError(f"{name} has not been published")
-        return df.drop("batch_id")
+        return df
 
     def layer_counts(self) -> DataFrame:
         parts = [row_count(self.table(t), t) for t in LAYERS]

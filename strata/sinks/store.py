@@ -7,6 +7,10 @@ take the highest published version, so they keep seeing the previous
 version while a new one is written, and a failed or rejected write is never
 seen. Nothing is overwritten in place and nothing is deleted.
 
+A table that streams append to keeps its version and grows by one folder per
+micro-batch. The log then also names the first and last batch that are
+complete, and readers see no others.
+
 All reads and writes go through Spark, so the root may be any file system
 Spark can reach (a shared cluster folder, HDFS or an object store).
 One writer per root is assumed.
@@ -18,14 +22,19 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.streaming.runs import BATCH
+
 LOG_SCHEMA = T.StructType([
     T.StructField("table", T.StringType(), False),
     T.StructField("version", T.IntegerType(), False),
     T.StructField("path", T.StringType(), False),
     T.StructField("published_at", T.TimestampType(), False),
     T.StructField("note", T.StringType(), True),
+    T.StructField("first_batch", T.LongType(), True),
+    T.StructField("last_batch", T.LongType(), True),
 ])
 
 BEGUN_SCHEMA = T.StructType([T.StructField("version", T.IntegerType())])
@@ -38,7 +47,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[str, tuple[int, str]] | None = None
-        self._published: dict[str, set[int]] = {}
+        self._published: dict[str, dict[int, tuple[int, int] | None]] = {}
         self._staged: dict[str, int] = {}
 
     @classmethod
@@ -66,14 +75,14 @@ class TableStore:
         if self._current is None:
             try:
                 rows = (self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_published")
-                        .select("table", "version").distinct().collect())
+                        .groupBy("table", "version").agg(F.min("first_batch"), F.max("last_batch")).collect())
             except AnalysisException as e:
                 if e.getCondition() != "PATH_NOT_FOUND":
                     raise
                 rows = []
             self._published = {}
-            for t, v in rows:
-                self._published.setdefault(t, set()).add(v)
+            for t, v, first, last in rows:
+                self._published.setdefault(t, {})[v] = None if last is None else (first, last)
             self._current = {t: (max(vs), self.path(t, max(vs))) for t, vs in self._published.items()}
         return self._current
 
@@ -101,22 +110,30 @@ class TableStore:
     def publish(self, table: str, version: int, note: str = "") -> None:
         self.publish_all({table: version}, note)
 
-    def publish_all(self, versions: dict[str, int], note: str = "") -> None:
+    def publish_all(self, versions: dict[str, int], note: str = "", appended: dict[str, int] | None = None) -> None:
         """Publish several staged versions with one log entry file.
 
-        The entries land in a single file, so readers see either all of the
-        new versions or none of them.
+        ``appended`` holds the versions of tables that streams append to: all
+        batches they have by now become visible. The entries land in a single
+        file, so readers see either all of the new data or none of it.
         """
+        batches = {t: self._batches(t, v) for t, v in (appended or {}).items()}
+        versions = versions | (appended or {})
         if not versions:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, v, self.path(t, v), now, note) for t, v in versions.items()]
+        rows = [(t, v, self.path(t, v), now, note, *(batches.get(t) or (None, None))) for t, v in versions.items()]
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.root}/_published"))
         current = self._load()
         for t, v in versions.items():
             current[t] = (v, self.path(t, v))
-            self._published.setdefault(t, set()).add(v)
+            self._published.setdefault(t, {})[v] = batches.get(t)
+
+    def _batches(self, table: str, version: int) -> tuple[int, int]:
+        """The first and last batch with rows."""
+        first, last = self.spark.read.parquet(self.path(table, version)).agg(F.min(BATCH), F.max(BATCH)).first()
+        return first or 0, last or 0
 
     # -- data --------------------------------------------------------------
     def read(self, table: str, version: int | None = None) -> DataFrame | None:
@@ -124,11 +141,12 @@ class TableStore:
         cur = self.current(table)
         if cur is None:
             return None
-        if version is None:
-            return self.spark.read.parquet(cur[1])
-        if version not in self._published.get(table, set()):
+        version = cur[0] if version is None else version
+        if version not in self._published[table]:
             raise LookupError(f"{table} version {version} was never published")
-        return self.spark.read.parquet(self.path(table, version))
+        df = self.spark.read.parquet(self.path(table, version))
+        batches = self._published[table][version]
+        return df if batches is None else df.where(F.col(BATCH).between(*batches)).drop(BATCH)
 
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
               max_records_per_file: int | None = None) -> int:

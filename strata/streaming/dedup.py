@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 
 from strata.operators.dedup import first_seen_per_key
 from strata.operators.joins import seen_before
-
-BATCH = "batch_id"
+from strata.streaming.runs import BATCH
 
 
 def init_state(spark: SparkSession, state: str, schema: T.StructType) -> None:

@@ -16,6 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 T = TypeVar("T")
 
+#: Partition column of tables that keep one folder per micro-batch.
+BATCH = "batch_id"
+
 
 def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str | None = None) -> StreamingQuery:
@@ -26,14 +29,12 @@ def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
     return w.trigger(availableNow=True).start()
 
 
-def start_append(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                 name: str | None = None) -> StreamingQuery:
-    """Start a triggered append to a file table; see :func:`run_append`."""
-    w = (stream.writeStream.format(fmt).outputMode("append")
-         .option("path", path).option("checkpointLocation", checkpoint))
-    if name:
-        w = w.queryName(name)
-    return w.trigger(availableNow=True).start()
+def start_append(stream: DataFrame, path: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
+    """Start a triggered append to a Parquet table; see :func:`run_append`."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+
+    return start_batches(stream, write, checkpoint, name)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -65,11 +66,10 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     await_all(start_batches(stream, handle, checkpoint, name))
 
 
-def run_append(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-               name: str | None = None) -> None:
-    """Append the stream's new rows to a file table until caught up.
+def run_append(stream: DataFrame, path: str, checkpoint: str, name: str | None = None) -> None:
+    """Append the stream's new rows to a Parquet table until caught up.
 
-    The file sink records committed files in its own log, so readers of
-    ``path`` never see files from an unfinished micro-batch.
+    Each micro-batch has a folder of its own, which a replay of the batch
+    replaces.
     """
-    await_all(start_append(stream, path, checkpoint, fmt, name))
+    await_all(start_append(stream, path, checkpoint, name))

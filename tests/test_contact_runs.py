@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import contact
@@ -84,3 +85,29 @@ def test_gold_catches_up_and_gaps_are_repaired(spark):
     # A refresh limited to silver also rebuilds the tables that were fed from its earlier rows.
     flow.run(full_refresh=True, layers=(contact.SILVER,))
     assert keys(contact.CURRENT) == keys(contact.HISTORY) == keys(contact.SILVER) == sorted(before)
+
+
+def test_readers_see_a_run_only_when_all_its_tables_are_complete(spark, monkeypatch):
+    source = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "contact_source.parquet"))
+    landing = f"{run_folder(spark, 'test-contact')}/landing"
+    store = TableStore.create(spark, run_folder(spark, "test-contact"))
+    flow = contact.ContactFlow(spark, store, landing)
+    source.where("source_seq % 2 = 0").write.parquet(landing)
+    flow.run()
+    first = _counts(flow)
+    source.where("source_seq % 2 = 1").write.mode("append").parquet(landing)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the gold tables")
+
+    with monkeypatch.context() as m:
+        m.setattr(flow, "_gold", stop)
+        with pytest.raises(RuntimeError):
+            flow.run()
+    later = contact.ContactFlow(spark, TableStore(spark, store.root), landing)
+    assert _counts(flow) == _counts(later) == first
+    later.run()
+    after = _counts(later)
+    assert after["bronze_customer"] == contact.bronze(source).count() > first["bronze_customer"]
+    assert after["gold_customer_current"] == after["gold_customer_history"] == after["silver_customer"] > first["silver_customer"]
+    assert _counts(contact.ContactFlow(spark, TableStore(spark, store.root), landing)) == after
