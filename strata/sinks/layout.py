@@ -45,9 +45,11 @@ def clustered(df: DataFrame, columns: Sequence[str], partitions: int | None = No
     return out.sortWithinPartitions(*cols).drop("__h")
 
 
-def _below(column: str):
-    """Predicate ``bound < column`` for ``filter`` over an array of bounds."""
-    return lambda bound: bound < F.col(column)
+def _bounds_below(column: str, bounds: list) -> Column:
+    """How many of the ordered ``bounds`` are less than ``column``, by binary search (NULL: none)."""
+    among = F.array(*[F.lit(b) for b in bounds])
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(among, n + step - 1) < F.col(column), n + step).otherwise(n))
 
 
 def _range_buckets(df: DataFrame, columns: Sequence[str], buckets: int, sample_rows: int) -> list[Column]:
@@ -63,21 +65,16 @@ def _range_buckets(df: DataFrame, columns: Sequence[str], buckets: int, sample_r
     out = []
     for i, column in enumerate(columns):
         values = sorted(r[i] for r in sample if r[i] is not None)
-        if not values:
-            out.append(F.lit(0))
-            continue
         step = len(values) / buckets
         bounds = sorted({values[int(k * step)] for k in range(1, buckets) if int(k * step) < len(values)})
-        arr = F.array(*[F.lit(b) for b in bounds])
-        out.append(F.coalesce(F.size(F.filter(arr, _below(column))), F.lit(0)))
+        out.append(_bounds_below(column, bounds) if bounds else F.lit(0))
     return out
 
 
-def z_value(df: DataFrame, columns: Sequence[str], bits: int = 8, sample_rows: int = 20_000) -> Column:
-    """Interleave the bits of each column's range bucket into one sort key."""
-    buckets = [b.cast("long") for b in _range_buckets(df, columns, 1 << bits, sample_rows)]
+def _interleaved(buckets: Sequence[Column], bits: int) -> Column:
+    """The bits of all bucket numbers, in turns, as one sort key."""
     z = F.lit(0).cast("long")
-    n = len(columns)
+    n = len(buckets)
     for bit in range(bits):
         for j, b in enumerate(buckets):
             z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * n + j))
@@ -85,10 +82,12 @@ def z_value(df: DataFrame, columns: Sequence[str], bits: int = 8, sample_rows: i
 
 
 def zordered(df: DataFrame, columns: Sequence[str], partitions: int | None = None,
-             bits: int = 8) -> DataFrame:
+             bits: int = 8, sample_rows: int = 20_000) -> DataFrame:
     """Co-locate rows that are close on all ``columns`` at once (z-order)."""
-    z = z_value(df, columns, bits)
-    keyed = df.withColumns({"__z": z, "__h": _row_hash(df)})
+    # Buckets are columns of their own, so that each is looked up once a row and not once a bit.
+    buckets = {f"__b{i}": b.cast("long") for i, b in enumerate(_range_buckets(df, columns, 1 << bits, sample_rows))}
+    keyed = (df.withColumns(buckets | {"__h": _row_hash(df)})
+             .withColumn("__z", _interleaved([F.col(b) for b in buckets], bits)).drop(*buckets))
     by = ["__z", "__h"]
     out = keyed.repartitionByRange(partitions, *by) if partitions else keyed.repartitionByRange(*by)
     return out.sortWithinPartitions("__z").drop("__z", "__h")

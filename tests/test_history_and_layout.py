@@ -136,3 +136,10 @@ def test_snapshot_history_matches_brute_force(spark):
             "effective_end_date", "is_current"]
     got = history.snapshot_history(spark, folder).select(*cols)
     assert _sorted(got) == sorted(expected, key=repr)
+
+
+def test_range_buckets_count_the_bounds_below(spark):
+    for bounds in ([5], [1, 4, 6], [0, 2, 3, 7, 8, 9], list(range(0, 510, 2))):
+        df = spark.createDataFrame([(v,) for v in [None, -1, *range(12), 509, 600]], "v int")
+        for value, n in df.select("v", layout._bounds_below("v", bounds)).collect():
+            assert n == (0 if value is None else sum(b < value for b in bounds))
