@@ -19,13 +19,14 @@ One writer per root is assumed.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.streaming.runs import BATCH
+from strata.streaming.runs import BATCH, together
 
 LOG_SCHEMA = T.StructType([
     T.StructField("table", T.StringType(), False),
@@ -117,8 +118,9 @@ class TableStore:
         batches they have by now become visible. The entries land in a single
         file, so readers see either all of the new data or none of it.
         """
-        batches = {t: self._batches(t, v) for t, v in (appended or {}).items()}
-        versions = versions | (appended or {})
+        appended = appended or {}
+        batches = dict(zip(appended, together(*[partial(self._batches, t, v) for t, v in appended.items()])))
+        versions = versions | appended
         if not versions:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
