@@ -15,6 +15,8 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from ipaddress import IPv6Address
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,15 +35,21 @@ SYLLABLES = {"latin": "ba be bi bo da de di do fa ga ka ke ki ko la le li lo ma
 ENDINGS = {("latin", "f"): ("na", "la", "ia"), ("latin", "m"): ("ron", "len", "mir"), ("latin", ""): ("ne", "re", "lis"),
            ("cyrillic", "f"): ("на", "ла", "ия"), ("cyrillic", "m"): ("рон", "лен", "мир"), ("cyrillic", ""): ("не", "ре", "лис")}
 _NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+(?:-[^\W\d_]+)?"
+_HEX = "[0-9A-Fa-f]{1,4}"
 FOUND = re.compile(rf"""
     (?<![\w.+-])(?P<email>[\w.+-]{{1,200}}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{{2,}})
   | (?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)
+  | (?<![\w:.])(?P<ipv6>(?:{_HEX}:){{7}}{_HEX}|(?=[A-Fa-f:]*\d)(?:{_HEX}(?::{_HEX}){{0,5}})?::(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\w]|:[\w:]|\.\d)
+  | (?<![\w])(?P<iban>[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|[ ][A-Z0-9]{{4}}(?:[ ](?=[A-Z]*\d)[A-Z0-9]{{4}}){{1,6}}(?:[ ](?=[A-Z]*\d)[A-Z0-9]{{1,3}})?))(?![\w])
+  | (?<![\w+-])(?P<ssn>\d{{3}}(?:-\d\d-|[ ]\d\d[ ])\d{{4}})(?![\w]|-\d)
   | (?<![\w+])(?P<card>\d(?:[ -]?\d){{12,18}})(?![\w])
-  | (?<![\w+])(?P<phone>(?:\+\d{{1,3}}[ .-]?)?\(?\d{{2,4}}\)?[ .-]\d{{3,4}}[ .-]?\d{{3,4}}|\+\d{{8,14}})(?![\w])
+  | (?<![\w+])(?P<phone>(?:\+\d{{1,3}}[ .-]?)?\(?\d{{2,4}}\)?[ .-]\d{{3,4}}[ .-]?\d{{3,4}}
+      |\+\d{{1,3}}[ .-]?(?:\(0\)[ ]?)?\d{{1,4}}(?:[ .-]?\d{{2,4}}){{2,5}}|0\d(?:[ .-]\d\d){{4}}|\+\d{{8,14}})(?![\w])
   | \b(?P<title>{"|".join(t for ts in TITLES.values() for t in ts)})\b\.?[ ](?P<name>{_NAME}(?:[ ]{_NAME})?)
 """, re.X)
 #: No match without one of these.
-_HINT = re.compile(rf"@|\d[\d. )-]{{5}}|\b(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\b")
+_HINT = re.compile(rf"@|\d[\d. )-]{{5}}|:[0-9A-Fa-f]{{0,4}}:|\b(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\b")
+_CAPITALIZED = re.compile(_NAME)
 REPLACED = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("entities", T.ArrayType(T.StructType([
@@ -66,7 +74,7 @@ class Surrogates:
         A Feistel network over two halves permutes a range at least as large;
         it is applied until it leads back into what is allowed.
         """
-        half, kept = max(2, int((size - 1) ** 0.5) + 1), keep(value)
+        half, kept = max(2, isqrt(size - 1) + 1), keep(value)
         while True:
             a, b = divmod(value, half)
             for turn in range(6):
@@ -93,29 +101,94 @@ class Surrogates:
             word.append(ENDINGS[script, kind[6:]][n % 3])
         return "".join(word) + ("@mail.example" if kind == "email" else "")
 
-    def replaced(self, m: re.Match) -> tuple[str, int, str, list[tuple[str, str]]]:
-        """Kind, start and surrogate of a match, and the entities in it that are spelled."""
-        kind = "name" if m["name"] else m.lastgroup
-        text, start = m[kind], m.start(kind)
+    def replaced(self, kind: str, text: str) -> str:
+        """The surrogate of a number or address."""
         if kind == "email":
-            return kind, start, self.of(kind, text.lower()), [(kind, text.lower())]
+            return self.of(kind, text.lower())
         if kind == "ip":
             value = int.from_bytes(bytes(map(int, text.split("."))), "big")
-            return kind, start, ".".join(map(str, self.permuted(value, 1 << 32).to_bytes(4, "big"))), []
-        if kind == "card":
-            return kind, start, self.digits(text, keep=luhn), []
+            return ".".join(map(str, self.permuted(value, 1 << 32).to_bytes(4, "big")))
+        if kind == "ipv6":
+            return str(IPv6Address(self.permuted(int(IPv6Address(text)), 1 << 128)))
         if kind == "phone":
-            return kind, start, self.digits(text, len(code[1]) if (code := re.match(r"\+(\d{1,3})\D", text)) else 0), []
-        gender = next(g for g, titles in TITLES.items() if m["title"] in titles)
-        words = text.split(" ")
-        spelled = [(f"given:{gender}", w.lower()) for w in words[:-1]] + [("surname", words[-1].lower())]
-        return kind, start, " ".join(s.upper() if len(w) > 1 and w.isupper() else s.capitalize() for w, s in zip(words, (self.of(*e) for e in spelled))), spelled
+            return self.digits(text, len(code[1]) if (code := re.match(r"\+(\d{1,3})\D", text)) else 0)
+        return self.digits(text, keep={"card": luhn, "ssn": issued, "iban": lambda n: checks_out(text, n)}[kind])
+
+    def named(self, text: str, entities: list[tuple[str, str]]) -> str:
+        new = [self.of(*e) for e in entities]
+        return " ".join(n.upper() if w.isupper() else n.capitalize() for w, n in zip(text.split(" "), new, strict=True))
 
     def find(self, text: str) -> Iterator[tuple[str, int, int, str, list[tuple[str, str]]]]:
-        if _HINT.search(text):
-            for m in FOUND.finditer(text):
-                kind, start, new, spelled = self.replaced(m)
-                yield kind, start, start + len(m[kind]), new, spelled
+        """Kind, start, end and surrogate of all personal data in order, and the entities in it that are spelled."""
+        if not _HINT.search(text):
+            return
+        found = [m for m in FOUND.finditer(text) if m.lastgroup != "ipv6" or is_ipv6(m["ipv6"])]
+        people = known_names(found)
+        at = 0
+        for m in [*found, None]:
+            kind = m and ("name" if m["name"] else m.lastgroup)
+            start = m.start(kind) if m else len(text)
+            if people:
+                yield from self._mentions(text, at, start, people)
+            if not m:
+                return
+            old, at = m[kind], m.end(kind)
+            if kind == "name":
+                *given, last = old.lower().split(" ")
+                gender = gender_of(m["title"])
+                spelled = [(f"given:{gender}", w) if gender else people[w] for w in given] + [people[last]]
+                yield kind, start, at, self.named(old, spelled), spelled
+            else:
+                yield kind, start, at, self.replaced(kind, old), [(kind, old.lower())] if kind == "email" else []
+
+    def _mentions(self, text: str, start: int, past: int, people: dict[str, tuple[str, str]]) -> Iterator[tuple[str, int, int, str, list[tuple[str, str]]]]:
+        """Names of ``people`` that stand without a title, also with a genitive s or as part of a compound."""
+        for m in _CAPITALIZED.finditer(text, start, past):
+            if m.start() and (text[m.start() - 1].isalnum() or text[m.start() - 1] == "_"):
+                continue
+            at = m.start()
+            for word in [m[0]] if m[0].lower() in people else m[0].split("-"):
+                name = word if word.lower() in people else word[:-1] if word[-1:] in ("s", "S") else ""
+                if name.lower() in people and name[0].isupper():
+                    entity = people[name.lower()]
+                    yield "name", at, at + len(name), self.named(name, [entity]), [entity]
+                at += len(word) + 1
+
+
+def gender_of(title: str) -> str:
+    return next(g for g, titles in TITLES.items() if title in titles)
+
+
+def known_names(found: list[re.Match]) -> dict[str, tuple[str, str]]:
+    """For each word of the names after titles the entity that it stands for in this text. Full names decide before single ones."""
+    names = [(m["name"].lower().split(" "), gender_of(m["title"])) for m in found if m["name"]]
+    people = {}
+    for words, gender in sorted(names, key=lambda n: (-len(n[0]), not n[1])):
+        for w in words[:-1]:
+            people.setdefault(w, (f"given:{gender}", w))
+        people.setdefault(words[-1], ("surname", words[-1]))
+    return people
+
+
+def is_ipv6(text: str) -> bool:
+    try:
+        return bool(IPv6Address(text))
+    except ValueError:
+        return False
+
+
+def issued(number: int) -> bool:
+    """Whether a US social security number is one that can be given out."""
+    area, rest = divmod(number, 10**6)
+    return 0 < area < 900 and area != 666 and rest >= 10**4 and rest % 10**4 > 0
+
+
+def checks_out(iban: str, number: int) -> bool:
+    """Whether the check digits are right once the digits of ``iban`` are those of ``number``."""
+    plain = iban.replace(" ", "")
+    digits = iter(str(number).zfill(sum(c.isdecimal() for c in plain)))
+    new = "".join(next(digits) if c.isdecimal() else c for c in plain)
+    return int("".join(str(int(c, 36)) for c in new[4:] + new[:4])) % 97 == 1
 
 
 def luhn(number: int) -> bool:
@@ -156,9 +229,11 @@ def _clashes(docs: DataFrame, key: bytes, text: str, scratch: Scratch) -> dict[t
 def replace_personal_data(docs: DataFrame, key: bytes, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` with each ``text`` after replacement, and the ``entities`` that were in it.
 
-    Found are mail addresses, IPv4 addresses, card and phone numbers, and names
-    after a title. Numbers keep their punctuation, phone numbers their country
-    code, and card numbers stay right or wrong by their check digit. Names keep
+    Found are mail and IP addresses, card, phone, bank account (IBAN) and US
+    social security numbers, and names after a title with all other mentions of
+    them in the same text. Numbers keep their punctuation, phone numbers their
+    country code, and card numbers and IBANs stay right or wrong by their check
+    digits. Names keep
     gender, script and capitals. Places are those in the old text, in
     characters. A null text gives an empty one. New columns replace kept ones
     of the same name.

@@ -40,3 +40,26 @@ def test_same_entity_same_surrogate_and_others_stay_apart(spark, monkeypatch):
     assert text[None] == text[""] == "" and all(text[t] == t for _, t, _ in rows[-2:])
     named = re.fullmatch(r"Frau (\w+) met Mr\. (\w+) ([A-Z]+)\. Mrs (\w+); Господин ([а-яА-Я]+)", text[rows[150][1]])
     assert named and named[3].lower() == named[4].lower() and named[2][0].isupper()
+
+
+def test_all_mentions_of_a_name_get_its_surrogate():
+    def new(text):
+        out, at = "", 0
+        for _, start, past, surrogate, _ in s.Surrogates(KEY).find(text):
+            out, at = out + text[at:start] + surrogate, past
+        return out + text[at:]
+
+    got = new("Weber came. Dr. Anna Weber spoke. Weber said: Anna's and WEBERS Weber-Haus, Frau Anna, weber, Webern")
+    m = re.fullmatch(r"(\w+) came\. Dr\. (\w+) (\w+) spoke\. (\w+) said: (\w+)'s and (\w+)S (\w+)-Haus, Frau (\w+), weber, Webern", got)
+    assert m and m[1] == m[3] == m[4] == m[7] == m[6].capitalize() != "Weber" and m[2] == m[5] == m[8] != "Anna"
+
+
+def test_more_number_formats():
+    m = s.Surrogates(KEY)
+    for kind, text in [("phone", "01 23 45 67 89"), ("phone", "+33 1 23 45 67 89"), ("ssn", "123-45-6789"), ("iban", "DE89 3704 0044 0532 0130 00"),
+                       ("iban", "GB29NWBK60161331926819"), ("ipv6", "2001:db8::8a2e:370:7334"), ("ipv6", "2001:0db8:0:0:0:8a2e:0370:7334")]:
+        (got,) = m.find(f"It is {text}, he said.")
+        assert got[:3] == (kind, 6, 6 + len(text)) and got[3] != text
+        if kind == "iban":
+            assert s.checks_out(got[3], int("".join(c for c in got[3] if c.isdecimal())))
+    assert not list(m.find("at 12:30:45 std::abs and a::b, x :: Int, 2024-01-02 10:11:12"))
