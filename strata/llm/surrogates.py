@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from ipaddress import IPv6Address
+from itertools import count
 from math import isqrt
 
 import pyarrow as pa
@@ -34,6 +36,8 @@ SYLLABLES = {"latin": "ba be bi bo da de di do fa ga ka ke ki ko la le li lo ma
 #: Endings that make a given name sound like one of a gender.
 ENDINGS = {("latin", "f"): ("na", "la", "ia"), ("latin", "m"): ("ron", "len", "mir"), ("latin", ""): ("ne", "re", "lis"),
            ("cyrillic", "f"): ("на", "ла", "ия"), ("cyrillic", "m"): ("рон", "лен", "мир"), ("cyrillic", ""): ("не", "ре", "лис")}
+#: Syllables of a surrogate by kind; each time that it has to be spelled anew it gets one more.
+LENGTHS = {"email": 7, "surname": 5, "given": 5}
 _NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+(?:-[^\W\d_]+)?"
 _HEX = "[0-9A-Fa-f]{1,4}"
 FOUND = re.compile(rf"""
@@ -94,7 +98,7 @@ class Surrogates:
         """The surrogate of one entity in its plain form."""
         script, turn = ("cyrillic" if re.search("[Ѐ-ӿ]", entity) else "latin"), self.again.get((kind, entity), 0)
         n, word = self._number(kind, entity, turn), []
-        for _ in range(7 if kind == "email" else 5 if kind == "surname" else 3):
+        for _ in range(LENGTHS[kind.split(":")[0]] + turn):
             n, k = divmod(n, len(SYLLABLES[script]))
             word.append(SYLLABLES[script][k])
         if kind.startswith("given"):
@@ -196,34 +200,41 @@ def luhn(number: int) -> bool:
     return sum(sum(divmod(2 * int(c), 10)) if k % 2 else int(c) for k, c in enumerate(reversed(str(number)))) % 10 == 0
 
 
-def _clashes(docs: DataFrame, key: bytes, text: str, scratch: Scratch) -> dict[tuple[str, str], int]:
-    """How often spelled entities need another spelling until no two in the corpus share one.
+def _respelled(docs: DataFrame, key: bytes, text: str, scratch: Scratch) -> DataFrame | None:
+    """For each text, by its ``md5``, how often entities in it are spelled ``again`` until no two in the corpus share a spelling.
 
-    There are so many spellings that few entities are concerned; only these
-    come to the driver.
+    Of those that share one the first keeps it, and the others get longer ones,
+    so that there are enough for any number. None if all differ at once.
     """
     field = T.StructType([T.StructField("spelled", T.ArrayType(T.ArrayType(T.StringType())))])
 
-    def spelled(texts: pa.Array) -> list[pa.Array]:
+    def entities(texts: pa.Array) -> list[pa.Array]:
         mine = Surrogates(key)
-        found = [{e for *_, spelled in mine.find(t.as_py()) for e in spelled} for t in texts]
-        return [pa.array([[[*e, mine.of(*e)] for e in sorted(es)] for es in found], pa.list_(pa.list_(pa.string())))]
-
-    found = add_from_text(docs, field, spelled, [], text).select(F.explode("spelled").alias("e"))
-    found = scratch.save(found.select(*[F.col("e")[k].alias(c) for k, c in enumerate(("kind", "entity", "new"))]).distinct(), "spelled")
-    first = found.groupBy("new").agg(F.min(F.struct("kind", "entity")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    late = [tuple(r) for r in found.join(first, "new").where("struct(kind, entity) <> first").select("kind", "entity").collect()]
-    again, given = {}, set()
-    while late:
-        turn = {e: again.get(e, 0) + 1 for e in sorted(late)}
-        again |= turn
-        new = {e: Surrogates(key, turn).of(*e) for e in turn}
-        taken = given | {r.new for r in found.join(F.broadcast(docs.sparkSession.createDataFrame([(n,) for n in new.values()], "new string")), "new", "left_semi").select("new").distinct().collect()}
-        late = []
-        for e, n in new.items():
-            (late.append(e) if n in taken else given.add(n))
-            taken.add(n)
-    return again
+        return [pa.array([[list(e) for e in sorted({e for *_, spelled in mine.find(t.as_py()) for e in spelled})] for t in texts], pa.list_(pa.list_(pa.string())))]
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            names = list(zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
+            mine = Surrogates(key, dict(zip(names, b.column(2).to_pylist(), strict=True)))
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array([mine.of(*e) for e in names], pa.string())], ["kind", "entity", "turn", "new"])
+
+    found = add_from_text(docs.select(F.col(f"`{text}`").alias("text"), F.md5(F.col(f"`{text}`")).alias("md5")), field, entities, ["md5"]).select("md5", F.explode("spelled").alias("e"))
+    found = scratch.save(found.select("md5", F.col("e")[0].alias("kind"), F.col("e")[1].alias("entity")), "entities")
+    late, turns = found.select("kind", "entity").distinct(), []
+    for turn in count():
+        new = scratch.save(late.select("kind", "entity", F.lit(turn).alias("turn")).mapInArrow(spell, "kind string, entity string, turn int, new string"), f"spelled_{turn}")
+        first = new.groupBy("new").agg(F.min(F.struct("kind", "entity")).alias("first"))
+        if turns:
+            taken = reduce(DataFrame.unionByName, turns).select("new").distinct()
+            first = first.join(taken.withColumn("taken", F.lit(True)), "new", "left").withColumn("first", F.when(F.col("taken").isNull(), F.col("first")))
+        late = new.join(first, "new").where("first is null or struct(kind, entity) <> first")
+        turns.append(new)
+        if late.isEmpty():
+            break
+    if len(turns) == 1:
+        return None
+    again = reduce(DataFrame.unionByName, turns[1:]).groupBy("kind", "entity").agg(F.max("turn").cast("string").alias("turn"))
+    return found.join(again, ["kind", "entity"]).groupBy("md5").agg(F.to_json(F.collect_set(F.array("kind", "entity", "turn"))).alias("again"))
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, keep: list[str], text: str = "text") -> DataFrame:
@@ -238,11 +249,20 @@ def replace_personal_data(docs: DataFrame, key: bytes, keep: list[str], text: st
     characters. A null text gives an empty one. New columns replace kept ones
     of the same name.
     """
-    again = _clashes(docs, key, text, Scratch(docs.sparkSession, "surrogates"))
+    respelled = _respelled(docs, key, text, Scratch(docs.sparkSession, "surrogates"))
+    old = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    # a first line tells which entities of the text are spelled anew
+    if respelled is None:
+        docs = docs.withColumn("_lines_", F.concat(F.lit("[]\n"), old))
+    else:
+        docs = (docs.withColumn("_md5_", F.md5(F.col(f"`{text}`"))).join(respelled.select(F.col("md5").alias("_md5_"), F.col("again").alias("_again_")), "_md5_", "left")
+                .withColumn("_lines_", F.concat(F.coalesce("_again_", F.lit("[]")), F.lit("\n"), old)))
 
     def replace(texts: pa.Array) -> list[pa.Array]:
-        mine, new, entities = Surrogates(key, again), [], []
-        for old in texts.to_pylist():
+        common, new, entities = Surrogates(key), [], []
+        for lines in texts.to_pylist():
+            again, old = lines.split("\n", 1)
+            mine = common if again == "[]" else Surrogates(key, {(kind, entity): int(turn) for kind, entity, turn in json.loads(again)})
             found, parts, at = [], [], 0
             for kind, start, past, surrogate, _ in mine.find(old):
                 parts += [old[at:start], surrogate]
@@ -252,7 +272,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, keep: list[str], text: st
             entities.append(found)
         return [pa.array(new, pa.string()), pa.array(entities, _ENTITIES)]
 
-    return add_from_text(docs, REPLACED, replace, keep, text)
+    return add_from_text(docs, REPLACED, replace, keep, "_lines_")
 
 
 def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -63,3 +63,12 @@ def test_more_number_formats():
         if kind == "iban":
             assert s.checks_out(got[3], int("".join(c for c in got[3] if c.isdecimal())))
     assert not list(m.find("at 12:30:45 std::abs and a::b, x :: Int, 2024-01-02 10:11:12"))
+
+
+def test_more_names_than_spellings(spark, monkeypatch):
+    monkeypatch.setitem(s.SYLLABLES, "latin", ["ba", "do"])
+    monkeypatch.setattr(s, "LENGTHS", {"email": 1, "surname": 1, "given": 1})
+    names = ["N" + "".join(chr(97 + int(c)) for c in f"{i:03}") for i in range(60)]
+    docs = spark.createDataFrame([(f"Mrs {n} Miller. {n} left.",) for n in names], "text string")
+    got = [re.fullmatch(r"Mrs (\w+) (\w+)\. (\w+) left\.", r.text) for r in s.replace_personal_data(docs, KEY, []).collect()]
+    assert all(m[1] == m[3] for m in got) and len({m[1] for m in got}) == 60 and len({m[2] for m in got}) == 1
