@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.session import run_folder
 from strata.sinks.store import TableStore
-from strata.sources.landed_csv import SALES_TYPES, evolved_schema, merge_schema, parse
+from strata.sources.landed_csv import SALES_TYPES, SCHEMA_COLUMNS, evolved_schema, merge_schema, parse
 from strata.sources.tables import split_table_path, stream_table
 from strata.streaming.runs import run_batches
 
@@ -26,9 +26,24 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return parse(landed_files(spark, folder))
 
 
+def record_columns(store: TableStore, files: DataFrame, types: Mapping[str, str] = SALES_TYPES, table: str = "landed_columns") -> DataFrame:
+    """Add the columns of ``files`` to the stored column list and return it.
+
+    Stored columns keep their places and first files. A column that arrives
+    with another type than the stored one fails, and the list stays as it was.
+    """
+    stored = store.read(table)
+    known = [] if stored is None else stored.orderBy("position").collect()
+    found = evolved_schema(files, types).orderBy("position").collect()
+    merged = merge_schema([(r.column_name, r.data_type) for r in known], [(r.column_name, r.data_type) for r in found])
+    first = {r.column_name: r.first_file for r in [*found, *known]}
+    store.write(table, store.spark.createDataFrame([(n, t, k + 1, first[n]) for k, (n, t) in enumerate(merged)], SCHEMA_COLUMNS).coalesce(1))
+    return store.read(table)
+
+
 def csv_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """The ingested table's columns with type, position and the file that introduced them."""
-    return evolved_schema(landed_files(spark, folder))
+    return record_columns(TableStore.create(spark, run_folder(spark, "csv-columns")), landed_files(spark, folder))
 
 
 class CsvIngest:

@@ -91,6 +91,12 @@ class TableStore:
         """``(version, path)`` of the published version, or None."""
         return self._load().get(table)
 
+    def last_batch(self, table: str) -> int | None:
+        """The last complete micro-batch of a table that streams append to; None if it was never published."""
+        cur = self.current(table)
+        batches = cur and self._published[table][cur[0]]
+        return batches[1] if batches else None
+
     def next_version(self, table: str) -> int:
         cur = self.current(table)
         base = max(cur[0] if cur else 0, self._staged.get(table, 0), self._begun(table))
@@ -138,15 +144,19 @@ class TableStore:
         return first or 0, last or 0
 
     # -- data --------------------------------------------------------------
-    def read(self, table: str, version: int | None = None) -> DataFrame | None:
-        """The published version of ``table`` (or an earlier one by number); None if never published."""
+    def read(self, table: str, version: int | None = None, schema: T.StructType | str | None = None) -> DataFrame | None:
+        """The published version of ``table`` (or an earlier one by number); None if never published.
+
+        Files whose columns differ need the ``schema`` of the whole table.
+        """
         cur = self.current(table)
         if cur is None:
             return None
         version = cur[0] if version is None else version
         if version not in self._published[table]:
             raise LookupError(f"{table} version {version} was never published")
-        df = self.spark.read.parquet(self.path(table, version))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        df = reader.parquet(self.path(table, version))
         batches = self._published[table][version]
         return df if batches is None else df.where(F.col(BATCH).between(*batches)).drop(BATCH)
 

@@ -10,7 +10,9 @@ their leading zeros; a type that conflicts with the stored schema fails.
 
 Parsing is one pass over the files, whatever their headers: each text is cut
 into records, where line breaks inside quotes don't count, and each record's
-fields are looked up by their place in the file's own header.
+fields are looked up by their place in the file's own header. Files too large
+for one task are cut by :mod:`strata.sources.large_csv`, which gives the same
+records.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ class SchemaConflict(ValueError):
 
 def read_landed_folder(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """One row per CSV file in ``folder``: path, modification time and whole text."""
-    return (spark.read.option("wholetext", True).option("pathGlobFilter", glob).text(folder)
+    return (spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_path"),
                     F.col("_metadata.file_modification_time").alias("landed_at"),
                     F.col("value").alias("content")))
@@ -84,23 +86,32 @@ def _values(fields: Column) -> Column:
     return F.transform(fields, plain)
 
 
+def header_names(record: Column) -> Column:
+    """The column names in a header record."""
+    return _values(_split(record))
+
+
 def records(files: DataFrame) -> DataFrame:
     """One row per non-empty record: file_path, landed_at, header (its names), line_number, line.
 
     CRLF and LF endings are both accepted; a missing final line break is fine.
-    ``line_number`` counts the file's records, the header being 0.
+    The first non-empty record is the header. ``line_number`` counts records
+    and empty lines from there.
     """
     found = F.regexp_extract_all(F.concat(F.lit("\n"), "content"), F.lit(_RECORD), F.lit(1))
-    return (files.select("file_path", "landed_at", found.alias("__records"))
-            .withColumn("header", _values(_split(F.element_at("__records", 1))))
-            .select("file_path", "landed_at", "header", F.posexplode("__records").alias("line_number", "line"))
+    first = F.get(F.filter("__records", lambda r: r != ""), F.lit(0))
+    # All that is computed per file comes before the explode; otherwise each record would carry the whole file along.
+    return (files.select("file_path", "landed_at", found.alias("__records")).withColumn("__first", first)
+            .withColumns({"header": header_names(F.col("__first")), "__at": F.array_position("__records", F.col("__first")).cast("int")})
+            .select("file_path", "landed_at", "header", "__at", F.posexplode_outer("__records").alias("line_number", "line"))
+            .withColumn("line_number", F.col("line_number") - F.col("__at") + 1).drop("__at")
             .filter((F.col("line_number") > 0) & (F.col("line") != "")))
 
 
 def header_columns(files: DataFrame) -> DataFrame:
     """One row per (file, header column): file_path, landed_at, column_name, header_position."""
-    first = F.regexp_extract(F.concat(F.lit("\n"), "content"), _RECORD, 1)
-    return (files.select("file_path", "landed_at", F.posexplode(_values(_split(first))).alias("header_position", "column_name"))
+    first = F.regexp_extract("content", rf"\A(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)", 1)
+    return (files.select("file_path", "landed_at", F.posexplode(header_names(first)).alias("header_position", "column_name"))
             .filter(F.col("column_name") != ""))
 
 
@@ -152,20 +163,32 @@ def parse(files: DataFrame, columns: list[tuple[str, str]] | None = None,
     ``columns`` is the table's ``(column_name, data_type)`` list; by default
     it is derived from the files. Records with a different number of fields
     than their header (for example a truncated last line), or with a quote that
-    stays open, are kept, with their raw text in ``_corrupt_record``. Empty fields are NULL. Values that do not fit a typed
-    column become NULL. Output: the table's columns, then file_path,
-    landed_at, line_number and ``_corrupt_record``.
+    stays open, are kept, with their raw text in ``_corrupt_record``. Empty
+    fields are NULL. Values that do not fit a typed column become NULL. Output:
+    the table's columns, then file_path, landed_at, line_number and
+    ``_corrupt_record``.
     """
     if columns is None:
         columns = [(r.column_name, r.data_type) for r in
                    evolved_schema(files, types).orderBy("position").collect()]
-    split = records(files).withColumn("__fields", _split(F.col("line")))
+    return table_rows(split_records(records(files)), columns)
+
+
+def split_records(found: DataFrame) -> DataFrame:
+    """Records (see :func:`records`) with their ``fields``, and with the raw text of damaged ones in ``_corrupt_record``."""
+    split = found.withColumn("__fields", _split(F.col("line")))
     whole = (F.size("__fields") == F.size("header")) & ~F.element_at("__fields", -1).rlike(rf"^{_QUOTED}\z")
-    parsed = split.select("*", _values(F.col("__fields")).alias("__values"), F.when(~whole, F.col("line")).alias(CORRUPT))
+    if "cut" in found.columns:
+        whole = whole & ~F.col("cut")
+    return split.select("file_path", "landed_at", "header", "line_number", _values(F.col("__fields")).alias("fields"),
+                        F.when(~whole, F.col("line")).alias(CORRUPT))
+
 
+def table_rows(split: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """The fields of :func:`split_records` under the table's ``columns``, looked up in each record's own header."""
     def value(name: str, data_type: str) -> Column:
         place = F.array_position("header", name).cast("int") - 1  # -1, which gives NULL, if the file has no such column
-        text = F.nullif(F.get("__values", place), F.lit(""))
+        text = F.nullif(F.get("fields", place), F.lit(""))
         return (text if data_type == "STRING" else text.try_cast(data_type)).alias(name)
 
-    return parsed.select(*[value(n, t) for n, t in columns], "file_path", "landed_at", "line_number", CORRUPT)
+    return split.select(*[value(n, t) for n, t in columns], "file_path", "landed_at", "line_number", CORRUPT)

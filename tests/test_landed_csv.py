@@ -138,3 +138,39 @@ def test_landed_sales_reach_silver(spark, tmp_path):
     silver, failure = flow.refresh_silver()
     assert failure is not None and {r.customer_id for r in silver.collect()} == {"K1", "K5"}
     assert flow.store.read("silver_customer").count() == 1 and flow.read().count() == 3
+
+
+def test_first_line_may_be_empty(spark):
+    # Made-up files for the test.
+    rows = [("f0", dt.datetime(2024, 1, 1), "\n\r\n\na,b\n1,2\n\n3,4\n"), ("f1", dt.datetime(2024, 1, 2), "\r\nb,c\r\n5,6"), ("f2", dt.datetime(2024, 1, 3), "\n\n")]
+    files = spark.createDataFrame(rows, "file_path string, landed_at timestamp, content string")
+    assert [r.column_name for r in evolved_schema(files).orderBy("position").collect()] == ["a", "b", "c"]
+    got = parse(files).orderBy("file_path", "line_number").collect()
+    assert [(r.file_path, r.a, r.b, r.c, r.line_number, r._corrupt_record) for r in got] == [
+        ("f0", "1", "2", None, 1, None), ("f0", "3", "4", None, 3, None), ("f1", None, "5", "6", 1, None)]
+
+
+def test_files_in_many_blocks_give_the_same_records(spark, tmp_path):
+    from random import Random
+
+    from strata.sources.landed_csv import read_landed_folder, records, split_records
+    from strata.sources.large_csv import large_records
+
+    # Made-up files for the test: quotes that span lines, doubled and stray quotes, empty lines, both line ends, one open quote.
+    rnd, fields = Random(5), ['"a\nb"', '"x, ""y""\r\n\r\n"', '5" tall', '"q"tail', "", '""', '"\n\n\n,""\n"', "plain", '""""', "é"]
+    for k in range(6):
+        lines = ["", "h1,h2,\"h\n3\""][k % 2:] + [",".join(rnd.choices(fields, k=rnd.choice([3, 3, 3, 2]))) for _ in range(150)] + (['1,"open', "2,3,4"] if k == 3 else [])
+        (tmp_path / f"f{k}.csv").write_bytes((["\n", "\r\n"][k % 2]).join(lines).encode() + (b"\n" if k % 3 else b""))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        found = large_records(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).selectExpr("_metadata.file_block_start").distinct().count() > 10
+        seen = lambda df: sorted((r.file_path, r.line_number, r.header, r.fields, (r._corrupt_record or "").rstrip("\n")) for r in split_records(df).collect())
+        got, want = seen(found), seen(records(read_landed_folder(spark, str(tmp_path))))
+        assert got == want and len(got) > 700
+        cut = split_records(large_records(spark, str(tmp_path), longest=12)).where("_corrupt_record is not null")
+        assert cut.count() > 100 and cut.agg({"_corrupt_record": "max"}).first()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
