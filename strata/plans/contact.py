@@ -37,6 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions.cleanse import CONTACT_COLUMNS, add_table_audit, cleanse_contact, matches_whole
 from strata.functions.patterns import EMAIL_PATTERN, VALID_STATUSES
 from strata.operators.dedup import first_seen_per_key
+from strata.operators.erasure import remaining, remember, remembered, without_erased
 from strata.operators.quality import Rule, apply_rules, observed_metrics, observed_totals, quarantine
 from strata.operators.reports import customers_by_state, row_count
 from strata.operators.scd import current_dimension, open_history_rows
@@ -70,6 +71,8 @@ GOLD = (CURRENT, HISTORY, BY_STATE)
 LAYERS = STREAMED + GOLD
 # Runs and repairs are numbered by the store, so that numbers go on across processes.
 RUNS, REPAIRS = "contact_runs", "contact_repairs"
+#: Tells which dedup state silver has after people were erased.
+MOVED_STATE = "silver_first_seen_moved"
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("run_number", T.IntegerType(), False),
@@ -206,9 +209,10 @@ class ContactFlow:
         st = self.store
         out, metrics_path = st.path(BRONZE, version), st.aux("bronze_metrics", version)
         stream = stream_table(self.spark, self.source, self._source_schema(), self.glob, self.max_files)
+        erased = remembered(st)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            audited = add_table_audit(batch, SOURCE, self.clock)
+            audited = add_table_audit(without_erased(batch, KEY, erased), SOURCE, self.clock)
             kept, obs = apply_rules(audited, BRONZE_RULES, f"contact_bronze_{batch_id}")
             kept.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
             self._write_metrics(metrics_path, batch_id, run_number, obs, BRONZE_RULES)
@@ -218,7 +222,7 @@ class ContactFlow:
     def _silver_stream(self, bronze_version: int, version: int, run_number: int) -> StreamingQuery:
         st = self.store
         out = st.path(SILVER, version)
-        state = st.aux("silver_first_seen", version)
+        state = self._first_seen(version)
         metrics_path = st.aux("silver_metrics", version)
         stream = self.spark.readStream.schema(self._bronze_schema()).parquet(st.path(BRONZE, bronze_version))
 
@@ -234,6 +238,11 @@ class ContactFlow:
         init_state(self.spark, state, T.StructType(self._silver_schema().fields[:-1]))
         return start_batches(stream, handle, st.checkpoint(SILVER, version))
 
+    def _first_seen(self, version: int) -> str:
+        """The dedup state of a silver version; it moves when people are erased from it."""
+        moves = self.store.read(MOVED_STATE)
+        return self.store.aux("silver_first_seen" if moves is None else f"silver_first_seen{moves.first()[0]}", version)
+
     def _quarantine_stream(self, bronze_version: int, version: int) -> StreamingQuery:
         st = self.store
         clock = F.current_timestamp() if self.clock is None else self.clock
@@ -255,7 +264,7 @@ class ContactFlow:
                 started.append(start_append(project(rows), self.store.path(t, v), self.store.checkpoint(t, v)))
         if BY_STATE in want:
             # An aggregate over all of silver, so it is recomputed.
-            staged[BY_STATE] = self.store.stage(BY_STATE, state_report(self.spark.read.parquet(silver_path)))
+            staged[BY_STATE] = self.store.stage(BY_STATE, state_report(self.store.everything(SILVER, silver_version)))
         await_all(*started)
         return streams, staged
 
@@ -282,9 +291,13 @@ class ContactFlow:
         (bronze always runs). A full refresh starts new checkpoints and new
         dedup state and writes every table as a new version, published only
         once all are complete. It includes every table published before, as
-        these would otherwise go on from rows that are no longer there.
+        these would otherwise go on from rows that are no longer there. A run
+        that starts a table whose input was compacted or partly erased refreshes
+        all as well, because streams begin with batches that are gone.
         """
         want = set(layers) | {BRONZE}
+        new = {t for t in want if not self.store.current(t)}
+        full_refresh |= bool(new & {SILVER, QUARANTINE, *GOLD} and self.store.revised(BRONZE) or new & set(GOLD) and self.store.revised(SILVER))
         if full_refresh:
             want |= {t for t in LAYERS if self.store.current(t)}
         if want & set(GOLD):
@@ -324,7 +337,7 @@ class ContactFlow:
         clock = F.current_timestamp() if self.clock is None else self.clock
         version = self.store.current(SILVER)[0]
         # All of silver, with what an interrupted run or repair has already added.
-        there = self.spark.read.parquet(self.store.path(SILVER, version)).select(KEY)
+        there = self.store.everything(SILVER, version).select(KEY)
         found = (first_seen_per_key(passing, [KEY], [ORDER]).join(there, KEY, "left_anti")
                  .withColumn("processed_timestamp", clock))
         # Below zero, so that no batch of the silver stream has the same number.
@@ -334,6 +347,47 @@ class ContactFlow:
         self.store.publish_all(staged, "repair", appended=gold | {SILVER: version})
         return self.spark.read.parquet(path)
 
+    def erase(self, keys: DataFrame) -> list[tuple[str, int, int]]:
+        """Erase the people with these ``keys`` from every table, and keep them out of later runs.
+
+        To be called between complete runs. Returns the rows erased and left
+        per layer with keys, 0 for those never published. Earlier versions can't
+        be read afterwards. See :mod:`strata.operators.erasure` for how keys match.
+        """
+        st, erased = self.store, remember(self.store, keys)
+        layers = (BRONZE, SILVER, QUARANTINE, CURRENT, HISTORY)
+        rows, counts = remaining(st, layers, KEY, erased)
+        old = []
+        if st.current(SILVER):
+            version = st.current(SILVER)[0]
+            state = self._first_seen(version)
+            kept = without_erased(self.spark.read.parquet(state), KEY, erased)
+            if kept.count() < self.spark.read.parquet(state).count():
+                old = [state]
+                move = st.next_version(f"{MOVED_STATE}_number")
+                kept.write.partitionBy("batch_id").parquet(st.aux(f"silver_first_seen{move}", version))
+                st.write(MOVED_STATE, self.spark.createDataFrame([(move,)], "number int").coalesce(1))
+        if st.current(BY_STATE) and SILVER in rows:
+            rows[BY_STATE] = state_report(rows[SILVER])
+        st.replace(rows, note="erasure", forget=LAYERS)
+        st.remove([*old, *st.unreachable(LAYERS)])
+        return counts
+
+    def compact_bronze(self, rows_per_file: int = 1_000_000) -> tuple[int, int]:
+        """Keep the rows of bronze in fewer files, if they fit; returns the number of files before and after.
+
+        The stream goes on from its checkpoint. Readers see the old files until
+        the new ones are complete; the old ones stay in place, so that running
+        queries can end.
+        """
+        count = lambda: self.table(BRONZE).select(F.input_file_name().alias("f")).distinct().count()
+        bronze_df, before = self.table(BRONZE), count()
+        files = max(1, -(-bronze_df.count() // rows_per_file))
+        if files >= before:
+            return before, before
+        self.store.replace({BRONZE: bronze_df.coalesce(files)}, note="compaction")
+        return before, count()
+
     # -- reading ---------------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         df = self.store.read(name)

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from strata.functions.cleanse import add_file_audit, cleanse_sales, validity_flags
 from strata.operators.dedup import latest_per_key
+from strata.operators.erasure import remaining, remember, remembered, without_erased
 from strata.operators.quality import (
     ExpectationFailed,
     Rule,
@@ -222,7 +223,7 @@ class SalesFlow:
 
         metrics = {}
         if BRONZE in want:
-            src = read_source(self.spark, self.source)
+            src = without_erased(read_source(self.spark, self.source), KEY, remembered(st))
             kept, obs = apply_rules(audit(src, self.clock, self.today), BRONZE_RULES, "sales_bronze")
             st.publish(BRONZE, st.stage(BRONZE, kept, partition_by=["load_date"]))
             report.published[BRONZE] = True
@@ -296,6 +297,23 @@ class SalesFlow:
                 report.published[t] = True
         return report
 
+    def erase(self, keys: DataFrame) -> list[tuple[str, int, int]]:
+        """Erase the people with these ``keys`` from every table, and keep them out of later runs.
+
+        Returns the rows erased and left per layer with keys, 0 for those
+        never published. Earlier versions can't be read afterwards. See
+        :mod:`strata.operators.erasure` for how keys match.
+        """
+        st, erased = self.store, remember(self.store, keys)
+        layers = (BRONZE, REJECTS, SILVER, DIM1, DIM2)
+        rows, counts = remaining(st, (*layers, DIM2_LOG), KEY, erased)
+        if SILVER in rows:
+            country = gold_country_sales(rows[SILVER])
+            rows |= {t: df for t, df in ((COUNTRY, country), (VIEW, materialized_view(self.spark, country))) if st.current(t)}
+        st.replace(rows, {BRONZE: ["load_date"]}, "erasure", forget=(*LAYERS, DIM2_LOG))
+        st.remove(st.unreachable((*LAYERS, DIM2_LOG)))
+        return counts[:len(layers)]
+
     def rule_history(self) -> DataFrame:
         """Per-rule counts recorded by every run against this store, oldest first."""
         schema = ("table string, rule string, action string, passed bigint, failed bigint, "

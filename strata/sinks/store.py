@@ -9,7 +9,9 @@ seen. Nothing is overwritten in place and nothing is deleted.
 
 A table that streams append to keeps its version and grows by one folder per
 micro-batch. The log then also names the first and last batch that are
-complete, and readers see no others.
+complete, and readers see no others. Finished batches can be replaced by a
+revision, a folder beside them with other rows or fewer files. Readers take it
+instead of the batches it covers, while streams go on as before.
 
 All reads and writes go through Spark, so the root may be any file system
 Spark can reach (a shared cluster folder, HDFS or an object store).
@@ -19,7 +21,9 @@ One writer per root is assumed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +40,25 @@ LOG_SCHEMA = T.StructType([
     T.StructField("note", T.StringType(), True),
     T.StructField("first_batch", T.LongType(), True),
     T.StructField("last_batch", T.LongType(), True),
+    T.StructField("revision", T.IntegerType(), True),
+    T.StructField("covered_from", T.LongType(), True),
+    T.StructField("covered_to", T.LongType(), True),
+    T.StructField("oldest", T.IntegerType(), True),
 ])
 
 BEGUN_SCHEMA = T.StructType([T.StructField("version", T.IntegerType())])
 
 
+class Appended(NamedTuple):
+    """The complete batches of a table that streams append to, and the revision that stands for some of them."""
+
+    first: int
+    last: int
+    revision: int | None = None
+    covered_from: int | None = None
+    covered_to: int | None = None
+
+
 class TableStore:
     """Versioned Parquet tables with an append-only publish log."""
 
@@ -48,21 +66,25 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[str, tuple[int, str]] | None = None
-        self._published: dict[str, dict[int, tuple[int, int] | None]] = {}
+        self._published: dict[str, dict[int, Appended | None]] = {}
         self._staged: dict[str, int] = {}
+        self._created = False
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "TableStore":
         """Start an empty store at a new ``root``."""
         store = cls(spark, root)
         spark.createDataFrame([], LOG_SCHEMA).write.mode("append").json(f"{store.root}/_published")
-        store._current = {}
+        store._current, store._created = {}, True
         return store
 
     # -- locations -----------------------------------------------------
     def path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:05d}"
 
+    def revision_path(self, table: str, version: int, revision: int) -> str:
+        return f"{self.path(table, version)}.r{revision:05d}"
+
     def checkpoint(self, name: str, version: int) -> str:
         """Stream checkpoint folder bound to one table version."""
         return f"{self.root}/_checkpoints/{name}/v{version:05d}"
@@ -76,14 +98,17 @@ class TableStore:
         if self._current is None:
             try:
                 rows = (self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_published")
-                        .groupBy("table", "version").agg(F.min("first_batch"), F.max("last_batch")).collect())
+                        .groupBy("table", "version").agg(
+                            F.min("first_batch"), F.max("last_batch"), F.max(F.struct("revision", "covered_from", "covered_to")), F.max("oldest")).collect())
             except AnalysisException as e:
                 if e.getCondition() != "PATH_NOT_FOUND":
                     raise
                 rows = []
             self._published = {}
-            for t, v, first, last in rows:
-                self._published.setdefault(t, {})[v] = None if last is None else (first, last)
+            oldest = {t: max(o or 0 for u, *_, o in rows if u == t) for t in {r[0] for r in rows}}
+            for t, v, first, last, revised, _ in rows:
+                if v >= oldest[t]:
+                    self._published.setdefault(t, {})[v] = None if last is None else Appended(first, last, *revised)
             self._current = {t: (max(vs), self.path(t, max(vs))) for t, vs in self._published.items()}
         return self._current
 
@@ -95,7 +120,7 @@ class TableStore:
         """The last complete micro-batch of a table that streams append to; None if it was never published."""
         cur = self.current(table)
         batches = cur and self._published[table][cur[0]]
-        return batches[1] if batches else None
+        return batches.last if batches else None
 
     def next_version(self, table: str) -> int:
         cur = self.current(table)
@@ -125,23 +150,101 @@ class TableStore:
         file, so readers see either all of the new data or none of it.
         """
         appended = appended or {}
-        batches = dict(zip(appended, together(*[partial(self._batches, t, v) for t, v in appended.items()])))
-        versions = versions | appended
-        if not versions:
+        found = dict(zip(appended, together(*[partial(self._batches, t, v) for t, v in appended.items()])))
+        self._log({**{t: (v, None) for t, v in versions.items()}, **{t: (v, found[t]) for t, v in appended.items()}}, note)
+
+    def _log(self, entries: dict[str, tuple[int, Appended | None]], note: str, forget: bool = False) -> None:
+        """Write one log file. With ``forget``, versions before those named can't be read any more."""
+        if not entries:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, v, self.path(t, v), now, note, *(batches.get(t) or (None, None))) for t, v in versions.items()]
+        rows = [(t, v, self.path(t, v), now, note, *(batches or [None] * 5), v if forget else None) for t, (v, batches) in entries.items()]
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.root}/_published"))
         current = self._load()
-        for t, v in versions.items():
+        for t, (v, batches) in entries.items():
             current[t] = (v, self.path(t, v))
-            self._published.setdefault(t, {})[v] = batches.get(t)
+            known = self._published.setdefault(t, {})
+            known[v] = batches
+            if forget:
+                self._published[t] = {v: batches}
+
+    def _batches(self, table: str, version: int) -> Appended:
+        """The first and last batch with rows, and the revision there is."""
+        before = self._state(table, version)
+        found = self._appended(table, version, before, None, complete=False, keep_batch=True).agg(F.min(BATCH), F.max(BATCH)).first()
+        ends = [b for b in (*found, *(before[:2] if before else ())) if b is not None] or [0]
+        return Appended(min(ends), max(ends), *(before[2:] if before else ()))
+
+    def _state(self, table: str, version: int) -> Appended | None:
+        self._load()
+        return self._published.get(table, {}).get(version)
+
+    def revised(self, table: str) -> bool:
+        """Whether a revision replaced batches of the current version, which streams that start now would miss."""
+        cur = self.current(table)
+        batches = cur and self._published[table][cur[0]]
+        return bool(batches and batches.revision)
 
-    def _batches(self, table: str, version: int) -> tuple[int, int]:
-        """The first and last batch with rows."""
-        first, last = self.spark.read.parquet(self.path(table, version)).agg(F.min(BATCH), F.max(BATCH)).first()
-        return first or 0, last or 0
+    def replace(self, rows: Mapping[str, DataFrame], partition_by: Mapping[str, list[str]] | None = None, note: str = "",
+                forget: Iterable[str] | None = None) -> None:
+        """Publish other rows in place of all that the current versions of some tables hold, all at once.
+
+        Tables that streams append to keep their version and get a revision;
+        others get a new version. Of the tables in ``forget``, changed or not,
+        no older version can be read any more.
+        """
+        entries = {}
+        for t, df in rows.items():
+            version, _ = self.current(t)
+            batches = self._published[t][version]
+            if batches is None:
+                entries[t] = (self.stage(t, df, (partition_by or {}).get(t)), None)
+            else:
+                revision = self.next_version(f"{t}_revisions")
+                df.write.parquet(self.revision_path(t, version, revision))
+                entries[t] = (version, Appended(batches.first, batches.last, revision, batches.first, batches.last))
+        for t in forget or ():
+            if t not in entries and self.current(t):
+                version, _ = self.current(t)
+                entries[t] = (version, self._published[t][version])
+        self._log(entries, note, forget is not None)
+
+    def unreachable(self, tables: Iterable[str]) -> list[str]:
+        """Folders of ``tables`` that no reader of this store gets to see: replaced, forgotten or never published."""
+        found = []
+        for t in tables:
+            self._load()
+            known = self._published.get(t, {})
+            kept = {self.path(t, v) for v in known} | {self.revision_path(t, v, b.revision) for v, b in known.items() if b and b.revision}
+            found += [f for f in self._folders(f"{self.root}/{t}") if f not in kept]
+            for v, b in known.items():
+                if b and b.revision:
+                    found += [f for f in self._folders(self.path(t, v)) if b.covered_from <= int(f.rpartition("=")[2]) <= b.covered_to]
+        return found
+
+    def _hadoop(self, path: str) -> tuple:
+        context = self.spark.sparkContext
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        return target, target.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def _folders(self, path: str) -> list[str]:
+        target, system = self._hadoop(path)
+        return [f"{path}/{s.getPath().getName()}" for s in (system.listStatus(target) if system.exists(target) else ()) if s.isDirectory()]
+
+    def remove(self, folders: Iterable[str]) -> list[str]:
+        """Delete ``folders`` of this store if this object created it, and so wrote them itself. Returns those that are left.
+
+        What earlier processes wrote is for the keeper of the storage to delete.
+        """
+        if not self._created:
+            return list(folders)
+        for folder in folders:
+            if not folder.startswith(f"{self.root}/"):
+                raise ValueError(f"{folder} is not in this store")
+            target, system = self._hadoop(folder)
+            system.delete(target, True)
+        return []
 
     # -- data --------------------------------------------------------------
     def read(self, table: str, version: int | None = None, schema: T.StructType | str | None = None) -> DataFrame | None:
@@ -155,10 +258,31 @@ class TableStore:
         version = cur[0] if version is None else version
         if version not in self._published[table]:
             raise LookupError(f"{table} version {version} was never published")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        df = reader.parquet(self.path(table, version))
         batches = self._published[table][version]
-        return df if batches is None else df.where(F.col(BATCH).between(*batches)).drop(BATCH)
+        if batches is None:
+            return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(self.path(table, version))
+        return self._appended(table, version, batches, schema)
+
+    def everything(self, table: str, version: int) -> DataFrame:
+        """All rows of a table that streams append to, with those that readers don't see yet."""
+        return self._appended(table, version, self._state(table, version), None, complete=False)
+
+    def _appended(self, table: str, version: int, batches: Appended | None, schema: T.StructType | str | None,
+                  complete: bool = True, keep_batch: bool = False) -> DataFrame:
+        """The batches of a version, those that a revision covers taken from there."""
+        read = lambda kind, path: (self.spark.read if kind is None else self.spark.read.schema(kind)).parquet(path)
+        revised = None
+        if batches and batches.revision:
+            revised = read(schema, self.revision_path(table, version, batches.revision))
+            if BATCH not in revised.columns:
+                revised = revised.withColumn(BATCH, F.lit(batches.covered_to).cast("long"))
+            schema = revised.schema
+        out = read(schema, self.path(table, version))
+        if complete:
+            out = out.where(F.col(BATCH).between(batches.first, batches.last))
+        if revised is not None:
+            out = revised.fillna(batches.covered_to, [BATCH]).unionByName(out.where(~F.col(BATCH).between(batches.covered_from, batches.covered_to)))
+        return out if keep_batch else out.drop(BATCH)
 
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
               max_records_per_file: int | None = None) -> int:
