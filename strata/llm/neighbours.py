@@ -8,7 +8,8 @@ at a vector's place in the graph and moves on to the neighbours of the nearest
 vectors found so far.
 
 The graph is built on components rounded to 8 bits, which keeps what is
-shuffled small. Searches measure distances on the original vectors.
+shuffled small. Each vector has a scale of its own, so a very large one doesn't
+blur the others. Searches measure distances on the original vectors.
 """
 
 from __future__ import annotations
@@ -36,8 +37,16 @@ def _nearest(found: DataFrame, most: int) -> DataFrame:
     return found.groupBy("node").agg(F.slice(F.array_sort(F.collect_set(F.struct("distance", "near"))), 1, most).alias("near"))
 
 
+def _encoded(vectors: np.ndarray) -> list[bytes]:
+    """Each row as its scale, a 32-bit number, and its components in parts of that."""
+    scale = np.minimum(np.abs(vectors).max(1) / 127, 1e15).astype(np.float32)
+    parts = np.clip(np.rint(vectors / np.maximum(scale, 1e-30)[:, None].astype(float)), -127, 127).astype(np.int8)
+    return [s.tobytes() + p.tobytes() for s, p in zip(scale, parts, strict=True)]
+
+
 def _matrix(codes: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1).astype(np.float32)
+    raw = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1)
+    return raw[:, 4:].astype(np.float32) * raw[:, :4].copy().view(np.float32)
 
 
 def _links(node: np.ndarray, near: np.ndarray, distance: np.ndarray) -> pa.RecordBatch:
@@ -45,9 +54,9 @@ def _links(node: np.ndarray, near: np.ndarray, distance: np.ndarray) -> pa.Recor
 
 
 def _squares(x: np.ndarray) -> np.ndarray:
-    """Squared distances between all rows of the last two axes; exact, as the components are small whole numbers."""
-    s = (x * x).sum(-1)
-    return s[..., :, None] + s[..., None, :] - 2 * x @ np.swapaxes(x, -1, -2)
+    """Squared distances between all rows."""
+    s = (x * x).sum(1)
+    return np.maximum(s[:, None] + s - 2 * x @ x.T, 0)
 
 
 def _first_links(codes: DataFrame, size: int, degree: int) -> DataFrame:
@@ -113,17 +122,17 @@ def distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
 
 def build_graph(nodes: DataFrame, scratch: Scratch, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
     """``near``: about the ``degree`` nearest other nodes of each of ``nodes`` (node, vector)."""
-    top = nodes.agg(F.max(F.array_max(F.transform("vector", F.abs))), F.max(F.size("vector"))).first()
-    if top[0] is None:
+    size = nodes.agg(F.max(F.size("vector"))).first()[0]
+    if size is None:
         return nodes.sparkSession.createDataFrame([], "node long, near array<struct<distance: float, near: long>>")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            codes = np.rint(b.column(1).flatten().to_numpy() * (127 / top[0])).astype(np.int8).reshape(b.num_rows, -1)
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array([c.tobytes() for c in codes], pa.binary())], ["node", "vector", "code"])
+            codes = _encoded(b.column(1).flatten().to_numpy().reshape(b.num_rows, -1)) if b.num_rows else []
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(codes, pa.binary())], ["node", "vector", "code"])
 
     codes = scratch.save(nodes.select("node", "vector").mapInArrow(pack, "node long, vector array<double>, code binary"), "codes")
-    graph = scratch.save(_nearest(_first_links(codes, top[1], degree), degree), "graph_0")
+    graph = scratch.save(_nearest(_first_links(codes, size, degree), degree), "graph_0")
     for k in range(1, rounds + 1):
         old = graph.select("node", F.explode("near").alias("l")).select("node", "l.near", "l.distance")
         graph = scratch.save(_nearest(old.union(_descend(codes, graph, degree)), degree), f"graph_{k}")

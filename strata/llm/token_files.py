@@ -82,21 +82,25 @@ class _Numbers(dict):
 class Encoder:
     """Encodes texts with a definition for the tokenizers library, closing each with an end id.
 
-    Byte-level tokenizers cut a text before every space that follows a
-    character other than white space, and encode the pieces by themselves. For
-    them, each different piece is encoded once and its ids are looked up from
-    then on. Others get whole texts.
+    A special token's name inside a text is that token, as the library has it by default.
+
+    Byte-level tokenizers cut a text around special tokens and before every
+    space that follows a character other than white space, and encode the
+    pieces by themselves. For them, each different piece is encoded once and its
+    ids are looked up from then on. Others get whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is just text
         self.type = pa.uint16() if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else pa.uint32()
         parts = json.loads(definition)
         cutter = parts.get("pre_tokenizer") or {}
         self.by_piece = (parts["model"]["type"] == "BPE" and not parts.get("normalizer") and cutter.get("type") == "ByteLevel"
-                         and not cutter.get("add_prefix_space") and cutter.get("use_regex", True))
+                         and not cutter.get("add_prefix_space") and cutter.get("use_regex", True)
+                         and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts["added_tokens"]))
+        self.special = [t["content"] for t in parts["added_tokens"]]
+        self.around = re.compile("({})".format("|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))))
         self.end = np.array([end_id], self.type.to_pandas_dtype())
         self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # byte-level names have one character a byte
         for name, k in self.tokenizer.get_vocab().items() if self.by_piece else ():
@@ -135,14 +139,23 @@ class Encoder:
                 self.ids = np.append(self.ids, ids)
         self.begins, self.sizes = np.append(self.begins, begins), np.append(self.sizes, sizes)
 
+    def _pieces(self, text: str) -> list[str | tuple[str]]:
+        """The pieces of a text without the spaces before them; those that no space precedes are tuples."""
+        if any(name in text for name in self.special):
+            return [p for part in self.around.split(text) for p in ([(part,)] if part in self.special else self._cut(part))]
+        return self._cut(text)
+
+    def _cut(self, text: str) -> list[str | tuple[str]]:
+        pieces = _INNER_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
+        pieces[0] = (pieces[0],)
+        return pieces
+
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
         if not self.by_piece:
             ids, sizes = self._encode(texts)
             return np.insert(ids, np.cumsum(sizes), self.end[0]), sizes + 1
-        cut = [_INNER_SPACE.split(t) if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
-        for pieces in cut:
-            pieces[0] = (pieces[0],)  # the only one without a space before it
+        cut = [self._pieces(t) for t in texts]
         if len(self.number) > MOST_PIECES:
             self._forget()
         which = np.fromiter(chain.from_iterable(chain(map(self.number.__getitem__, pieces), (0,)) for pieces in cut), np.int64)

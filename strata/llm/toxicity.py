@@ -5,6 +5,10 @@ therefore a bag of sentences: a sentence is toxic with a probability that
 depends on its words, and a document is toxic if any of its sentences is
 (noisy-or). The sentence model is trained through that rule from the document
 labels alone, and afterwards shows which sentences raised the score.
+
+Length alone is no evidence. Sentences without any telling word therefore add
+nothing, a sentence that a document repeats counts once, and the tiny chances of
+many harmless sentences don't add up to a toxic document.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ STEMS = (3, 4, 5, 6, 8)
 TOXIC_FROM = 0.3
 #: A word or stem enters the model if this many toxic training texts have it, and it is this much likelier there.
 LEAST_TEXTS, LEAST_LIFT = 5, 4.0
+#: Sentences less likely to be toxic than this add nothing to a document's score.
+LEAST_CHANCE = 0.02
 _SENTENCE_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
 
 SCORED = T.StructType([
@@ -42,7 +48,7 @@ _SENTENCES = pa.list_(pa.struct([("start", pa.int64()), ("past", pa.int64()), ("
 
 
 class Model(NamedTuple):
-    """Sorted word and stem hashes with their weights, and the weight that every sentence has."""
+    """Sorted word and stem hashes with their weights, and the weight that every sentence with any of them has."""
 
     feature: np.ndarray
     weight: np.ndarray
@@ -93,6 +99,17 @@ def read_bags(texts: pa.Array, feature: np.ndarray) -> Bags:
     return Bags(text[opens], first[opens], past[np.append(opens[1:], len(text)) - 1] if len(text) else past, sentence[at % max(1, len(text))], which)
 
 
+def telling(bags: Bags, feature: np.ndarray) -> np.ndarray:
+    """The sentences with features, the first of each text's sentences that have the same ones."""
+    some = np.unique(bags.of)
+    alike = np.bincount(bags.of, np.sqrt(feature.astype(float))[bags.which], len(bags.text))[some]
+    order = np.lexsort((alike, bags.text[some]))  # stable, so the first one in the text comes first
+    text, alike = bags.text[some][order], alike[order]
+    new = np.ones(len(some), bool)
+    new[1:] = (np.diff(text) != 0) | (np.diff(alike) != 0)
+    return np.sort(some[order[new]])
+
+
 def choose_features(texts: list[pa.Array], toxic: np.ndarray) -> np.ndarray:
     """Words and stems that are common in toxic texts and rare in others."""
     bad, at = [], 0
@@ -129,22 +146,22 @@ def fit(texts: pa.ChunkedArray, toxic: np.ndarray, steps: int = 400, rate: float
     text, of, which, n_texts, n_sentences = [], [], [], 0, 0
     for part in parts:
         bags = read_bags(part, feature)
-        text.append(bags.text + n_texts)
-        of.append(bags.of + n_sentences)
-        which.append(bags.which)
-        n_texts, n_sentences = n_texts + len(part), n_sentences + len(bags.text)
+        kept = telling(bags, feature)
+        place = np.full(len(bags.text), -1)
+        place[kept] = np.arange(len(kept)) + n_sentences
+        text.append(bags.text[kept] + n_texts)
+        of.append(place[bags.of][place[bags.of] >= 0])
+        which.append(bags.which[place[bags.of] >= 0])
+        n_texts, n_sentences = n_texts + len(part), n_sentences + len(kept)
     text, of, which = map(np.concatenate, (text, of, which))
-    # sentences without features only count
-    some, of = np.unique(of, return_inverse=True)
-    plain = np.bincount(text, minlength=n_texts) - np.bincount(text[some], minlength=n_texts)
-    text, value = text[some], np.append(np.zeros(len(feature)), -8.0)
+    value = np.append(np.zeros(len(feature)), -8.0)
     mean, square = np.zeros_like(value), np.zeros_like(value)
     for step in range(1, steps + 1):
-        z = np.bincount(of, value[which], len(some)) + value[-1]
-        none = np.bincount(text, np.logaddexp(0, z), n_texts) + plain * np.logaddexp(0, value[-1])  # -log P(no toxic sentence)
+        z = np.bincount(of, value[which], n_sentences) + value[-1]
+        none = np.bincount(text, np.logaddexp(0, z), n_texts)  # -log P(no toxic sentence)
         slope = np.where(toxic, -1 / np.expm1(np.clip(none, 1e-6, 500)), 1.0)
         pull = slope[text] / (1 + np.exp(-np.clip(z, -500, 500)))
-        g = np.append(np.bincount(which, pull[of], len(feature)), pull.sum() + (slope * plain).sum() / (1 + np.exp(-value[-1]))) / n_texts
+        g = np.append(np.bincount(which, pull[of], len(feature)), pull.sum()) / n_texts
         g[:-1] += shrink * value[:-1]
         mean, square = 0.9 * mean + 0.1 * g, 0.999 * square + 0.001 * g * g
         value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -155,8 +172,11 @@ def score_texts(texts: pa.Array, model: Model, from_score: float = TOXIC_FROM) -
     """What :func:`score` adds, for some texts."""
     bags = read_bags(texts, model.feature)
     z = np.bincount(bags.of, model.weight[bags.which], len(bags.text)) + model.base
-    none = np.bincount(bags.text, np.logaddexp(0, z), len(texts))
     alone = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+    # A model without features knows but one answer, for every text with words.
+    counted = telling(bags, model.feature) if len(model.feature) else np.arange(len(bags.text))
+    counted = counted[alone[counted] >= LEAST_CHANCE]
+    none = np.bincount(bags.text[counted], np.logaddexp(0, z[counted]), len(texts))
     sentences: list[list[dict]] = [[] for _ in range(len(texts))]
     data, bounds = text_bytes(texts)
     bad = np.flatnonzero(alone >= from_score)

@@ -8,6 +8,7 @@ def test_recall_copies_and_odd_rows(spark):
     rnd = np.random.default_rng(1)
     x = rnd.normal(size=(3000, 16)).astype(np.float32)
     x[100:400] = x[100]  # a crowd of copies
+    x[7], x[1500] = 1e4 * x[7], 1e9 * x[1500]  # far larger than the rest
     rows = [(i, v.tolist(), i) for i, v in enumerate(x)]
     odd = [(5000, None, 0), (5100, [0.0] * 16, 0), (5200, [1.0] * 15 + [None], 0), (5300, [float("nan")] * 16, 0), (5400, [1.0], 0), (5500, [float("inf")] * 16, 0), (None, [1.0] * 16, 0)]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, rank int").repartition(5)

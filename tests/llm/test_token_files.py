@@ -21,7 +21,6 @@ def test_round_trip(spark, monkeypatch):
     files = scratch.save(t.write_tokens(docs, TOKENIZER, f"{scratch.folder}/f", length=16), "files")
 
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     ids = {(i, x or ""): [*plain.encode(x or "", add_special_tokens=False).ids, 0] for i, x in rows}
     got = t.read_tokens(files).orderBy("start").collect()
     want = sorted((-1 if i is None else i, len(v), zlib.crc32(np.array(v, "<u4"))) for (i, _), v in ids.items())

@@ -54,3 +54,23 @@ def test_without_labels_nothing_is_toxic(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert x.drop_toxic(docs, none).count() == 2
     assert x.drop_toxic(docs.limit(0), none).count() == 0
+
+
+def test_length_alone_is_not_toxic():
+    train = corpus(1500)
+    model = x.fit(pa.chunked_array([[t for _, t in train]]), np.array([i % 5 == 0 for i, _ in train]))
+    clean = [t for i, t in corpus(40_000, seed=3) if i % 5]
+    texts = [" ".join(clean[:n]) for n in (1, 10, 100, 1000, len(clean))] + [clean[0] * 10_000, "This is harmless. " * 100_000]
+    assert len(texts[4].split(".")) > 100_000
+    assert max(x.score_texts(pa.array(texts), model)[0].to_pylist()) < x.TOXIC_FROM
+    assert x.score_texts(pa.array([f"{texts[3]} You {STEM}. {texts[3]}"]), model)[0][0].as_py() >= x.TOXIC_FROM
+
+
+def test_scores_are_a_noisy_or_over_sentences():
+    train = corpus(1500)
+    model = x.fit(pa.chunked_array([[t for _, t in train]]), np.array([i % 5 == 0 for i, _ in train]))
+    alone = lambda sentence: x.score_texts(pa.array([sentence]), model)[0][0].as_py()
+    for _, text in corpus(300, seed=4):
+        text = f"{text} {text}"
+        parts = {s.strip() for s in text.split(".")}
+        assert x.score_texts(pa.array([text]), model)[0][0].as_py() == pytest.approx(1 - np.prod([1 - alone(s) for s in parts]), abs=1e-9)
