@@ -51,6 +51,22 @@ def apply_scd1(changes: DataFrame, keys: Sequence[str], sequence: Sequence[str],
     return latest_per_key(merged, keys, list(sequence))
 
 
+def newer_changes(changes: DataFrame, keys: Sequence[str], sequence: Sequence[str], target: DataFrame | None) -> DataFrame:
+    """The changes that would win over the rows of ``target``, which has one row per key."""
+    if target is None:
+        return changes
+    stored = target.select(*keys, F.struct(*sequence).alias("__stored"))
+    return (changes.join(stored, list(keys), "left").where(F.col("__stored").isNull() | (F.struct(*sequence) > F.col("__stored")))
+            .select(*changes.columns))
+
+
+def unlogged_changes(changes: DataFrame, log: DataFrame | None, columns: Sequence[str]) -> DataFrame:
+    """The changes that the log doesn't hold yet, compared by ``columns``."""
+    if log is None:
+        return changes
+    return changes.join(log, reduce(and_, [changes[c].eqNullSafe(log[c]) for c in columns]), "left_anti")
+
+
 def _bucket(seq: str, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(seq)) / F.lit(bucket_seconds * 1_000_000))
 
@@ -160,9 +176,7 @@ def apply_scd2(new_changes: DataFrame, keys: Sequence[str], sequence: str, track
     other keys keep their versions unchanged. Changes that the log already
     holds are left out, so applying a batch again adds nothing.
     """
-    if log is not None:
-        same = reduce(and_, [new_changes[c].eqNullSafe(log[c]) for c in dict.fromkeys([*keys, sequence, *tiebreak, *tracked])])
-        new_changes = new_changes.join(log, same, "left_anti")
+    new_changes = unlogged_changes(new_changes, log, list(dict.fromkeys([*keys, sequence, *tiebreak, *tracked])))
     new_log = new_changes if log is None else log.unionByName(new_changes, allowMissingColumns=True)
     if history is None:
         return new_log, build_scd2(new_log, keys, sequence, tracked, tiebreak, bucket_seconds)

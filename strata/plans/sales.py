@@ -39,9 +39,10 @@ from strata.operators.quality import (
     rule_counts,
 )
 from strata.operators.reports import countries_by_sales, country_sales, row_count
-from strata.operators.scd import apply_scd1, apply_scd2, apply_snapshot
+from strata.operators.scd import apply_scd1, apply_scd2, apply_snapshot, newer_changes, unlogged_changes
 from strata.session import run_folder
 from strata.streaming.runs import together
+from strata.sinks.scratch import Scratch
 from strata.sinks.store import TableStore
 from strata.sinks.views import refresh_view, view_query
 from strata.sources.tables import scan_table
@@ -267,16 +268,23 @@ class SalesFlow:
         # Gold layers are staged side by side and published together.
         prev_log = st.read(DIM2_LOG)
 
+        # Dimensions are stored in buckets of customers, and only those with changes are written.
         def do_dim1() -> dict[str, int]:
             if full_refresh and prev_log is not None:
                 changes = prev_log.select(*silver_df.columns).unionByName(silver_df)
                 return {DIM1: st.stage(DIM1, dim_type1(changes, None, self.clock))}
-            return {DIM1: st.stage(DIM1, dim_type1(silver_df, st.read(DIM1), self.clock))}
+            changes = newer_changes(silver_df, [KEY], SEQUENCE, st.read(DIM1))
+            return {DIM1: st.stage_changes(DIM1, changes, [KEY], lambda old, new: dim_type1(new, old, self.clock))}
 
         def do_dim2() -> dict[str, int]:
-            prev_history = None if full_refresh else st.read(DIM2)
-            log, history = dim_type2(silver_df, prev_log, prev_history)
-            return {DIM2_LOG: st.stage(DIM2_LOG, log), DIM2: st.stage(DIM2, history)}
+            if full_refresh:
+                log, history = dim_type2(silver_df, prev_log)
+                return {DIM2_LOG: st.stage(DIM2_LOG, log), DIM2: st.stage(DIM2, history)}
+            new = unlogged_changes(silver_df, prev_log, [KEY, *SEQUENCE, *TRACKED])
+            new = Scratch(self.spark, "sales-changes").save(new, "new")  # read several times, while the log changes
+            log = st.touched(DIM2_LOG, new, [KEY])
+            return {DIM2_LOG: st.stage_changes(DIM2_LOG, new, [KEY], lambda old, new: new if old is None else old.unionByName(new)),
+                    DIM2: st.stage_changes(DIM2, new, [KEY], lambda old, new: dim_type2(new, log, old)[1])}
 
         def do_country() -> dict[str, int]:
             out = {}

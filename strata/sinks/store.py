@@ -13,6 +13,9 @@ complete, and readers see no others. Finished batches can be replaced by a
 revision, a folder beside them with other rows or fewer files. Readers take it
 instead of the batches it covers, while streams go on as before.
 
+A table that is changed key by key is stored in buckets of keys. A new version
+writes only the buckets with changed keys and shares the others with the version before.
+
 All reads and writes go through Spark, so the root may be any file system
 Spark can reach (a shared cluster folder, HDFS or an object store).
 One writer per root is assumed.
@@ -21,12 +24,12 @@ One writer per root is assumed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +47,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("covered_from", T.LongType(), True),
     T.StructField("covered_to", T.LongType(), True),
     T.StructField("oldest", T.IntegerType(), True),
+    T.StructField("buckets", T.IntegerType(), True),
+    T.StructField("folders", T.ArrayType(T.StringType()), True),
 ])
 
 BEGUN_SCHEMA = T.StructType([T.StructField("version", T.IntegerType())])
@@ -59,6 +64,22 @@ class Appended(NamedTuple):
     covered_to: int | None = None
 
 
+class Bucketed(NamedTuple):
+    """How many buckets a version has, and the folder of each one with rows."""
+
+    buckets: int
+    folders: tuple[str, ...]
+
+
+BUCKET = "key_bucket"
+#: A table gets about one bucket for so many rows.
+ROWS_IN_BUCKET, FEWEST_BUCKETS = 1_000_000, 8
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 class TableStore:
     """Versioned Parquet tables with an append-only publish log."""
 
@@ -66,7 +87,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[str, tuple[int, str]] | None = None
-        self._published: dict[str, dict[int, Appended | None]] = {}
+        self._published: dict[str, dict[int, Appended | Bucketed | None]] = {}
+        self._bucketed: dict[tuple[str, int], Bucketed] = {}
         self._staged: dict[str, int] = {}
         self._created = False
 
@@ -99,16 +121,20 @@ class TableStore:
             try:
                 rows = (self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_published")
                         .groupBy("table", "version").agg(
-                            F.min("first_batch"), F.max("last_batch"), F.max(F.struct("revision", "covered_from", "covered_to")), F.max("oldest")).collect())
+                            F.min("first_batch"), F.max("last_batch"), F.max(F.struct("revision", "covered_from", "covered_to")), F.max("oldest"),
+                            F.max(F.struct("buckets", "folders"))).collect())
             except AnalysisException as e:
                 if e.getCondition() != "PATH_NOT_FOUND":
                     raise
                 rows = []
             self._published = {}
-            oldest = {t: max(o or 0 for u, *_, o in rows if u == t) for t in {r[0] for r in rows}}
-            for t, v, first, last, revised, _ in rows:
+            oldest: dict[str, int] = {}
+            for t, _, _, _, _, o, _ in rows:
+                oldest[t] = max(oldest.get(t, 0), o or 0)
+            for t, v, first, last, revised, _, parts in rows:
                 if v >= oldest[t]:
-                    self._published.setdefault(t, {})[v] = None if last is None else Appended(first, last, *revised)
+                    state = Bucketed(parts.buckets, tuple(parts.folders)) if parts.buckets else None if last is None else Appended(first, last, *revised)
+                    self._published.setdefault(t, {})[v] = state
             self._current = {t: (max(vs), self.path(t, max(vs))) for t, vs in self._published.items()}
         return self._current
 
@@ -119,8 +145,8 @@ class TableStore:
     def last_batch(self, table: str) -> int | None:
         """The last complete micro-batch of a table that streams append to; None if it was never published."""
         cur = self.current(table)
-        batches = cur and self._published[table][cur[0]]
-        return batches.last if batches else None
+        state = cur and self._published[table][cur[0]]
+        return state.last if isinstance(state, Appended) else None
 
     def next_version(self, table: str) -> int:
         cur = self.current(table)
@@ -151,23 +177,21 @@ class TableStore:
         """
         appended = appended or {}
         found = dict(zip(appended, together(*[partial(self._batches, t, v) for t, v in appended.items()])))
-        self._log({**{t: (v, None) for t, v in versions.items()}, **{t: (v, found[t]) for t, v in appended.items()}}, note)
+        self._log({**{t: (v, self._bucketed.get((t, v))) for t, v in versions.items()}, **{t: (v, found[t]) for t, v in appended.items()}}, note)
 
-    def _log(self, entries: dict[str, tuple[int, Appended | None]], note: str, forget: bool = False) -> None:
+    def _log(self, entries: dict[str, tuple[int, Appended | Bucketed | None]], note: str, forget: bool = False) -> None:
         """Write one log file. With ``forget``, versions before those named can't be read any more."""
         if not entries:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, v, self.path(t, v), now, note, *(batches or [None] * 5), v if forget else None) for t, (v, batches) in entries.items()]
+        rows = [(t, v, self.path(t, v), now, note, *(state if isinstance(state, Appended) else [None] * 5), v if forget else None,
+                 *(state if isinstance(state, Bucketed) else [None] * 2)) for t, (v, state) in entries.items()]
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.root}/_published"))
         current = self._load()
-        for t, (v, batches) in entries.items():
+        for t, (v, state) in entries.items():
             current[t] = (v, self.path(t, v))
-            known = self._published.setdefault(t, {})
-            known[v] = batches
-            if forget:
-                self._published[t] = {v: batches}
+            self._published[t] = {**({} if forget else self._published.get(t, {})), v: state}
 
     def _batches(self, table: str, version: int) -> Appended:
         """The first and last batch with rows, and the revision there is."""
@@ -183,8 +207,8 @@ class TableStore:
     def revised(self, table: str) -> bool:
         """Whether a revision replaced batches of the current version, which streams that start now would miss."""
         cur = self.current(table)
-        batches = cur and self._published[table][cur[0]]
-        return bool(batches and batches.revision)
+        state = cur and self._published[table][cur[0]]
+        return isinstance(state, Appended) and bool(state.revision)
 
     def replace(self, rows: Mapping[str, DataFrame], partition_by: Mapping[str, list[str]] | None = None, note: str = "",
                 forget: Iterable[str] | None = None) -> None:
@@ -198,7 +222,7 @@ class TableStore:
         for t, df in rows.items():
             version, _ = self.current(t)
             batches = self._published[t][version]
-            if batches is None:
+            if not isinstance(batches, Appended):
                 entries[t] = (self.stage(t, df, (partition_by or {}).get(t)), None)
             else:
                 revision = self.next_version(f"{t}_revisions")
@@ -216,10 +240,16 @@ class TableStore:
         for t in tables:
             self._load()
             known = self._published.get(t, {})
-            kept = {self.path(t, v) for v in known} | {self.revision_path(t, v, b.revision) for v, b in known.items() if b and b.revision}
-            found += [f for f in self._folders(f"{self.root}/{t}") if f not in kept]
+            kept = {self.path(t, v) for v, state in known.items() if not isinstance(state, Bucketed)}
+            kept |= {self.revision_path(t, v, b.revision) for v, b in known.items() if isinstance(b, Appended) and b.revision}
+            shared = {f for state in known.values() if isinstance(state, Bucketed) for f in state.folders}
+            for folder in self._folders(f"{self.root}/{t}"):
+                if any(f.startswith(f"{folder}/") for f in shared):
+                    found += [f for f in self._folders(folder) if f not in shared]
+                elif folder not in kept:
+                    found.append(folder)
             for v, b in known.items():
-                if b and b.revision:
+                if isinstance(b, Appended) and b.revision:
                     found += [f for f in self._folders(self.path(t, v)) if b.covered_from <= int(f.rpartition("=")[2]) <= b.covered_to]
         return found
 
@@ -259,8 +289,9 @@ class TableStore:
         if version not in self._published[table]:
             raise LookupError(f"{table} version {version} was never published")
         batches = self._published[table][version]
-        if batches is None:
-            return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(self.path(table, version))
+        if not isinstance(batches, Appended):
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(*(batches.folders if batches else [self.path(table, version)]))
         return self._appended(table, version, batches, schema)
 
     def everything(self, table: str, version: int) -> DataFrame:
@@ -296,6 +327,43 @@ class TableStore:
         w.parquet(self.path(table, version))
         return version
 
+    def stage_changes(self, table: str, changes: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> int:
+        """Stage a version in which only the buckets that hold keys of ``changes`` are written anew.
+
+        ``merge`` gets the stored rows of these buckets, or None for a new
+        table, and the changes, and returns all rows that the buckets have from
+        then on. Without changes the published version stays. Rows of one key
+        may fill several files, so a key with a large part of them is no burden.
+        """
+        cur, old = self.current(table), self.touched(table, changes, keys)
+        state = cur and self._published[table][cur[0]]
+        if cur and changes.isEmpty():
+            return cur[0]
+        kept: list[str] = []
+        if isinstance(state, Bucketed):
+            buckets, rewritten = state.buckets, set(self._buckets(changes, keys, state.buckets))
+            kept = [f for f in state.folders if int(f.rpartition("=")[2]) not in rewritten]
+        else:
+            buckets = max(FEWEST_BUCKETS, (changes.count() + (old.count() if old is not None else 0)) // ROWS_IN_BUCKET)
+        version = self.next_version(table)
+        path = self.path(table, version)
+        merge(old, changes).withColumn(BUCKET, bucket_of(keys, buckets)).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        self._bucketed[table, version] = Bucketed(buckets, tuple(sorted([*kept, *self._folders(path)])))
+        return version
+
+    def touched(self, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+        """The stored rows of all buckets that hold keys of ``changes``; all rows of a table that has no buckets."""
+        cur = self.current(table)
+        state = cur and self._published[table][cur[0]]
+        if not isinstance(state, Bucketed):
+            return self.read(table)
+        some = set(self._buckets(changes, keys, state.buckets))
+        folders = [f for f in state.folders if int(f.rpartition("=")[2]) in some]
+        return self.spark.read.parquet(*folders) if folders else self.read(table).limit(0)
+
+    def _buckets(self, changes: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
+        return [r[0] for r in changes.select(bucket_of(keys, buckets)).distinct().collect()]
+
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
               note: str = "") -> int:
         """Stage and publish in one step."""
