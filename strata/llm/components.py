@@ -15,7 +15,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     to its smallest neighbour, until nothing moves. That takes about as many
     rounds as the logarithm of the longest path. Each round's links are stored
     in the shared folder. A node's neighbours never have to meet in one task:
-    only their minimum does, most of it computed before the shuffle.
+    only their minimum does, most of it computed before the shuffle. Joins are
+    merges, as broadcasts of every round would pile up in the driver's memory.
     """
     stars, turn, before = scratch.save(_down(links).distinct(), "links_0"), 0, None
     while (now := stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
@@ -34,11 +35,11 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest among the node and its neighbours."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+    return both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = links.join(least.hint("merge"), "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()

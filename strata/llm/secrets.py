@@ -8,6 +8,7 @@ findings to all documents that have those texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from strata.sinks.scratch import Scratch
 
+#: Matches of a text whose places are added up together.
+GROUP = 256
 LEDGER = "blob string, rules array<string>, spans array<struct<rule: string, start: bigint, past: bigint>>"
 
 
@@ -45,22 +48,43 @@ RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY, SIGNED_TOKEN)
 def matches(text: Column, rule: Rule) -> Column:
     """Places of the leftmost matches that don't overlap, in characters; those with too few in the group are left out.
 
-    What stands between the matches gives their places.
+    What stands between the matches gives their places. They are added up in
+    groups of ``GROUP`` matches, and then each group is moved to its own place:
+    one list growing match by match would be copied at every match.
     """
-    pattern, of_rule = F.lit(rule.pattern), F.lit(rule.id).alias("rule")
+    pattern = F.lit(rule.pattern)
     found = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
                          F.split(text, rule.pattern, -1).alias("before"))
+    sizes = F.transform(found, lambda x: F.struct(
+        F.length(x["before"]).cast("long").alias("gap"), F.coalesce(F.length(x["match"]), F.lit(0)).cast("long").alias("size"),
+        (F.coalesce(F.length(x["value"]), F.lit(-1)) >= rule.least).alias("counts")))
     none = F.expr("cast(array() as array<struct<rule: string, start: bigint, past: bigint>>)")
 
     def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["before"])
-        past = start + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.array(F.struct(of_rule, start.alias("start"), past.alias("past")))
-        return F.struct(past.alias("at"), F.when(F.length(x["value"]) >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        start = state["at"] + x["gap"]
+        past = start + x["size"]
+        span = F.array(F.struct(F.lit(rule.id).alias("rule"), start.alias("start"), past.alias("past")))
+        return F.struct(past.alias("at"), F.when(x["counts"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    spans = F.aggregate(found, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(none)
+    def grouped(all_sizes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(all_sizes), F.lit(GROUP))
+        return F.transform(starts, lambda k: F.aggregate(F.slice(all_sizes, k, GROUP), F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), step))
+
+    def placed(groups: Column) -> Column:
+        ends = F.aggregate(groups, F.array(F.lit(0).cast("long")), lambda ends, g: F.concat(ends, F.array(F.element_at(ends, -1) + g["at"])))
+        return _bound(ends, lambda ends: F.flatten(F.transform(groups, lambda g, k: _moved(g["spans"], F.get(ends, k)))))
+
+    return F.when(text.rlike(rule.pattern), _bound(_bound(sizes, grouped), placed)).otherwise(none)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _moved(spans: Column, by: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct(s["rule"].alias("rule"), (s["start"] + by).alias("start"), (s["past"] + by).alias("past")))
 
 
 def _ledger(spark: SparkSession, ledger: str) -> DataFrame | None:

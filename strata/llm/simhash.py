@@ -88,7 +88,7 @@ def close_links(values: DataFrame, scratch: Scratch, bits: int = MOST_BITS, grou
     masks = _masks(bits)
     keys = values.select("fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks])).alias("choice", "key"))
     shared = keys.groupBy("choice", "key").count().where("count > 1")
-    met = scratch.save(keys.join(shared, ["choice", "key"]), "shared_keys")
+    met = scratch.save(keys.join(shared.hint("merge"), ["choice", "key"]), "shared_keys")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +119,7 @@ def _through_midpoints(crowded: DataFrame, masks: list[int], bits: int) -> DataF
               .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"), F.bit_count("flip").alias("steps")))
     # the value named first is one within the shorter way, so that all links hold
     first = points.where(F.col("steps") <= near).groupBy("point").agg(F.min("fingerprint").alias("a"))
-    return points.join(first, "point").where("fingerprint <> a").select("a", F.col("fingerprint").alias("b")).distinct()
+    return points.join(first.hint("merge"), "point").where("fingerprint <> a").select("a", F.col("fingerprint").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, keep: list[str], scratch: Scratch, shingle: int = SHINGLE_WORDS, bits: int = MOST_BITS) -> DataFrame:
@@ -134,10 +134,10 @@ def near_duplicates(docs: DataFrame, keep: list[str], scratch: Scratch, shingle:
     values = scratch.save(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "values")
     roots = connected_components(close_links(values, scratch, bits), scratch)
     # a root links to itself here, so that its group gets an id like the others
-    member = values.join(roots.union(roots.select("root", "root").distinct()), F.col("fingerprint") == F.col("node"), "left")
+    member = values.join(roots.union(roots.select("root", "root").distinct()).hint("merge"), F.col("fingerprint") == F.col("node"), "left")
     member = scratch.save(member.where("root is not null or copies > 1").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")), "members")
-    ids = member.join(member.groupBy("root").agg(F.min("first").alias("component")), "root").select("fingerprint", "component")
-    return (rows.join(ids, "fingerprint", "left")
+    ids = member.join(member.groupBy("root").agg(F.min("first").alias("component")).hint("merge"), "root").select("fingerprint", "component")
+    return (rows.join(ids.hint("merge"), "fingerprint", "left")
             .select(*[c for c in rows.columns if c != "fingerprint"], "fingerprint", F.coalesce("component", "doc_id").alias("component_id")))
 
 

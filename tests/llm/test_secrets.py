@@ -21,7 +21,8 @@ def texts():
     parts = ["token", "SECRET", "api_key", "ApiKey", "password", '"', "'", " ", ":", "=", "= ", "abcdefgh1", "abc", "AKIA", "AKIAABCDEFGH1234", "QQQQ",
              "é", "😀", "\n", "0123456789abcdef" * 2, "deadbeef", ".", "-", "xyz"]
     return ["".join(rnd.choices(parts, k=rnd.randint(1, 30))) for _ in range(400)] + [
-        None, "", "secret=token:abcdefghij", "token=" + "a" * 100_000, "0a" * 16, " token = 12345678 ", "passwd:12345678,passwd:87654321"]
+        None, "", "secret=token:abcdefghij", "token=" + "a" * 100_000, "0a" * 16, " token = 12345678 ", "passwd:12345678,passwd:87654321",
+        "".join(f"{i % 7 * 'é'}{i:032x}{'0' * (i % 3)};AKIA{i:012d}," for i in range(1000))]  # several groups of matches
 
 
 def test_places_agree_with_python_and_texts_are_scanned_once(spark):
