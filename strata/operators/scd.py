@@ -27,6 +27,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.dedup import latest_per_key
 from strata.operators.joins import broadcast_if_small
@@ -67,8 +68,10 @@ def unlogged_changes(changes: DataFrame, log: DataFrame | None, columns: Sequenc
     return changes.join(log, reduce(and_, [changes[c].eqNullSafe(log[c]) for c in columns]), "left_anti")
 
 
-def _bucket(seq: str, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(F.col(seq)) / F.lit(bucket_seconds * 1_000_000))
+def _bucket(df: DataFrame, seq: str, size: int) -> Column:
+    if isinstance(df.schema[seq].dataType, T.IntegralType):
+        return F.floor(F.col(seq) / F.lit(size))
+    return F.floor(F.unix_micros(F.col(seq)) / F.lit(size * 1_000_000))
 
 
 def neighbour(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[str],
@@ -76,11 +79,12 @@ def neighbour(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[str
     """Add struct column ``out`` holding ``values`` of the previous row of the key.
 
     With ``reverse=True`` it holds the next row instead. ``seq`` must be
-    unique within a key. The first (last) row of a key gets NULL.
+    unique within a key. The first (last) row of a key gets NULL. If ``seq``
+    is a whole number and not a time, a bucket spans ``bucket_seconds`` numbers.
     """
     b = "__bucket"
     vals = F.struct(*[F.col(v) for v in values])
-    d = df.withColumn(b, _bucket(seq, bucket_seconds))
+    d = df.withColumn(b, _bucket(df, seq, bucket_seconds))
     order = F.col(seq).desc() if reverse else F.col(seq).asc()
     w_in = Window.partitionBy(*keys, b).orderBy(order)
     d = d.withColumns({
@@ -88,7 +92,7 @@ def neighbour(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[str
         "__edge_row": F.row_number().over(w_in) == 1,
     })
     pick = F.min_by if reverse else F.max_by
-    edges = df.withColumn(b, _bucket(seq, bucket_seconds)).groupBy(*keys, b).agg(
+    edges = df.withColumn(b, _bucket(df, seq, bucket_seconds)).groupBy(*keys, b).agg(
         pick(vals, F.col(seq)).alias("__edge"))
     w_b = Window.partitionBy(*keys).orderBy(F.col(b).desc() if reverse else F.col(b).asc())
     carry = edges.withColumn("__carry", F.lag("__edge", 1).over(w_b)).select(*keys, b, "__carry")

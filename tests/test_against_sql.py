@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import contact, history, landing, result_sql, result_sql_names, rules, sales
+from strata.plans import contact, history, landing, restatement, result_sql, result_sql_names, rules, sales, status_moves
 from tests.conftest import data_dir, duck, rows
 
 JOBS = {
@@ -24,6 +24,7 @@ JOBS = {
     "landing_resends": landing.landing_resends,
     "late_arrivals": sales.late_arrivals,
     "orphan_sales_customers": history.orphan_sales_customers,
+    "status_transitions": status_moves.status_transitions,
 }
 
 
@@ -43,7 +44,7 @@ PARTIAL = {
 
 
 def test_every_sql_file_has_a_job():
-    assert set(result_sql_names()) == set(JOBS) | set(PARTIAL) | {"sales_country_sales"}
+    assert set(result_sql_names()) == set(JOBS) | set(PARTIAL) | {"sales_country_sales", "restated_country_sales"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -65,6 +66,16 @@ def test_country_sales_within_float_tolerance(spark, scale):
         assert values == pytest.approx(expected[country], rel=1e-9, abs=1e-9)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_restated_sales_within_float_tolerance(spark, scale):
+    folder = os.path.join(data_dir(), scale)
+    expected = {r[:4]: r[4:] for r in duck(folder).sql(result_sql("restated_country_sales")).fetchall()}
+    got = {tuple(r[:4]): tuple(r[4:]) for r in restatement.restated_country_sales(spark, folder).collect()}
+    assert set(got) == set(expected) and len(got) > 8
+    for group, values in got.items():
+        assert values == pytest.approx(expected[group], rel=1e-9, abs=1e-6)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_sql(spark, name, scale):
