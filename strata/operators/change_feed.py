@@ -84,13 +84,12 @@ def apply_feed(snapshot: DataFrame, feed: DataFrame, keys: Sequence[str]) -> Dat
 
 def version_changes(store, table: str, keys: Sequence[str], from_version: int, to_version: int,
                     exclude: Sequence[str] = ()) -> DataFrame:
-    """Change feed between two versions of a table in a :class:`~strata.sinks.store.TableStore`.
+    """Change feed between two published versions of a table in a :class:`~strata.sinks.store.TableStore`.
 
+    Buckets of keys that both versions share are neither read nor joined.
     Columns in ``exclude`` (such as refresh stamps) are carried but do not
     count as a change.
     """
-    spark = store.spark
-    old = spark.read.parquet(store.path(table, from_version))
-    new = spark.read.parquet(store.path(table, to_version))
+    old, new = store.unshared(table, from_version, to_version)
     compare = [c for c in new.columns if c not in keys and c not in exclude]
     return feed_rows(old, new, keys, compare)

@@ -361,6 +361,18 @@ class TableStore:
         folders = [f for f in state.folders if int(f.rpartition("=")[2]) in some]
         return self.spark.read.parquet(*folders) if folders else self.read(table).limit(0)
 
+    def unshared(self, table: str, first: int, second: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of two published versions, without the buckets of keys that are the same files in both."""
+        whole = self.read(table, first), self.read(table, second)
+        if whole[0] is None:
+            raise LookupError(f"{table} has not been published")
+        states = self._published[table][first], self._published[table][second]
+        if not all(isinstance(s, Bucketed) for s in states) or states[0].buckets != states[1].buckets:
+            return whole
+        same = set(states[0].folders) & set(states[1].folders)
+        rest = [[f for f in s.folders if f not in same] for s in states]
+        return tuple(self.spark.read.schema(df.schema).parquet(*f) if f else df.limit(0) for df, f in zip(whole, rest))
+
     def _buckets(self, changes: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
         return [r[0] for r in changes.select(bucket_of(keys, buckets)).distinct().collect()]
 

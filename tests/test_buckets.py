@@ -1,8 +1,10 @@
 import os
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from strata.operators.change_feed import version_changes
 from strata.operators.scd import apply_scd1
 from strata.plans import sales
 from strata.plans.rules import EMAIL_MUST_PASS
@@ -33,6 +35,23 @@ def test_a_change_of_one_key_writes_one_bucket(spark):
     assert store.read("t").count() == 2000 and files(store, "t") == after
 
 
+def test_the_feed_between_versions_reads_changed_buckets_only(spark):
+    store = TableStore.create(spark, run_folder(spark, "test-buckets"))
+    rows = lambda *kv: spark.createDataFrame(kv, "k long, v string, at int")
+    merge = lambda old, new: apply_scd1(new, ["k"], ["at"], old)
+    for changes in ([(k, "a", 1) for k in range(200)], [(7, "b", 2), (500, "new", 2)], [(8, None, 3)]):
+        store.publish("t", store.stage_changes("t", rows(*changes), ["k"], merge))
+    feed = lambda a, b: sorted(((r.k, r.v, r._change_type) for r in version_changes(store, "t", ["k"], a, b).collect()), key=repr)
+    assert feed(1, 2) == [(500, "new", "insert"), (7, "a", "update_preimage"), (7, "b", "update_postimage")]
+    assert feed(2, 3) == [(8, "a", "update_preimage"), (8, None, "update_postimage")]
+    assert feed(2, 1) == [(500, "new", "delete"), (7, "a", "update_postimage"), (7, "b", "update_preimage")]
+    assert feed(3, 3) == []
+    old, new = store.unshared("t", 2, 3)
+    assert 0 < old.count() == new.count() < 100
+    with pytest.raises(LookupError):
+        store.unshared("t", 1, 9)
+
+
 def test_sales_dimensions_keep_untouched_buckets(spark, tmp_path):
     source = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "sales_records.parquet")).where(EMAIL_MUST_PASS.passes())
     path = str(tmp_path / "sales_records.parquet")
