@@ -37,12 +37,23 @@ def countries_by_sales(df: DataFrame) -> DataFrame:
 
 def customers_by_state(df: DataFrame, key: str = "customer_id") -> DataFrame:
     """Per state and status: row count and exact distinct keys, NULL groups first."""
-    return (
+    return in_state_order(
         df.groupBy("state", "status")
         .agg(F.count(F.lit(1)).alias("customer_count"),
-             F.countDistinct(key).alias("unique_customers"))
-        .orderBy(F.col("state").asc_nulls_first(), F.col("status").asc_nulls_first())
-    )
+             F.countDistinct(key).alias("unique_customers")))
+
+
+def add_up_states(parts: DataFrame) -> DataFrame:
+    """One report out of several made by :func:`customers_by_state`, if no key is in more than one of them."""
+    return in_state_order(
+        parts.groupBy("state", "status")
+        .agg(F.sum("customer_count").alias("customer_count"),
+             F.sum("unique_customers").alias("unique_customers")))
+
+
+def in_state_order(report: DataFrame) -> DataFrame:
+    """By state and status, NULL groups first. Stored rows have no order, so readers sort them again."""
+    return report.orderBy(F.col("state").asc_nulls_first(), F.col("status").asc_nulls_first())
 
 
 def row_count(df: DataFrame, label: str, column: str = "layer") -> DataFrame:

@@ -13,7 +13,8 @@ Layers, in dependency order:
 * ``gold_customer_current`` and ``gold_customer_history``: streamed from silver
   with checkpoints of their own, so they catch up whichever runs left them out
   (silver holds one row per customer, so no earlier row changes);
-  ``gold_customer_by_state``: recomputed from silver.
+  ``gold_customer_by_state``: added up from counts of each batch of silver, which
+  are kept, so that a run counts new customers only.
 
 Bronze, silver and the quarantine are streaming tables: each run processes
 the rows appended since the last run and stops (``availableNow``). Bronze
@@ -39,7 +40,7 @@ from strata.functions.patterns import EMAIL_PATTERN, VALID_STATUSES
 from strata.operators.dedup import first_seen_per_key
 from strata.operators.erasure import remaining, remember, remembered, without_erased
 from strata.operators.quality import Rule, apply_rules, observed_metrics, observed_totals, quarantine
-from strata.operators.reports import customers_by_state, row_count
+from strata.operators.reports import add_up_states, customers_by_state, in_state_order, row_count
 from strata.operators.scd import current_dimension, open_history_rows
 from strata.session import run_folder
 from strata.sinks.store import TableStore
@@ -71,6 +72,8 @@ GOLD = (CURRENT, HISTORY, BY_STATE)
 LAYERS = STREAMED + GOLD
 # Runs and repairs are numbered by the store, so that numbers go on across processes.
 RUNS, REPAIRS = "contact_runs", "contact_repairs"
+#: Customers per state and status in each batch of silver.
+STATE_COUNTS = "customer_state_counts"
 #: Tells which dedup state silver has after people were erased.
 MOVED_STATE = "silver_first_seen_moved"
 
@@ -263,9 +266,18 @@ class ContactFlow:
                 rows = self.spark.readStream.schema(self._silver_schema()).parquet(silver_path)
                 started.append(start_append(project(rows), self.store.path(t, v), self.store.checkpoint(t, v)))
         if BY_STATE in want:
-            # An aggregate over all of silver, so it is recomputed.
-            staged[BY_STATE] = self.store.stage(BY_STATE, state_report(self.store.everything(SILVER, silver_version)))
+            v = streams[STATE_COUNTS] = self._version(STATE_COUNTS, refresh)
+            rows = self.spark.readStream.schema(self._silver_schema()).parquet(silver_path)
+            counts = self.store.path(STATE_COUNTS, v)
+
+            def count(batch: DataFrame, batch_id: int) -> None:
+                state_report(batch).coalesce(1).write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
+
+            started.append(start_batches(rows, count, self.store.checkpoint(STATE_COUNTS, v)))
         await_all(*started)
+        if BY_STATE in want:
+            # No customer is in two batches of silver, so distinct ones add up too.
+            staged[BY_STATE] = self.store.stage(BY_STATE, add_up_states(self.store.everything(STATE_COUNTS, v)))
         return streams, staged
 
     def _write_metrics(self, path: str, batch_id: int, run_number: int, obs, rules) -> None:
@@ -280,6 +292,10 @@ class ContactFlow:
         cur = self.store.current(table)
         return self.store.next_version(table) if cur is None or refresh else cur[0]
 
+    def _begun(self, table: str) -> bool:
+        """Whether earlier runs left what ``table`` goes on from."""
+        return self.store.current(STATE_COUNTS if table == BY_STATE else table) is not None
+
     def run_bronze(self, full_refresh: bool = False) -> ContactRun:
         """Process newly appended source rows into bronze only."""
         return self.run(full_refresh, layers=(BRONZE,))
@@ -296,7 +312,7 @@ class ContactFlow:
         all as well, because streams begin with batches that are gone.
         """
         want = set(layers) | {BRONZE}
-        new = {t for t in want if not self.store.current(t)}
+        new = {t for t in want if not self._begun(t)}
         full_refresh |= bool(new & {SILVER, QUARANTINE, *GOLD} and self.store.revised(BRONZE) or new & set(GOLD) and self.store.revised(SILVER))
         if full_refresh:
             want |= {t for t in LAYERS if self.store.current(t)}
@@ -343,7 +359,7 @@ class ContactFlow:
         # Below zero, so that no batch of the silver stream has the same number.
         path = f"{self.store.path(SILVER, version)}/batch_id={-self.store.next_version(REPAIRS)}"
         found.write.parquet(path)
-        gold, staged = self._gold(version, {t for t in GOLD if self.store.current(t)}, refresh=False)
+        gold, staged = self._gold(version, {t for t in GOLD if self._begun(t)}, refresh=False)
         self.store.publish_all(staged, "repair", appended=gold | {SILVER: version})
         return self.spark.read.parquet(path)
 
@@ -369,6 +385,8 @@ class ContactFlow:
                 st.write(MOVED_STATE, self.spark.createDataFrame([(move,)], "number int").coalesce(1))
         if st.current(BY_STATE) and SILVER in rows:
             rows[BY_STATE] = state_report(rows[SILVER])
+            if self._begun(BY_STATE):
+                rows[STATE_COUNTS] = rows[BY_STATE]
         st.replace(rows, note="erasure", forget=LAYERS)
         st.remove([*old, *st.unreachable(LAYERS)])
         return counts
@@ -466,7 +484,8 @@ def contact_history_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contact_state_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _layer(spark, folder, BY_STATE)
+    """Customers per state and status after a run, NULL groups first."""
+    return in_state_order(_layer(spark, folder, BY_STATE))
 
 
 def contact_gap_repair(spark: SparkSession, folder: str) -> DataFrame:

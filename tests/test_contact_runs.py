@@ -87,6 +87,38 @@ def test_gold_catches_up_and_gaps_are_repaired(spark):
     assert keys(contact.CURRENT) == keys(contact.HISTORY) == keys(contact.SILVER) == sorted(before)
 
 
+def test_state_report_adds_up_what_each_run_brings(spark):
+    source = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "contact_source.parquet"))
+    root = run_folder(spark, "test-contact")
+    store = TableStore.create(spark, f"{root}/tables")
+    flow = contact.ContactFlow(spark, store, f"{root}/landing")
+
+    def report_is_whole():
+        rows = lambda df: sorted(map(repr, df.collect()))
+        assert rows(flow.table(contact.BY_STATE)) == rows(contact.state_report(flow.table(contact.SILVER)))
+        return flow.table(contact.SILVER).count()
+
+    cut = F.lit("2025-01-01").cast("timestamp")
+    source.where(F.col("appended_at") < cut).write.parquet(f"{root}/landing")
+    flow.run()
+    first = report_is_whole()
+    source.where(F.col("appended_at") >= cut).write.mode("append").parquet(f"{root}/landing")
+    flow.run()
+    second = report_is_whole()
+    # Each run counted only the customers that it brought.
+    parts = spark.read.parquet(store.path(contact.STATE_COUNTS, 1)).groupBy("batch_id").agg(F.sum("unique_customers")).orderBy("batch_id").collect()
+    assert [p[1] for p in parts] == [first, second - first] and 0 < first < second
+    flow.repair_gaps()
+    repaired = report_is_whole()
+    flow.erase(flow.table(contact.SILVER).select("customer_id").limit(5))
+    assert report_is_whole() == repaired - 5
+    source.limit(0).write.mode("append").parquet(f"{root}/landing")
+    flow.run()
+    assert report_is_whole() == repaired - 5
+    flow.run(full_refresh=True)
+    assert report_is_whole() > 0
+
+
 def test_readers_see_a_run_only_when_all_its_tables_are_complete(spark, monkeypatch):
     source = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "contact_source.parquet"))
     landing = f"{run_folder(spark, 'test-contact')}/landing"
