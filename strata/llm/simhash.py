@@ -88,7 +88,8 @@ def close_links(values: DataFrame, scratch: Scratch, bits: int = MOST_BITS, grou
     masks = _masks(bits)
     keys = values.select("fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks])).alias("choice", "key"))
     shared = keys.groupBy("choice", "key").count().where("count > 1")
-    met = scratch.save(keys.join(shared, ["choice", "key"]), "shared_keys")
+    # a merge at every size: there are several shared keys for each fingerprint, too many to send through the driver
+    met = scratch.save(keys.join(shared.hint("merge"), ["choice", "key"]), "shared_keys")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
