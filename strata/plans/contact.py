@@ -172,8 +172,8 @@ class ContactFlow:
     """Runs the contact layers against one table store.
 
     ``source`` is a folder that receives the appended Parquet files of the
-    contact table; ``glob`` picks the table's files when the folder holds
-    other files too.
+    contact table; ``glob`` picks the table's files, or the folder they are in,
+    when ``source`` holds other files too.
     """
 
     def __init__(self, spark: SparkSession, store: TableStore, source: str, glob: str | None = None,

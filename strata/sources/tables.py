@@ -23,19 +23,23 @@ def stream_table(spark: SparkSession, folder: str, schema, glob: str | None = No
     """Stream the Parquet files that appear in ``folder``.
 
     Each file is read once; the stream's checkpoint remembers which files
-    were processed. ``glob`` restricts the stream to matching file names,
-    which lets one table be streamed out of a folder that holds several.
+    were processed. ``glob`` restricts the stream to matching file names. A
+    plain name picks one table out of a folder that holds several, be it a
+    single file or a folder of files.
     """
     r = spark.readStream.schema(schema)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    if glob and "*" not in glob:
+        # Braces make the name a pattern: Spark streams a plain path only if it is a folder.
+        return r.option("basePath", folder).parquet(f"{folder.rstrip('/')}/{{{glob}}}")
+    if glob:
+        r = r.option("pathGlobFilter", glob)
     return r.parquet(folder)
 
 
 def split_table_path(path: str) -> tuple[str, str]:
-    """``/a/b/t.parquet`` -> (``/a/b``, ``t.parquet``): folder and file glob for streaming."""
+    """``/a/b/t.parquet`` -> (``/a/b``, ``t.parquet``): folder and name for streaming."""
     path = path.rstrip("/")
     folder, _, name = path.rpartition("/")
     return folder or "/", name
